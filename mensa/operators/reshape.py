@@ -22,7 +22,10 @@ from mensa.operators.spend import (
     spend_by_venue_weekday,
 )
 
-ZERO_TOTAL = F.lit(0).cast("decimal(28,2)")
+
+
+def zero_total() -> F.Column:
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def int_domain(spark: SparkSession, name: str, values: Sequence[int]) -> DataFrame:
@@ -36,7 +39,7 @@ def date_series(tx: DataFrame, venues: Sequence[int] = DINING_VENUES) -> DataFra
     wide = daily.groupBy("date").pivot("venue", list(venues)).agg(
         F.first("n").alias("n"), F.first("total").alias("total"), F.first("mean").alias("mean")
     )
-    zeros = {"n": F.lit(0).cast("bigint"), "total": ZERO_TOTAL, "mean": F.lit(0.0)}
+    zeros = {"n": F.lit(0).cast("bigint"), "total": zero_total(), "mean": F.lit(0.0)}
     cols = [F.col("date")]
     for m, zero in zeros.items():
         cols += [F.coalesce(F.col(f"`{v}_{m}`"), zero).alias(f"{m}_{v}") for v in venues]
@@ -62,7 +65,7 @@ def slot_profile(
         "slot",
         slot_label(F.col("slot")).alias("label"),
         F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
-        F.coalesce("total", ZERO_TOTAL).alias("total"),
+        F.coalesce("total", zero_total()).alias("total"),
         F.coalesce("mean", F.lit(0.0)).alias("mean"),
     )
 
