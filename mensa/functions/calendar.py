@@ -34,6 +34,22 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
 
 
+def as_event_time(ts: Column) -> Column:
+    """The instant whose UTC reading is the zone-less ``ts``.
+
+    Watermarks and streaming windows need an instant; this mapping does not
+    depend on the session time zone and keeps wall-clock window alignment.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+
+
+def from_event_time(instant: Column) -> Column:
+    """Inverse of :func:`as_event_time`: the zone-less UTC reading of an instant."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def with_calendar(df: DataFrame, ts: str = "ts") -> DataFrame:
     """Add date, slot and day_type columns computed from ``ts``."""
     t = F.col(ts)

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from mensa.sources.schemas import FACT_TABLE
 
 
-def write_fact_table(tx: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the fact table as Parquet partitioned by ``date``, replacing any old copy.
+def write_fact_table(tx: DataFrame, path: str, partitions: int | None = None, mode: str = "overwrite") -> None:
+    """Write the fact table as Parquet partitioned by ``date`` (by default replacing any old copy).
 
     Rows are range-partitioned on (date, ts) first: each task then covers a
     contiguous slice of days and writes one file per day it covers, instead of
@@ -27,7 +27,7 @@ def write_fact_table(tx: DataFrame, path: str, partitions: int | None = None) ->
     n = partitions or int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         tx.repartitionByRange(n, "date", "ts")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("date")
         .parquet(path)
     )
