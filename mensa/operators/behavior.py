@@ -7,8 +7,9 @@ visits give k - 1 pairs, across day boundaries, with no gap limit).
 A plain ``lead`` over ``Window.partitionBy(account)`` would sort the whole
 history of an account in one task, and one account can hold a large share of
 all rows.  :func:`consecutive_visits` therefore pairs visits inside
-(account, day) partitions and stitches the day boundaries with a second, much
-smaller window over just the first and last visit of each account-day.
+(account, day) partitions and stitches the day boundaries with a second
+window in which only the first and last visit of each account-day meet per
+account; both windows run in one chain, so the fact table is built once.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ def consecutive_visits(
     fields = list(dict.fromkeys([*state, *order]))
     visits = tx.select(entity, split.alias("_split"), F.struct(*fields).alias("v"))
     order_cols = [F.col(f"v.{c}") for c in order]
+    none = F.when(F.lit(False), F.col("v"))  # a NULL of the visit's type
 
     inner = Window.partitionBy(entity, "_split").orderBy(*order_cols)
     marked = visits.select(
@@ -52,27 +54,33 @@ def consecutive_visits(
         F.lead("v").over(inner).alias("nxt"),
         F.lag(F.lit(1)).over(inner).isNull().alias("_first"),
     )
-    within = marked.where(F.col("nxt").isNotNull()).select(entity, F.col("v").alias("a"), F.col("nxt").alias("b"))
-
-    # Boundary rows: the first (tag 0) and last (tag 1) visit of each entity-split.
-    # Ordered by (split, tag), a last visit is followed by the next split's first visit.
-    tags = F.filter(
+    # Each visit yields up to three records: its pair inside the piece (tag 2),
+    # and, if it opens or closes its piece, a boundary record (tag 0 or 1).
+    records = F.filter(
         F.array(
-            F.when(F.col("_first"), F.lit(0)),
-            F.when(F.col("nxt").isNull(), F.lit(1)),
+            F.when(F.col("nxt").isNotNull(), F.struct(F.lit(2).alias("tag"), F.col("nxt").alias("b"))),
+            F.when(F.col("_first"), F.struct(F.lit(0).alias("tag"), none.alias("b"))),
+            F.when(F.col("nxt").isNull(), F.struct(F.lit(1).alias("tag"), none.alias("b"))),
         ),
-        lambda t: t.isNotNull(),
-    )
-    edges = marked.where(F.col("_first") | F.col("nxt").isNull()).select(
-        entity, "_split", "v", F.explode(tags).alias("_tag")
-    )
-    across_w = Window.partitionBy(entity).orderBy("_split", "_tag")
-    across = (
-        edges.select(entity, "_tag", F.col("v").alias("a"), F.lead("v").over(across_w).alias("b"))
-        .where((F.col("_tag") == 1) & F.col("b").isNotNull())
-        .select(entity, "a", "b")
+        lambda r: r.isNotNull(),
+    )
+    recs = marked.select(entity, "_split", F.col("v").alias("a"), F.explode(records).alias("r")).select(
+        entity, "_split", "a", "r.tag", "r.b"
+    )
+    # Boundary records of an entity share one partition (bucket NULL), bounded by
+    # twice its number of pieces; pairs stay spread by piece.  Ordered by
+    # (piece, tag), a closing visit is followed by the next piece's opening visit.
+    bucket = F.when(F.col("tag") == 2, F.col("_split"))
+    across = Window.partitionBy(entity, bucket).orderBy("_split", "tag")
+    pairs = (
+        recs.select(
+            entity,
+            "tag",
+            "a",
+            F.when(F.col("tag") == 2, F.col("b")).otherwise(F.lead("a").over(across)).alias("b"),
+        )
+        .where((F.col("tag") == 2) | ((F.col("tag") == 1) & F.col("b").isNotNull()))
     )
-    pairs = within.unionByName(across)
     return pairs.select(
         entity,
         *[F.col(f"a.{c}").alias(f"src_{c}") for c in fields],

@@ -184,7 +184,15 @@ def cross_validate(
             out["prediction"] = np.nan
         return out
 
-    return f.select(*cols, "_model_fold").groupBy(*keys).applyInPandas(fit, PREDICTION_SCHEMA)
+    # An explicit partition count: adaptive execution would otherwise merge the
+    # small model groups into a few tasks and run the fits one after another.
+    parallelism = f.sparkSession.sparkContext.defaultParallelism
+    return (
+        f.select(*cols, "_model_fold")
+        .repartition(parallelism, *keys)
+        .groupBy(*keys)
+        .applyInPandas(fit, PREDICTION_SCHEMA)
+    )
 
 
 def boosted_forecast_cv(

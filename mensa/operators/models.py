@@ -12,24 +12,28 @@ import numpy as np
 
 
 def _best_split(x: np.ndarray, r: np.ndarray, min_leaf: int):
-    """Best (feature, threshold, gain) for squared loss, or None when no split helps."""
+    """Best (feature, threshold, gain) for squared loss, or None when no split helps.
+
+    All features are searched at once: one column-wise sort, cumulative sums
+    of the residuals in each column's order, and the gain of every cut.
+    """
     n, d = x.shape
-    total, best = r.sum(), None
-    base = total * total / n
-    for j in range(d):
-        order = np.argsort(x[:, j], kind="mergesort")
-        xs, rs = x[order, j], r[order]
-        left_sum = np.cumsum(rs)[:-1]
-        left_n = np.arange(1, n)
-        valid = (xs[1:] > xs[:-1]) & (left_n >= min_leaf) & (n - left_n >= min_leaf)
-        if not valid.any():
-            continue
-        gain = left_sum**2 / left_n + (total - left_sum) ** 2 / (n - left_n) - base
-        gain = np.where(valid, gain, -np.inf)
-        k = int(np.argmax(gain))
-        if gain[k] > 1e-12 and (best is None or gain[k] > best[2]):
-            best = (j, (xs[k] + xs[k + 1]) / 2.0, float(gain[k]))
-    return best
+    order = np.argsort(x, axis=0, kind="mergesort")
+    xs = np.take_along_axis(x, order, axis=0)
+    rs = r[order]
+    total = r.sum()
+    left_sum = np.cumsum(rs, axis=0)[:-1]
+    left_n = np.arange(1, n, dtype=float)[:, None]
+    right_n = n - left_n
+    valid = (xs[1:] > xs[:-1]) & (left_n >= min_leaf) & (right_n >= min_leaf)
+    if not valid.any():
+        return None
+    gain = left_sum**2 / left_n + (total - left_sum) ** 2 / right_n - total * total / n
+    gain = np.where(valid, gain, -np.inf)
+    k, j = np.unravel_index(int(np.argmax(gain)), gain.shape)
+    if not gain[k, j] > 1e-12:
+        return None
+    return int(j), (xs[k, j] + xs[k + 1, j]) / 2.0, float(gain[k, j])
 
 
 def _fit_tree(x: np.ndarray, r: np.ndarray, depth: int, min_leaf: int):
