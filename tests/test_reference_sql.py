@@ -17,7 +17,7 @@ from tests.conftest import tables
 SQL = reference_sql()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, name, scale):
     folder = tables(scale)
