@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mensa.functions.calendar import seconds_between
+from mensa.functions.filters import in_venues
 from mensa.operators.spend import spend_by_stall
 
 VISIT_ORDER = ("ts", "merchant_id", "amount")
@@ -161,7 +162,7 @@ def price_vs_stay(tx: DataFrame) -> DataFrame:
 
 def price_vs_stay_for_venue(tx: DataFrame, venue: int = 1) -> DataFrame:
     """The price-versus-stay rows of one venue; stays still count pairs into any stall."""
-    return price_vs_stay(tx).where(F.col("venue") == venue)
+    return price_vs_stay(tx).where(in_venues([venue]))
 
 
 def return_interval_by_venue(tx: DataFrame) -> DataFrame:

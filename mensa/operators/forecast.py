@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mensa.functions.calendar import weekday
+from mensa.functions.filters import has_weather, in_date_range
 from mensa.operators.dimensions import DINING_VENUES
 from mensa.operators.models import boosted_trees_fit_predict, kernel_svr_fit_predict
 
@@ -66,7 +67,7 @@ def forecast_features(panel: DataFrame, start: str = "2031-10-08", end: str = "2
     previous row; prev_all_* are the all-venue totals on that row's date.
     Each venue's first row, and rows without weather, are then dropped.
     """
-    rows = panel.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    rows = panel.where(in_date_range(start, end))
     day_totals = rows.groupBy("date").agg(
         F.sum("n").alias("prev_all_n"), F.sum("total").alias("prev_all_total")
     )
@@ -80,7 +81,7 @@ def forecast_features(panel: DataFrame, start: str = "2031-10-08", end: str = "2
     joined = lagged.where(F.col("prev_date").isNotNull()).join(
         day_totals.withColumnRenamed("date", "prev_date"), "prev_date", "left"
     )
-    kept = joined.where(F.col("temp").isNotNull() & F.col("rain").isNotNull() & F.col("wind").isNotNull())
+    kept = joined.where(has_weather())
     return kept.select(
         "venue",
         "date",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mensa.functions.calendar import slot_label
+from mensa.functions.filters import in_slot_ranges, in_venues
 from mensa.operators.dimensions import DINING_VENUES
 from mensa.operators.spend import (
     avg_daily_traffic_stall,
@@ -59,7 +60,7 @@ def slot_profile(
 ) -> DataFrame:
     """Venue by 10-minute slot, zero-filled and cut to ``ranges`` (inclusive)."""
     grid = slot_grid(tx.sparkSession, venues, ranges)
-    cells = spend_by_venue_slot(tx)
+    cells = spend_by_venue_slot(tx.where(in_slot_ranges(ranges) & in_venues(venues)))
     return grid.join(cells, ["venue", "slot"], "left").select(
         "venue",
         "slot",

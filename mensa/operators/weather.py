@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mensa.functions.bands import rain_band, temp_band
+from mensa.functions.filters import has_weather, in_date_range, is_workday
 from mensa.operators.spend import spend_summary
 
 MEASURE_TYPE = "decimal(10,1)"
@@ -66,17 +67,15 @@ def weather_sample_audit(samples: DataFrame) -> DataFrame:
 
 def spend_by_temp_day(tx: DataFrame) -> DataFrame:
     """Daily count and spend over all venues, tagged with the day's temperature band."""
-    rows = tx.where(F.col("temp").isNotNull()).withColumn("band", temp_band(F.col("temp")))
+    rows = tx.where(has_weather("temp")).withColumn("band", temp_band(F.col("temp")))
     return spend_summary(rows, ["band", "date"])
 
 
 def spend_by_rain_day(tx: DataFrame, start: str = "2031-10-08", end: str = "2031-12-31") -> DataFrame:
     """Daily count and spend on workdays in [start, end] with rain, tagged with the rain band."""
-    rows = tx.where(
-        (F.col("day_type") == "WD")
-        & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-        & F.col("rain").isNotNull()
-    ).withColumn("band", rain_band(F.col("rain")))
+    rows = tx.where(is_workday() & in_date_range(start, end) & has_weather("rain")).withColumn(
+        "band", rain_band(F.col("rain"))
+    )
     return spend_summary(rows, ["band", "date"])
 
 

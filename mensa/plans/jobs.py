@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mensa.functions.bands import rain_band, temp_band
 from mensa.functions.codes import cohort
+from mensa.functions.filters import has_weather, in_date_range, is_workday
 from mensa.operators import behavior, forecast, reshape, spend, weather
 from mensa.operators.dimensions import account_dimension, account_rejects, dining_merchants
 from mensa.operators.enrich import fact_table_from_raw
@@ -90,11 +91,7 @@ def statistics_job(
         else:
             reports[name] = summary(keys)
     temp_days = summary([temp_band(F.col("temp")).alias("band"), F.col("date")]).where(F.col("band").isNotNull())
-    rain_rows = base.where(
-        (F.col("day_type") == "WD")
-        & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-        & F.col("rain").isNotNull()
-    )
+    rain_rows = base.where(is_workday() & in_date_range(start, end) & has_weather("rain"))
     rain_days = rain_rows.groupBy(rain_band(F.col("rain")).alias("band"), "date").agg(
         F.sum("n").alias("n"), F.sum("total").alias("total")
     )
