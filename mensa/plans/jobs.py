@@ -51,14 +51,6 @@ def merge_job(spark: SparkSession, sources: Sources, out: str, as_of_year: int =
     return read_fact_table(spark, f"{out}/transactions")
 
 
-def _report_rows(name: str, df: DataFrame, count_col: str = "n") -> DataFrame:
-    return df.agg(
-        F.lit(name).alias("report"),
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint").alias("n"),
-    )
-
-
 def statistics_job(
     spark: SparkSession, fact_path: str, out: str, start: str = "2031-10-08", end: str = "2031-12-31"
 ) -> DataFrame:
@@ -98,15 +90,31 @@ def statistics_job(
     reports["demand_by_temp"] = weather.demand_by_band(temp_days)
     reports["demand_by_rain"] = weather.demand_by_band(rain_days)
 
-    written = []
-    for name, df in reports.items():
-        keys = REPORT_KEYS.get(name, ["band"])
-        write_report(df, f"{out}/{name}", keys)
-        written.append(_report_rows(name, df, "days" if name.startswith("demand_") else "n"))
-    result = written[0]
-    for part in written[1:]:
-        result = result.unionByName(part)
-    return result
+    return _write_reports(spark, {name: (df, REPORT_KEYS.get(name, ["band"])) for name, df in reports.items()}, out)
+
+
+def _write_reports(spark: SparkSession, reports: dict, out: str) -> DataFrame:
+    """Write each (report, keys) as a sorted file and return (report, rows, n) per report.
+
+    ``n`` sums the report's ``n`` column (``days`` for the band reports), NULL
+    when it has none.
+
+    Reports are aggregated results, bounded by their key domains, so each is
+    cached for the moment it is written and counted; the summary is one row
+    per report.
+    """
+    summary = []
+    for name, (df, keys) in reports.items():
+        cached = df.cache()
+        try:
+            write_report(cached, f"{out}/{name}", keys)
+            count_col = "days" if name.startswith("demand_") else "n"
+            total = F.sum(count_col) if count_col in cached.columns else F.lit(None)
+            row = cached.agg(F.count(F.lit(1)), total).first()
+        finally:
+            cached.unpersist()
+        summary.append((name, int(row[0]), None if row[1] is None else int(row[1])))
+    return spark.createDataFrame(summary, "report string, rows bigint, n bigint")
 
 
 def behavior_job(spark: SparkSession, fact_path: str, out: str) -> DataFrame:
@@ -141,14 +149,8 @@ def behavior_job(spark: SparkSession, fact_path: str, out: str) -> DataFrame:
             "price_vs_stay": (price_stay, ["venue", "stall"]),
             "transition_matrix": (reshape.transition_matrix(venue_t, spark), ["src"]),
         }
-        parts = []
-        for name, (df, keys) in outputs.items():
-            write_report(df, f"{out}/{name}", keys)
-            parts.append(df.agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows")))
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        return result.checkpoint()
+        written = _write_reports(spark, outputs, out)
+        return written.select(F.col("report").alias("output"), "rows")
     finally:
         tx.unpersist()
 

@@ -17,20 +17,14 @@ from pyspark.sql.types import StructType
 from mensa.sources.schemas import FACT_TABLE
 
 
-def write_fact_table(tx: DataFrame, path: str, partitions: int | None = None, mode: str = "overwrite") -> None:
+def write_fact_table(tx: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the fact table as Parquet partitioned by ``date`` (by default replacing any old copy).
 
-    Rows are range-partitioned on (date, ts) first: each task then covers a
-    contiguous slice of days and writes one file per day it covers, instead of
-    every task writing a small file into every day directory.
+    The ``rebalance`` hint lets adaptive execution shape the write: a busy
+    day is split over several tasks and quiet days share one, so files come
+    out near the advisory partition size without a sampling pass over the data.
     """
-    n = partitions or int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        tx.repartitionByRange(n, "date", "ts")
-        .write.mode(mode)
-        .partitionBy("date")
-        .parquet(path)
-    )
+    tx.hint("rebalance", "date").write.mode(mode).partitionBy("date").parquet(path)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
