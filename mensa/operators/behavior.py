@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from mensa.functions.calendar import seconds_between
 from mensa.functions.filters import in_venues
-from mensa.operators.spend import spend_by_stall
 
 VISIT_ORDER = ("ts", "merchant_id", "amount")
 
@@ -33,13 +32,16 @@ def consecutive_visits(
     entity: str = "account_id",
     order: Sequence[str] = VISIT_ORDER,
     split: F.Column | None = None,
+    keep_last: bool = False,
 ) -> DataFrame:
     """Pair every visit with the entity's next visit.
 
-    Returns ``entity``, ``src_<c>`` and ``dst_<c>`` for each state column,
-    plus ``src_ts`` and ``dst_ts``.  ``split`` (default: the date of ``ts``)
-    cuts each entity's history into independently sorted pieces; it must be
-    non-decreasing in ``order``.
+    Returns ``entity``, ``src_<c>`` and ``dst_<c>`` for each state and order
+    column (so ``src_ts`` and ``dst_ts`` too).  ``split`` (default: the date
+    of ``ts``) cuts each entity's history into independently sorted pieces; it
+    must be non-decreasing in ``order``.  With ``keep_last`` the entity's last
+    visit is returned too, with NULL ``dst_*``, so every visit appears exactly
+    once as a source.
     """
     split = F.to_date("ts") if split is None else split
     fields = list(dict.fromkeys([*state, *order]))
@@ -80,7 +82,7 @@ def consecutive_visits(
             "a",
             F.when(F.col("tag") == 2, F.col("b")).otherwise(F.lead("a").over(across)).alias("b"),
         )
-        .where((F.col("tag") == 2) | ((F.col("tag") == 1) & F.col("b").isNotNull()))
+        .where((F.col("tag") == 2) | ((F.col("tag") == 1) & (F.col("b").isNotNull() | F.lit(keep_last))))
     )
     return pairs.select(
         entity,
@@ -122,23 +124,67 @@ def venue_stay_rate(transitions: DataFrame) -> DataFrame:
     )
 
 
-def stall_stay_rate(tx: DataFrame, transitions: DataFrame | None = None) -> DataFrame:
-    """Per stall of ``tx``: stay, out and stay percent (NULL with no outgoing pair)."""
-    transitions = stall_transitions(tx) if transitions is None else transitions
-    same = (F.col("src_venue") == F.col("dst_venue")) & (F.col("src_stall") == F.col("dst_stall"))
-    rates = transitions.groupBy(
-        F.col("src_venue").alias("venue"), F.col("src_stall").alias("stall")
-    ).agg(*_stay(same))
-    stalls = tx.select("venue", "stall").distinct()
-    return (
-        stalls.join(rates, ["venue", "stall"], "left")
-        .select(
-            "venue",
-            "stall",
-            F.coalesce("stay", F.lit(0)).cast("bigint").alias("stay"),
-            F.coalesce("out", F.lit(0)).cast("bigint").alias("out"),
-        )
-        .withColumn("stay_pct", F.when(F.col("out") > 0, F.lit(100.0) * F.col("stay") / F.col("out")))
+def stall_visits(tx: DataFrame) -> DataFrame:
+    """Every visit with its stall and, when there is one, the account's next stall."""
+    return consecutive_visits(tx, ["venue", "stall"], keep_last=True)
+
+
+def stall_edges(visits: DataFrame) -> DataFrame:
+    """Counts and source amounts per (stall, next stall), the next stall NULL for last visits.
+
+    Bounded by stalls x (stalls + 1) rows; every per-stall behaviour figure
+    follows from it.
+    """
+    return visits.groupBy("src_venue", "src_stall", "dst_venue", "dst_stall").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("src_amount").alias("total")
+    )
+
+
+def stall_stay_stats(edges: DataFrame) -> DataFrame:
+    """Per stall: rows, amount, self-transitions and outgoing transitions, from :func:`stall_edges`."""
+    has_next = F.col("dst_venue").isNotNull()
+    same = has_next & (F.col("src_venue") == F.col("dst_venue")) & (F.col("src_stall") == F.col("dst_stall"))
+    return edges.groupBy(F.col("src_venue").alias("venue"), F.col("src_stall").alias("stall")).agg(
+        F.sum("n").alias("n"),
+        F.sum("total").alias("total"),
+        F.sum(F.when(same, F.col("n")).otherwise(F.lit(0))).alias("stay"),
+        F.sum(F.when(has_next, F.col("n")).otherwise(F.lit(0))).alias("out"),
+    )
+
+
+def stall_transitions_from_edges(edges: DataFrame) -> DataFrame:
+    """The stall -> next stall counts of :func:`stall_edges`."""
+    return edges.where(F.col("dst_venue").isNotNull()).select(
+        "src_venue", "src_stall", "dst_venue", "dst_stall", "n"
+    )
+
+
+def stay_rate_columns(stats: DataFrame) -> DataFrame:
+    return stats.select(
+        "venue",
+        "stall",
+        "stay",
+        "out",
+        F.when(F.col("out") > 0, F.lit(100.0) * F.col("stay") / F.col("out")).alias("stay_pct"),
+    )
+
+
+def stall_stay_rate(tx: DataFrame) -> DataFrame:
+    """Per stall of ``tx``: stay, out and stay percent (NULL with no outgoing pair).
+
+    One pass: each visit is a source exactly once, so stalls seen only as an
+    account's last visit are kept with out = 0.
+    """
+    return stay_rate_columns(stall_stay_stats(stall_edges(stall_visits(tx))))
+
+
+def price_and_stay(stats: DataFrame) -> DataFrame:
+    """Mean price and stay percent per stall, rounded half up to 2 places, from :func:`stall_stay_stats`."""
+    return stats.select(
+        "venue",
+        "stall",
+        round_half_up(F.col("total"), F.col("n")).alias("price"),
+        F.when(F.col("out") > 0, round_half_up(F.col("stay") * 100, F.col("out"))).alias("stay_pct"),
     )
 
 
@@ -150,14 +196,7 @@ def round_half_up(numerator: F.Column, denominator: F.Column, places: int = 2) -
 
 def price_vs_stay(tx: DataFrame) -> DataFrame:
     """Per stall: mean price and stay percent, both rounded half up to 2 places."""
-    stay = stall_stay_rate(tx)
-    price = spend_by_stall(tx)
-    return price.join(stay, ["venue", "stall"], "left").select(
-        "venue",
-        "stall",
-        round_half_up(F.col("total"), F.col("n")).alias("price"),
-        F.when(F.col("out") > 0, round_half_up(F.col("stay") * 100, F.col("out"))).alias("stay_pct"),
-    )
+    return price_and_stay(stall_stay_stats(stall_edges(stall_visits(tx))))
 
 
 def price_vs_stay_for_venue(tx: DataFrame, venue: int = 1) -> DataFrame:

@@ -41,7 +41,12 @@ def enrich_transactions(
     with an unknown or undecodable account, or a non-dining terminal, drop out;
     a date without weather keeps its trades with NULL weather.
     """
-    trades = clean.select(
+    return _with_account_and_weather(clean.join(F.broadcast(merchants), "merchant_id"), accounts, weather)
+
+
+def _with_account_and_weather(dining: DataFrame, accounts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Fact rows from trades already joined to their dining terminal (stall, venue)."""
+    trades = dining.select(
         "account_id",
         "merchant_id",
         "ts",
@@ -49,12 +54,10 @@ def enrich_transactions(
         time_slot(F.col("ts")).alias("slot"),
         day_type(F.to_date("ts")).alias("day_type"),
         cents_to_amount(F.col("amount_cents")).alias("amount"),
+        "stall",
+        "venue",
     )
-    joined = (
-        trades.join(F.broadcast(merchants), "merchant_id")
-        .join(F.broadcast(weather), "date", "left")
-        .join(accounts, "account_id")
-    )
+    joined = trades.join(F.broadcast(weather), "date", "left").join(accounts, "account_id")
     return joined.select(*FACT_COLUMNS)
 
 
@@ -63,19 +66,16 @@ def fact_table_from_raw(
 ) -> DataFrame:
     """The whole merge from the raw feeds: validate, keep dining trades, deduplicate, join.
 
-    The dining-terminal semi join runs before the deduplication shuffle, so
+    The dining-terminal join runs before the deduplication shuffle, so
     non-dining and unknown-terminal rows never cross the network.  This gives
-    the same rows as deduplicating first, because the terminal is part of the
-    trade key.
+    the same rows as deduplicating first: the terminal is part of the trade
+    key, and stall and venue depend on the terminal alone.
     """
     merchants = dining_merchants(raw_merchants)
-    dining_trades = valid_deliveries(raw_trades).join(
-        F.broadcast(merchants.select("merchant_id")), "merchant_id", "left_semi"
-    )
-    return enrich_transactions(
-        dining_trades.select(*TRADE_KEY).dropDuplicates(TRADE_KEY),
+    dining_trades = valid_deliveries(raw_trades).select(*TRADE_KEY).join(F.broadcast(merchants), "merchant_id")
+    return _with_account_and_weather(
+        dining_trades.dropDuplicates(TRADE_KEY),
         account_dimension(raw_accounts, as_of_year),
-        merchants,
         daily_weather(samples),
     )
 

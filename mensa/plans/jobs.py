@@ -7,7 +7,6 @@ replaces its outputs.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,39 +119,31 @@ def _write_reports(spark: SparkSession, reports: dict, out: str) -> DataFrame:
 def behavior_job(spark: SparkSession, fact_path: str, out: str) -> DataFrame:
     """Write venue and stall transitions, both stay rates, price-versus-stay and the matrix.
 
-    The fact table is scanned once: the projection the job needs is persisted
-    (spilling to disk as needed) and feeds both the visit pairing and the stall
-    prices.  Stall transitions are computed once; venue transitions are their
-    roll-up, since the venue is part of the stall.
+    The fact table is scanned once, by the visit pairing: every visit leaves
+    it exactly once as a source, so one checkpointed aggregate over (stall,
+    next stall or none) yields the stall prices, the stay counts and the stall
+    transitions.
+    Venue transitions are the roll-up of stall transitions, since the venue is
+    part of the stall.
     """
-    tx = read_fact_table(spark, fact_path).select(
-        "account_id", "merchant_id", "ts", "amount", "venue", "stall"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stall_t = behavior.stall_transitions(tx).checkpoint()
-        venue_t = stall_t.groupBy(F.col("src_venue").alias("src"), F.col("dst_venue").alias("dst")).agg(
-            F.sum("n").alias("n")
-        )
-        stall_rate = behavior.stall_stay_rate(tx, stall_t)
-        prices = spend.spend_by_stall(tx)
-        price_stay = prices.join(stall_rate, ["venue", "stall"], "left").select(
-            "venue",
-            "stall",
-            behavior.round_half_up(F.col("total"), F.col("n")).alias("price"),
-            F.when(F.col("out") > 0, behavior.round_half_up(F.col("stay") * 100, F.col("out"))).alias("stay_pct"),
-        )
-        outputs = {
-            "venue_transitions": (venue_t, ["src", "dst"]),
-            "stall_transitions": (stall_t, ["src_venue", "src_stall", "dst_venue", "dst_stall"]),
-            "venue_stay_rate": (behavior.venue_stay_rate(venue_t), ["venue"]),
-            "stall_stay_rate": (stall_rate, ["venue", "stall"]),
-            "price_vs_stay": (price_stay, ["venue", "stall"]),
-            "transition_matrix": (reshape.transition_matrix(venue_t, spark), ["src"]),
-        }
-        written = _write_reports(spark, outputs, out)
-        return written.select(F.col("report").alias("output"), "rows")
-    finally:
-        tx.unpersist()
+    tx = read_fact_table(spark, fact_path).select("account_id", "merchant_id", "ts", "amount", "venue", "stall")
+    edges = behavior.stall_edges(behavior.stall_visits(tx)).checkpoint()
+    stats = behavior.stall_stay_stats(edges)
+    stall_t = behavior.stall_transitions_from_edges(edges)
+    venue_t = stall_t.groupBy(F.col("src_venue").alias("src"), F.col("dst_venue").alias("dst")).agg(
+        F.sum("n").alias("n")
+    )
+    stall_rate = behavior.stay_rate_columns(stats)
+    outputs = {
+        "venue_transitions": (venue_t, ["src", "dst"]),
+        "stall_transitions": (stall_t, ["src_venue", "src_stall", "dst_venue", "dst_stall"]),
+        "venue_stay_rate": (behavior.venue_stay_rate(venue_t), ["venue"]),
+        "stall_stay_rate": (stall_rate, ["venue", "stall"]),
+        "price_vs_stay": (behavior.price_and_stay(stats), ["venue", "stall"]),
+        "transition_matrix": (reshape.transition_matrix(venue_t, spark), ["src"]),
+    }
+    written = _write_reports(spark, outputs, out)
+    return written.select(F.col("report").alias("output"), "rows")
 
 
 def forecast_job(

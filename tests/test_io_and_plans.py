@@ -72,3 +72,16 @@ def test_statistics_job_writes_eleven_sorted_reports(spark, scratch):
         if not name.startswith("demand_"):
             assert n == n_tx, name
     assert summary["spend_by_venue"][0] == 7
+
+
+def test_behavior_job_outputs_equal_the_queries(spark, scratch):
+    folder = tables("sf0.001")
+    out = os.path.join(scratch, "run")
+    jobs.merge_job(spark, Sources.in_folder(folder), out)
+    summary = {r.output: r.rows for r in jobs.behavior_job(spark, f"{out}/transactions", f"{out}/behavior").collect()}
+    assert len(summary) == 6
+    for name, rows in summary.items():
+        expected = getattr(queries, name)(spark, folder)
+        back = read_report(spark, f"{out}/behavior/{name}", expected.schema)
+        assert back.count() == rows
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect())), name
