@@ -97,18 +97,20 @@ def orphan_trades(
     """Clean trades the merge drops, counted by the first reason that applies.
 
     Reasons in order: 'unknown_account', 'undecodable_account',
-    'non_dining_merchant', 'unknown_merchant'.  Each lookup is a left join to a
-    key-unique table carrying a flag, so every clean trade is classified once.
+    'non_dining_merchant', 'unknown_merchant'.  Each side is one key-unique
+    flag table (the terminal file is fixed and small, so it is broadcast), so
+    the trades take one join per dimension and every clean trade is
+    classified once.
     """
-    known_accounts = raw_accounts.select("account_id").distinct().withColumn("_acc_known", F.lit(True))
-    good_accounts = accounts.select("account_id").withColumn("_acc_good", F.lit(True))
-    known_merchants = raw_merchants.select("merchant_id").distinct().withColumn("_mer_known", F.lit(True))
-    dining = merchants.select("merchant_id").withColumn("_mer_dining", F.lit(True))
-    flagged = (
-        clean.join(F.broadcast(known_merchants), "merchant_id", "left")
-        .join(F.broadcast(dining), "merchant_id", "left")
-        .join(known_accounts, "account_id", "left")
-        .join(good_accounts, "account_id", "left")
+    # One row per account of the file, flagged when it decodes; one per terminal, flagged when dining.
+    account_flags = raw_accounts.select("account_id").distinct().join(
+        accounts.select("account_id", F.lit(True).alias("_acc_good")), "account_id", "left"
+    )
+    merchant_flags = raw_merchants.select("merchant_id").distinct().join(
+        merchants.select("merchant_id", F.lit(True).alias("_mer_dining")), "merchant_id", "left"
+    ).withColumn("_mer_known", F.lit(True))
+    flagged = clean.join(F.broadcast(merchant_flags), "merchant_id", "left").join(
+        account_flags.withColumn("_acc_known", F.lit(True)), "account_id", "left"
     )
     reason = (
         F.when(F.col("_acc_known").isNull(), F.lit("unknown_account"))

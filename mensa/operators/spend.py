@@ -258,3 +258,21 @@ def venue_heat(tx: DataFrame, sites: DataFrame) -> DataFrame:
         "n",
         (F.lit(100.0) * F.col("n") / F.max("n").over(Window.partitionBy())).alias("weight"),
     )
+
+
+def weekday_slot_traffic(tx: DataFrame) -> DataFrame:
+    """Per (venue, weekday, slot): rows, the dates of that weekday in ``tx`` and rows per such date.
+
+    The divisor is shared by all venues and slots of a weekday (dates with
+    any transaction), so quiet cells average down rather than up.  The day
+    counts are one row per weekday and are broadcast to the cells.
+    """
+    with_day = tx.withColumn("weekday", weekday(F.col("date")))
+    cells = with_day.groupBy("venue", "weekday", "slot").agg(F.count(F.lit(1)).alias("n"))
+    days = (
+        with_day.select("weekday", "date").distinct()
+        .groupBy("weekday").agg(F.count(F.lit(1)).alias("days"))
+    )
+    return cells.join(F.broadcast(days), "weekday").select(
+        "venue", "weekday", "slot", "n", "days", (F.col("n") / F.col("days")).alias("avg_n")
+    )

@@ -49,16 +49,20 @@ def merge_trade_batch(
     """Merge one batch of raw trade rows into the fact table at ``fact_path``.
 
     ``accounts``, ``merchants`` and ``weather`` are the decoded account
-    dimension, dining terminals and daily weather.  The existing fact rows are
-    only read for the dates the batch touches (the table is partitioned by
-    date, and the date is part of the join key, so the scan is pruned).
+    dimension, dining terminals and daily weather.  The enriched batch is
+    checkpointed, and the existing fact rows are read only for the dates it
+    touches (the table is partitioned by date, so the scan is pruned).
     """
     write_rows(trade_rejects(batch), f"{quarantine_path}/batch={batch_id}")
     clean = valid_deliveries(batch).select(*TRADE_KEY).dropDuplicates(TRADE_KEY)
     new_rows = enrich_transactions(clean, accounts, merchants, weather)
     existing = _table(spark, fact_path, FACT_TABLE)
     if existing is not None:
-        new_rows = new_rows.join(existing.select(*FACT_KEY), FACT_KEY, "left_anti")
+        new_rows = new_rows.checkpoint()
+        # The dates a batch touches are bounded by the calendar; naming them prunes the scan.
+        dates = [r["date"] for r in new_rows.select("date").distinct().collect()]
+        current = existing.where(F.col("date").isin(dates)).select(*FACT_KEY)
+        new_rows = new_rows.join(current, FACT_KEY, "left_anti")
     write_fact_table(new_rows.select(*FACT_COLUMNS), fact_path, mode="append")
 
 

@@ -168,6 +168,10 @@ def account_visit_profile(spark: SparkSession, folder: str) -> DataFrame:
     return spend.account_visit_profile(fact_table(spark, folder))
 
 
+def weekday_slot_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.weekday_slot_traffic(fact_table(spark, folder))
+
+
 def venue_heat(spark: SparkSession, folder: str) -> DataFrame:
     return spend.venue_heat(fact_table(spark, folder), Sources.in_folder(folder).sites(spark))
 
