@@ -50,7 +50,7 @@ def date_series(tx: DataFrame, venues: Sequence[int] = DINING_VENUES) -> DataFra
 def slot_grid(spark: SparkSession, venues: Sequence[int], ranges: Sequence[tuple[int, int]]) -> DataFrame:
     """Every (venue, slot) of the venues and inclusive slot ranges."""
     slots = sorted({s for lo, hi in ranges for s in range(lo, hi + 1)})
-    return int_domain(spark, "venue", venues).crossJoin(int_domain(spark, "slot", slots))
+    return spark.createDataFrame([(int(v), s) for v in venues for s in slots], "venue int, slot int")
 
 
 def slot_profile(
@@ -95,21 +95,30 @@ def hierarchy_nodes(tx: DataFrame, n_days: int | None = None) -> DataFrame:
 
     Root: id 0, depth 0, category 2, value 5.  Venues in code order get ids
     1.., value = traffic div 3.  Stalls, ordered by (venue, stall name by code
-    point), continue the ids with value = traffic.  The numbering windows run
-    over one row per venue or stall.
+    point), continue the ids with value = traffic.  One numbering window runs
+    over one row per venue and stall.
     """
     spark = tx.sparkSession
     venues = avg_daily_traffic_venue(tx, n_days).select(
-        "venue", F.col("avg_daily_n").alias("traffic"),
-        F.row_number().over(Window.orderBy("venue")).alias("id"),
+        F.lit(1).alias("depth"), "venue", F.lit(None).cast("string").alias("stall"),
+        F.col("avg_daily_n").alias("traffic"),
     )
-    n_venues = venues.agg(F.count(F.lit(1)).alias("n_venues"))
-    stalls = (
-        avg_daily_traffic_stall(tx, n_days)
-        .select("venue", "stall", F.col("avg_daily_n").alias("traffic"),
-                F.row_number().over(Window.orderBy("venue", "stall")).alias("rank"))
-        .crossJoin(F.broadcast(n_venues))
-        .join(venues.select("venue", F.col("id").alias("parent_id")), "venue")
+    stalls = avg_daily_traffic_stall(tx, n_days).select(
+        F.lit(2).alias("depth"), "venue", "stall", F.col("avg_daily_n").alias("traffic")
+    )
+    numbered = venues.unionByName(stalls).withColumn(
+        "id", F.row_number().over(Window.orderBy("depth", "venue", "stall")).cast("int")
+    )
+    parents = numbered.where(F.col("depth") == 1).select("venue", F.col("id").alias("venue_id"))
+    nodes = numbered.join(parents, "venue").select(
+        "id",
+        F.when(F.col("depth") == 1, F.lit(0)).otherwise(F.col("venue_id")).alias("parent_id"),
+        "depth",
+        F.when(F.col("depth") == 1, F.lit(1)).otherwise(F.lit(0)).alias("category"),
+        "venue",
+        "stall",
+        "traffic",
+        F.when(F.col("depth") == 1, F.expr("traffic div 3")).otherwise(F.col("traffic")).alias("value"),
     )
     root = spark.range(1).select(
         F.lit(0).alias("id"), F.lit(None).cast("int").alias("parent_id"), F.lit(0).alias("depth"),
@@ -117,17 +126,7 @@ def hierarchy_nodes(tx: DataFrame, n_days: int | None = None) -> DataFrame:
         F.lit(None).cast("string").alias("stall"), F.lit(None).cast("bigint").alias("traffic"),
         F.lit(5).cast("bigint").alias("value"),
     )
-    venue_nodes = venues.select(
-        F.col("id").cast("int"), F.lit(0).alias("parent_id"), F.lit(1).alias("depth"), F.lit(1).alias("category"),
-        "venue", F.lit(None).cast("string").alias("stall"), "traffic",
-        F.expr("traffic div 3").alias("value"),
-    )
-    stall_nodes = stalls.select(
-        (F.col("n_venues") + F.col("rank")).cast("int").alias("id"), F.col("parent_id").cast("int"),
-        F.lit(2).alias("depth"), F.lit(0).alias("category"), "venue", "stall", "traffic",
-        F.col("traffic").alias("value"),
-    )
-    return root.unionByName(venue_nodes).unionByName(stall_nodes)
+    return root.unionByName(nodes)
 
 
 def hierarchy_edges(nodes: DataFrame) -> DataFrame:

@@ -98,16 +98,12 @@ def distinct_dates(tx: DataFrame) -> DataFrame:
 def avg_daily_traffic(tx: DataFrame, keys: Sequence[str], n_days: int | None = None) -> DataFrame:
     """Count per key and count div one shared day count (default: distinct dates of ``tx``).
 
-    The day count is a one-row aggregate joined with a broadcast, so no value
-    passes through the driver.
+    The day count is a scalar subquery: Spark evaluates the one-row aggregate
+    and feeds its value into the per-key division, with no join.
     """
     counts = tx.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    days = distinct_dates(tx) if n_days is None else tx.sparkSession.range(1).select(
-        F.lit(n_days).cast("bigint").alias("n_days")
-    )
-    return counts.crossJoin(F.broadcast(days)).select(
-        *keys, "n", F.expr("n div n_days").alias("avg_daily_n")
-    )
+    days = distinct_dates(tx).scalar() if n_days is None else F.lit(n_days).cast("bigint")
+    return counts.select(*keys, "n", F.floor(F.col("n") / days).cast("bigint").alias("avg_daily_n"))
 
 
 def avg_daily_traffic_venue(tx: DataFrame, n_days: int | None = None) -> DataFrame:
