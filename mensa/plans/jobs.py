@@ -71,7 +71,7 @@ def statistics_job(
     def summary(keys):
         return (
             base.groupBy(*keys)
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            .agg(F.sum("n").alias("n"), F.sum("total").cast("decimal(28,2)").alias("total"))
             .withColumn("mean", F.col("total").cast("double") / F.col("n"))
         )
 
