@@ -7,8 +7,8 @@ visits give k - 1 pairs, across day boundaries, with no gap limit).
 A plain ``lead`` over ``Window.partitionBy(account)`` would sort the whole
 history of an account in one task, and one account can hold a large share of
 all rows.  :func:`consecutive_visits` therefore pairs visits inside
-(account, day) partitions and stitches the day boundaries with a second
-window in which only the first and last visit of each account-day meet per
+(account, hour) partitions and stitches the hour boundaries with a second
+window in which only the first and last visit of each account-hour meet per
 account; both windows run in one chain, so the fact table is built once.
 """
 
@@ -37,13 +37,17 @@ def consecutive_visits(
     """Pair every visit with the entity's next visit.
 
     Returns ``entity``, ``src_<c>`` and ``dst_<c>`` for each state and order
-    column (so ``src_ts`` and ``dst_ts`` too).  ``split`` (default: the date
+    column (so ``src_ts`` and ``dst_ts`` too).  ``split`` (default: the hour
     of ``ts``) cuts each entity's history into independently sorted pieces; it
     must be non-decreasing in ``order``.  With ``keep_last`` the entity's last
     visit is returned too, with NULL ``dst_*``, so every visit appears exactly
     once as a source.
+
+    The default piece is the hour: a very busy account is sorted an hour at a
+    time, and the stitching window then holds two rows per active hour of an
+    account, a number bounded by the calendar rather than by the volume.
     """
-    split = F.to_date("ts") if split is None else split
+    split = F.date_trunc("hour", F.col("ts")) if split is None else split
     fields = list(dict.fromkeys([*state, *order]))
     visits = tx.select(entity, split.alias("_split"), F.struct(*fields).alias("v"))
     order_cols = [F.col(f"v.{c}") for c in order]
