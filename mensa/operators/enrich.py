@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensa.functions.calendar import day_type, time_slot
+from mensa.functions.calendar import with_calendar
 from mensa.operators.dimensions import account_dimension, dining_merchants
 from mensa.operators.trades import TRADE_KEY, valid_deliveries
 from mensa.operators.weather import daily_weather
@@ -46,16 +46,15 @@ def enrich_transactions(
 
 def _with_account_and_weather(dining: DataFrame, accounts: DataFrame, weather: DataFrame) -> DataFrame:
     """Fact rows from trades already joined to their dining terminal (stall, venue)."""
-    trades = dining.select(
-        "account_id",
-        "merchant_id",
-        "ts",
-        F.to_date("ts").alias("date"),
-        time_slot(F.col("ts")).alias("slot"),
-        day_type(F.to_date("ts")).alias("day_type"),
-        cents_to_amount(F.col("amount_cents")).alias("amount"),
-        "stall",
-        "venue",
+    trades = with_calendar(
+        dining.select(
+            "account_id",
+            "merchant_id",
+            "ts",
+            cents_to_amount(F.col("amount_cents")).alias("amount"),
+            "stall",
+            "venue",
+        )
     )
     joined = trades.join(F.broadcast(weather), "date", "left").join(accounts, "account_id")
     return joined.select(*FACT_COLUMNS)

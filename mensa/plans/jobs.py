@@ -14,7 +14,7 @@ from mensa.functions.bands import rain_band, temp_band
 from mensa.functions.codes import cohort
 from mensa.functions.filters import has_weather, in_date_range, is_workday
 from mensa.operators import behavior, forecast, reshape, spend, weather
-from mensa.operators.dimensions import account_dimension, account_rejects, dining_merchants
+from mensa.operators.dimensions import account_rejects
 from mensa.operators.enrich import fact_table_from_raw
 from mensa.operators.trades import trade_rejects
 from mensa.sources.readers import Sources
@@ -163,8 +163,3 @@ def forecast_job(
     report = forecast.forecast_report(spark.read.parquet(f"{out}/predictions"), features)
     write_report(report, f"{out}/forecast_report", ["venue"])
     return report
-
-
-def dining_dimensions(spark: SparkSession, sources: Sources, as_of_year: int = 2032):
-    """The account and dining-terminal dimensions of ``sources``."""
-    return account_dimension(sources.accounts(spark), as_of_year), dining_merchants(sources.merchants(spark))

@@ -85,3 +85,14 @@ def test_behavior_job_outputs_equal_the_queries(spark, scratch):
         back = read_report(spark, f"{out}/behavior/{name}", expected.schema)
         assert back.count() == rows
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect())), name
+
+
+def test_report_in_a_given_venue_order(spark, scratch):
+    from mensa.sources.writers import literal_order
+
+    report = spend_by_venue(queries.fact_table(spark, tables("sf0.001")))
+    path = os.path.join(scratch, "ordered")
+    order = [7, 1, 2, 3, 4, 5, 6]
+    write_report(report, path, [literal_order("venue", order)])
+    back = read_report(spark, path, report.schema).collect()
+    assert [r.venue for r in back] == order
