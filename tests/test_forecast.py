@@ -119,3 +119,13 @@ def test_boosted_cv_beats_the_mean_on_the_tables(spark):
     mae = float(np.mean(np.abs(preds.actual - preds.prediction)))
     assert len(preds) == 2 * len(folded)
     assert mae < float(np.mean(baseline))
+
+
+def test_distributed_pooled_path_predicts_every_row(spark):
+    from mensa.operators.forecast import mllib_pooled_cv
+
+    features = planted_features(spark, venues=(1, 2), days=20)
+    p = mllib_pooled_cv(features, k=3, n_trees=5).toPandas()
+    assert len(p) == 2 * features.count()
+    assert p.groupby(["venue", "date", "label"]).size().max() == 1
+    assert np.isfinite(p.prediction).all()
