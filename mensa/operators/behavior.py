@@ -61,12 +61,13 @@ def consecutive_visits(
         F.lead("v").over(inner).alias("nxt"),
         F.lag(F.lit(1)).over(inner).isNull().alias("_first"),
     )
-    # Each visit yields up to three records: its pair inside the piece (tag 2),
-    # and, if it opens or closes its piece, a boundary record (tag 0 or 1).
+    # Each visit yields up to two records: its pair inside the piece (tag 2), or
+    # else a closing record (tag 1); the opening visit of a piece with more
+    # visits adds an opening record (tag 0).  A lone visit is both, in one record.
     records = F.filter(
         F.array(
             F.when(F.col("nxt").isNotNull(), F.struct(F.lit(2).alias("tag"), F.col("nxt").alias("b"))),
-            F.when(F.col("_first"), F.struct(F.lit(0).alias("tag"), none.alias("b"))),
+            F.when(F.col("_first") & F.col("nxt").isNotNull(), F.struct(F.lit(0).alias("tag"), none.alias("b"))),
             F.when(F.col("nxt").isNull(), F.struct(F.lit(1).alias("tag"), none.alias("b"))),
         ),
         lambda r: r.isNotNull(),
