@@ -31,42 +31,52 @@ def with_cohort(tx: DataFrame) -> DataFrame:
 
 
 def spend_by_venue(tx: DataFrame) -> DataFrame:
+    """Count, total and mean spend per venue."""
     return spend_summary(tx, ["venue"])
 
 
 def spend_by_stall(tx: DataFrame) -> DataFrame:
+    """Count, total and mean spend per stall (venue, stall); the mean is the stall's typical price."""
     return spend_summary(tx, ["venue", "stall"])
 
 
 def spend_by_venue_date(tx: DataFrame) -> DataFrame:
+    """Daily count, total and mean spend per venue: the timeline."""
     return spend_summary(tx, ["venue", "date"])
 
 
 def spend_by_venue_weekday(tx: DataFrame) -> DataFrame:
+    """Count, total and mean spend per venue and weekday (0 Monday .. 6 Sunday)."""
     return spend_summary(tx.withColumn("weekday", weekday(F.col("date"))), ["venue", "weekday"])
 
 
 def spend_by_venue_slot(tx: DataFrame) -> DataFrame:
+    """Count, total and mean spend per venue and 10-minute slot, all dates pooled."""
     return spend_summary(tx, ["venue", "slot"])
 
 
 def spend_by_venue_day_type(tx: DataFrame) -> DataFrame:
+    """Count, total and mean spend per venue on workdays ('WD') and weekends ('WE')."""
     return spend_summary(tx, ["venue", "day_type"])
 
 
 def spend_by_gender_venue(tx: DataFrame) -> DataFrame:
+    """Count, total and mean spend per gender and venue."""
     return spend_summary(tx, ["gender", "venue"])
 
 
 def spend_by_gender_stall(tx: DataFrame) -> DataFrame:
+    """Count, total and mean spend per gender and stall."""
     return spend_summary(tx, ["gender", "venue", "stall"])
 
 
 def spend_by_cohort_venue(tx: DataFrame) -> DataFrame:
+    """Count, total and mean spend per cohort (U1..U4, M, P, W) and venue."""
     return spend_summary(with_cohort(tx), ["cohort", "venue"])
 
 
 def spend_by_cohort_stall(tx: DataFrame) -> DataFrame:
+    """Count, total and mean spend per cohort and stall."""
     return spend_summary(with_cohort(tx), ["cohort", "venue", "stall"])
 
 
@@ -107,10 +117,12 @@ def avg_daily_traffic(tx: DataFrame, keys: Sequence[str], n_days: int | None = N
 
 
 def avg_daily_traffic_venue(tx: DataFrame, n_days: int | None = None) -> DataFrame:
+    """Transactions per venue and their average per day over the shared day count."""
     return avg_daily_traffic(tx, ["venue"], n_days)
 
 
 def avg_daily_traffic_stall(tx: DataFrame, n_days: int | None = None) -> DataFrame:
+    """Transactions per stall and their average per day over the shared day count."""
     return avg_daily_traffic(tx, ["venue", "stall"], n_days)
 
 
