@@ -16,11 +16,26 @@ from mensa.operators import behavior, dimensions, enrich, forecast, reshape, spe
 from mensa.plans import jobs
 from mensa.session import run_folder
 from mensa.sources.readers import Sources
+from mensa.sources.writers import read_report, write_json_lines, write_report, write_rows
 
 AS_OF_YEAR = 2032
 FORECAST_START, FORECAST_END = "2031-10-08", "2031-12-31"
 
 
+def _written_report(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Write ``df`` as one sorted tab-separated file in a fresh run folder and read it back."""
+    path = f"{run_folder(spark, name)}/{name}"
+    write_report(df, path, keys)
+    return read_report(spark, path, df.schema)
+
+
+def _written_rows(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh run folder and read it back."""
+    path = f"{run_folder(spark, name)}/{name}"
+    write_rows(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction fact table built from the raw feeds in ``folder``."""
     return enrich.build_fact_table(spark, Sources.in_folder(folder), AS_OF_YEAR)
@@ -30,11 +45,15 @@ def fact_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_trades(spark: SparkSession, folder: str) -> DataFrame:
-    return trades.clean_trades(Sources.in_folder(folder).trades(spark))
+    """Clean trades; the rejected raw rows go to a quarantine folder with their reason."""
+    raw = Sources.in_folder(folder).trades(spark)
+    write_rows(trades.trade_rejects(raw), f"{run_folder(spark, 'quarantine')}/trades")
+    return trades.clean_trades(raw)
 
 
 def trade_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return trades.trade_rejects(Sources.in_folder(folder).trades(spark))
+    """Rejected raw trade rows, written to a quarantine folder."""
+    return _written_rows(spark, trades.trade_rejects(Sources.in_folder(folder).trades(spark)), "trade_rejects")
 
 
 def duplicate_trade_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +65,10 @@ def late_trade_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.account_dimension(Sources.in_folder(folder).accounts(spark), AS_OF_YEAR)
+    """Decoded accounts; accounts left out as undecodable are written to a quarantine folder."""
+    accounts = Sources.in_folder(folder).accounts(spark)
+    write_rows(dimensions.account_rejects(accounts, AS_OF_YEAR), f"{run_folder(spark, 'quarantine')}/accounts")
+    return dimensions.account_dimension(accounts, AS_OF_YEAR)
 
 
 def dining_merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +76,8 @@ def dining_merchants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return weather.daily_weather(Sources.in_folder(folder).weather(spark))
+    """The daily weather table, written and read back."""
+    return _written_rows(spark, weather.daily_weather(Sources.in_folder(folder).weather(spark)), "daily_weather")
 
 
 def weather_sample_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +85,8 @@ def weather_sample_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_table(spark, folder)
+    """The merge job: writes T partitioned by date (and the quarantines) and returns T as written."""
+    return jobs.merge_job(spark, Sources.in_folder(folder), run_folder(spark, "merge"), AS_OF_YEAR)
 
 
 def orphan_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +105,8 @@ def orphan_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_by_venue(spark: SparkSession, folder: str) -> DataFrame:
-    return spend.spend_by_venue(fact_table(spark, folder))
+    """The flagship report, written as one tab-separated file sorted by venue."""
+    return _written_report(spark, spend.spend_by_venue(fact_table(spark, folder)), "spend_by_venue", ["venue"])
 
 
 def spend_by_stall(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,11 +213,14 @@ def spend_by_rain_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_by_temp(spark: SparkSession, folder: str) -> DataFrame:
-    return weather.demand_by_temp(fact_table(spark, folder))
+    """The temperature band report, written as one tab-separated file sorted by band."""
+    return _written_report(spark, weather.demand_by_temp(fact_table(spark, folder)), "demand_by_temp", ["band"])
 
 
 def demand_by_rain(spark: SparkSession, folder: str) -> DataFrame:
-    return weather.demand_by_rain(fact_table(spark, folder), FORECAST_START, FORECAST_END)
+    """The rain band report, written as one tab-separated file sorted by band."""
+    report = weather.demand_by_rain(fact_table(spark, folder), FORECAST_START, FORECAST_END)
+    return _written_report(spark, report, "demand_by_rain", ["band"])
 
 
 def dates_without_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +237,9 @@ def weather_demand_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def venue_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return behavior.venue_transitions(fact_table(spark, folder))
+    """The venue edge list, written as one tab-separated file sorted by (src, dst)."""
+    edges = behavior.venue_transitions(fact_table(spark, folder))
+    return _written_report(spark, edges, "venue_transitions", ["src", "dst"])
 
 
 def stall_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,14 +298,19 @@ def hierarchy_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chart_series_export(spark: SparkSession, folder: str) -> DataFrame:
-    return reshape.chart_series_export(fact_table(spark, folder))
+    """The daily series arrays, written as JSON lines and read back."""
+    series = reshape.chart_series_export(fact_table(spark, folder))
+    path = f"{run_folder(spark, 'chart_series')}/chart_series"
+    write_json_lines(series, path, ["venue", "measure"])
+    return spark.read.schema(series.schema).json(path)
 
 
 # --- forecasting ---------------------------------------------------------------
 
 
 def daily_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.daily_panel(fact_table(spark, folder))
+    """The forecast input, written as one tab-separated file sorted by (venue, date)."""
+    return _written_report(spark, forecast.daily_panel(fact_table(spark, folder)), "daily_panel", ["venue", "date"])
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,9 +348,10 @@ def pooled_forecast_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted forecast's error report, written one line per venue in venue order."""
     features = _features(spark, folder).checkpoint()
     predictions = forecast.boosted_forecast_cv(features).checkpoint()
-    return forecast.forecast_report(predictions, features)
+    return _written_report(spark, forecast.forecast_report(predictions, features), "forecast_report", ["venue"])
 
 
 # --- jobs ----------------------------------------------------------------------

@@ -56,7 +56,7 @@ def test_chart_series_json_lines(spark, scratch):
 
 
 def test_spend_plan_has_no_python_and_prunes_columns(spark):
-    df = queries.spend_by_venue(spark, tables("sf0.001"))
+    df = spend_by_venue(queries.fact_table(spark, tables("sf0.001")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<account_id:string,merchant_id:string,ts:string,amount_cents:string>" in plan
