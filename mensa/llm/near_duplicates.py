@@ -54,7 +54,8 @@ def near_duplicates(
     node that most resembles the others, and then, if the two are still apart, with the
     ``neighbours`` before and after it in an order by further signature values.  Buckets up to that
     size are thus compared in full, and large ones in a number of steps in proportion to their
-    rows.  Every comparison uses the full sets.
+    rows.  Neighbours whose whole signatures agree five standard errors less than those of a linked
+    pair would are passed over.  Every link is confirmed on the full sets.
 
     A document without words, or with null text, has an empty set and is its own component.  A
     null id is never the smallest; if a component has no other, its id is null and ``kept`` is
@@ -81,15 +82,18 @@ def near_duplicates(
         .drop("size")
     )
     members = saved(entries.join(leaders, "bucket"), "members")
-    sets = saved(_full_sets(docs, members.select("node", "text_key").distinct(), shingle_words), "sets")
+    wanted = members.select("node", "text_key").distinct()
+    sets = saved(_full_sets(docs, wanted, shingle_words, _permutations(bands)), "sets")
 
     to_leaders = members.select(F.col("node").alias("a"), F.col("leader").alias("b")).where("a <> b").distinct()
     links = saved(_confirmed(to_leaders, sets, min_percent), "links")
     roots = connected_components(links)
-    apart = members.join(roots, "node", "left").select(
-        "bucket", "further", "node", F.coalesce("root", "node").alias("root")
+    apart = (
+        members.join(roots, "node", "left")
+        .join(sets.select("node", "signature"), "node")
+        .select("bucket", "further", "node", F.coalesce("root", "node").alias("root"), "signature")
     )
-    more = _confirmed(_neighbour_pairs(apart, neighbours), sets, min_percent)
+    more = _confirmed(_neighbour_pairs(apart, neighbours, min_percent), sets, min_percent)
     roots = connected_components(links.union(more))
 
     groups = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -108,9 +112,14 @@ def near_duplicates(
     )
 
 
-def _sketches(docs: DataFrame, size: int, bands: int) -> DataFrame:
+def _permutations(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Multipliers and offsets of two permutations for each band."""
     seeds = mixed(np.arange(1, 4 * bands + 1, dtype=np.uint64))
-    multipliers, offsets = seeds[: 2 * bands] | np.uint64(1), seeds[2 * bands :]
+    return seeds[: 2 * bands] | np.uint64(1), seeds[2 * bands :]
+
+
+def _sketches(docs: DataFrame, size: int, bands: int) -> DataFrame:
+    multipliers, offsets = _permutations(bands)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -122,7 +131,7 @@ def _sketches(docs: DataFrame, size: int, bands: int) -> DataFrame:
                     rows.append((0, None, None))
                     continue
                 signature = min_max_signature(shingles, multipliers, offsets)
-                banded = run_hashes(signature, 4)[::4] ^ seeds[:bands]
+                banded = run_hashes(signature, 4)[::4] ^ offsets[:bands]
                 rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), banded.view(np.int64)))
             batch["n_shingles"], batch["node"], batch["bands"] = zip(*rows) if rows else ((), (), ())
             yield batch
@@ -130,8 +139,11 @@ def _sketches(docs: DataFrame, size: int, bands: int) -> DataFrame:
     return docs.mapInPandas(sketch, f"{_id_field(docs)}, text_key long, n_shingles long, node binary, bands array<long>")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``(node, shingles)`` of the wanted nodes, made again from one text of each."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, size: int, permutations: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``(node, shingles, signature)`` of the wanted nodes, made again from one text of each.
+
+    The signature has the last eight bits of each value.
+    """
     wanted = wanted.groupBy("node").agg(F.min("text_key").alias("text_key"))
     present = bloom_filter(wanted, "text_key")
     texts = docs.select("text_key", "text").where(present(F.col("text_key"))).dropDuplicates(["text_key"])
@@ -139,10 +151,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            batch["shingles"] = [shingle_set(t, size, hashes).tobytes() for t in batch.pop("text")]
+            sets = [shingle_set(t, size, hashes) for t in batch.pop("text")]
+            batch["shingles"] = [s.tobytes() for s in sets]
+            batch["signature"] = [min_max_signature(s, *permutations).astype(np.uint8).tobytes() for s in sets]
             yield batch
 
-    return texts.join(wanted, "text_key").select("node", "text").mapInPandas(shingle, "node binary, shingles binary")
+    return texts.join(wanted, "text_key").select("node", "text").mapInPandas(
+        shingle, "node binary, shingles binary, signature binary"
+    )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -169,18 +185,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     )
 
 
-def _neighbour_pairs(members: DataFrame, reach: int) -> DataFrame:
-    """Pairs of nodes of one bucket with different roots, at most ``reach`` places apart."""
+def _neighbour_pairs(members: DataFrame, reach: int, min_percent: int) -> DataFrame:
+    """Pairs of one bucket with different roots and like signatures, at most ``reach`` places apart."""
+    share = min_percent / 100
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
+            if batch.empty:
+                continue
             rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
             bucket, root, node = (rows[c].to_numpy() for c in ("bucket", "root", "node"))
+            signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+            least = share - 5 * np.sqrt(share * (1 - share) / max(signature.shape[1], 1))
             new = 0 if last is None else len(last)
             for step in range(1, min(reach, len(rows) - 1) + 1):
                 here = np.arange(max(step, new), len(rows))
                 here = here[(bucket[here] == bucket[here - step]) & (root[here] != root[here - step])]
+                here = here[(signature[here] == signature[here - step]).mean(1) >= least]
                 yield pd.DataFrame({"a": node[here], "b": node[here - step]})
             last = rows.tail(reach)
 
