@@ -65,8 +65,8 @@ def fit_grades(rated: DataFrame, grades: int, most_rows: int = 20_000, least_evi
     """The model fitted to at most ``most_rows`` rows of ``rated(text, grade)``, grades from 0.
 
     The rows are those with the smallest text hashes, so the same table gives the same model.  A
-    feature takes part if the grades of the texts that have it lie ``least_evidence`` standard errors
-    from those of all; the thousands of chance words of a long text so add nothing to its score.
+    feature takes part if its texts exceed some grade more or less often than all texts do, by
+    ``least_evidence`` standard errors; the thousands of chance words of a long text so add nothing to its score.
     Rows without a grade are left out; without any row, or with one grade only, every text gets
     the grades' shares among the rows.
     """
@@ -93,9 +93,11 @@ def fit_grades(rated: DataFrame, grades: int, most_rows: int = 20_000, least_evi
     if len(np.unique(grade)) < 2:
         return GradeModel(weights.astype(np.float32), thresholds)
 
-    apart = (grade - grade.mean()) / grade.std()
-    texts_with = np.bincount(ids, minlength=size)
-    telling = np.abs(np.bincount(ids, apart[text], size)) >= least_evidence * np.sqrt(np.maximum(texts_with, 4))
+    error = np.sqrt(np.maximum(np.bincount(ids, minlength=size), 4))
+    telling = np.zeros(size, bool)
+    for over in above.T[above.any(0) & ~above.all(0)]:
+        apart = (over - over.mean()) / over.std()
+        telling |= np.abs(np.bincount(ids, apart[text], size)) >= least_evidence * error
     text, ids = text[telling[ids]], ids[telling[ids]]
 
     moments = [np.zeros(size), np.zeros(size), np.zeros(grades - 1), np.zeros(grades - 1)]
