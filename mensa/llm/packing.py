@@ -7,6 +7,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,36 +17,63 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mensa.llm.storage import saved
+from mensa.llm.words import blocks
+
+_BLOCK = 2 << 20
 
 #: One kind of sequence: how many there are, and the lengths in each with their numbers.
 Filling = tuple[int, list[tuple[int, int]]]
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+_SPECIAL = b"<|"
+_BETWEEN = "<|endoftext|>"
 
 
 class WordTokens(dict):
     """Token ids of each word as little-endian bytes.
 
-    The vocabulary never joins characters across white space, so a text's ids are those of its
-    words in turn.
+    The vocabulary has no capitals and never joins characters across white space, so a text's ids are
+    those of its lower-cased words in turn.  Nor does it join letters and signs, so a word with a
+    full stop or comma behind it needs no search of its own.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         super().__init__()
-        self.tokenizer, self.most_words = _tokenizer(path), most_words
+        self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
+        self.between = self.tokenizer.token_to_id(_BETWEEN)
 
     def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > self.most_words:
+        """Makes the ids of all ``words`` known."""
+        if len(self) + len(words) > self.most_words:
             self.clear()
-            new = list(words)
-        for at in range(0, len(new), 5000):
-            part = new[at : at + 5000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+        new = words - self.keys()
+        stopped = {w for w in new if w[-1:] in b".," and w[:-1].decode("utf-8", "replace").lower().isalpha()}
+        plain = [*((new - stopped) | {w[:-1] for w in stopped} | {b".", b","} - self.keys())]
+        for at in range(0, len(plain), 5000):
+            self._encode(plain[at : at + 5000])
+        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in stopped)
+
+    def _encode(self, words: list[bytes]) -> None:
+        special = [w for w in words if _SPECIAL in w]
+        words = [w for w in words if _SPECIAL not in w]
+        for group in (words, *([w] for w in special)):
+            text = _BETWEEN.join(w.decode("utf-8", "replace") for w in group)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(ids == self.between) if len(group) > 1 else np.zeros(0, np.int64)
+            raw = ids.tobytes()
+            starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(raw)]
+            self.update(zip(group, (raw[a:b] for a, b in zip(starts, ends))))
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> WordTokens:
+    """What a Python worker has learned stays for its next task."""
+    return WordTokens(path)
+
+
+def _split(text: bytes | None) -> list[bytes]:
+    text = text or b""
+    return (text if _SPECIAL in text else text.lower()).split()
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = 2048, with_ids: bool = True) -> DataFrame:
@@ -56,18 +84,19 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
     """
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = WordTokens(tokenizer_path)
+        tokens = _word_tokens(tokenizer_path)
+        columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 6 if with_ids else 5]
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = (text or b"").split()
-                tokens.learn(set(words))
-                ids = b"".join(map(tokens.__getitem__, words)) + bytes(4)
-                for piece, at in enumerate(range(0, len(ids), 4 * sequence_tokens)):
-                    part = ids[at : at + 4 * sequence_tokens]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: 6 if with_ids else 5])
-            columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 6 if with_ids else 5]
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
+            for block in blocks([len(t or b"") for t in batch["text"]], _BLOCK):
+                texts = [_split(t) for t in batch["text"].iloc[block]]
+                tokens.learn(set(chain.from_iterable(texts)))
+                rows = []
+                for doc_id, words in zip(batch["doc_id"].iloc[block], texts):
+                    ids = b"".join(map(tokens.__getitem__, words)) + bytes(4)
+                    for piece, at in enumerate(range(0, len(ids), 4 * sequence_tokens)):
+                        part = ids[at : at + 4 * sequence_tokens]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(columns)])
+                yield pd.DataFrame(rows, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
 
     docs = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
