@@ -48,8 +48,9 @@ class TextFeatures:
         if len(self._cores) > 400_000:
             self._cores.clear()
         distinct = set(words)
-        for word in distinct - self._cores.keys():
-            self._cores[word] = _CORE.match(word).groups()
+        for word in distinct:
+            if word not in self._cores:
+                self._cores[word] = _CORE.match(word).groups()
         found = {self._cores[w][0].lower() for w in distinct}
         signed = sum(len(self._cores[w][1]) > 1 for w in words)
         capital = sum(w.isupper() and len(w) > 1 for w in words)

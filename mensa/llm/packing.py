@@ -46,9 +46,9 @@ class WordTokens(dict):
         """Makes the ids of all ``words`` known."""
         if len(self) + len(words) > self.most_words:
             self.clear()
-        new = words - self.keys()
+        new = {w for w in words if w not in self}
         stopped = {w for w in new if w[-1:] in b".," and w[:-1].decode("utf-8", "replace").lower().isalpha()}
-        plain = [*((new - stopped) | {w[:-1] for w in stopped} | {b".", b","} - self.keys())]
+        plain = [w for w in (new - stopped) | {w[:-1] for w in stopped} | {b".", b","} if w not in self]
         for at in range(0, len(plain), 5000):
             self._encode(plain[at : at + 5000])
         self.update((w, self[w[:-1]] + self[w[-1:]]) for w in stopped)
