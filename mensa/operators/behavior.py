@@ -50,6 +50,8 @@ def consecutive_visits(
     split = F.date_trunc("hour", F.col("ts")) if split is None else split
     fields = list(dict.fromkeys([*state, *order]))
     visits = tx.select(entity, split.alias("_split"), F.struct(*fields).alias("v"))
+    # Explicit: rows that a join has already dealt by entity alone would keep that partitioning.
+    visits = visits.repartition(entity, "_split")
     order_cols = [F.col(f"v.{c}") for c in order]
     none = F.when(F.lit(False), F.col("v"))  # a NULL of the visit's type
 

@@ -73,7 +73,7 @@ def fact_table_from_raw(
     merchants = dining_merchants(raw_merchants)
     dining_trades = valid_deliveries(raw_trades).select(*TRADE_KEY).join(F.broadcast(merchants), "merchant_id")
     return _with_account_and_weather(
-        dining_trades.dropDuplicates(TRADE_KEY),
+        dining_trades.distinct(),
         account_dimension(raw_accounts, as_of_year),
         daily_weather(samples),
     )

@@ -213,30 +213,16 @@ def pooled_forecast_cv(
     n_trees: int = 100,
     learning_rate: float = 0.1,
     max_depth: int = 3,
-    max_task_rows: int = 200_000,
+    fits_at_once: int = 4,
 ) -> DataFrame:
     """Cross-validated predictions of one boosted-tree model per label and fold for all venues.
 
-    The venue is one-hot encoded.  A pooled training set grows with the
-    number of venues, so while it stays under ``max_task_rows`` rows each
-    model is fitted in one grouped task, and beyond that with MLlib's
-    distributed gradient-boosted trees.
+    The venue is one-hot encoded.  The training rows grow with the number of
+    venues, so each fit is a distributed one by MLlib, and ``fits_at_once`` of
+    them share the cluster.
     """
-    rows = features.count()
-    if rows <= max_task_rows:
-        return cross_validate(
-            features,
-            lambda x, y, xt: boosted_trees_fit_predict(x, y, xt, n_trees, learning_rate, max_depth),
-            k,
-            per_venue=False,
-        )
-    return mllib_pooled_cv(features, k, n_trees, learning_rate, max_depth)
-
+    from multiprocessing.pool import ThreadPool
 
-def mllib_pooled_cv(
-    features: DataFrame, k: int = 10, n_trees: int = 100, learning_rate: float = 0.1, max_depth: int = 3
-) -> DataFrame:
-    """The pooled cross-validation with MLlib ``GBTRegressor``, one distributed fit per (label, fold)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
@@ -245,20 +231,20 @@ def mllib_pooled_cv(
     encode = OneHotEncoder(inputCols=["venue"], outputCols=["venue_vec"], dropLast=False, handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[*FEATURES, "venue_vec"], outputCol="x")
     prepared = Pipeline(stages=[encode, assemble]).fit(folded).transform(folded).checkpoint()
-    parts = []
-    for label in LABELS:
-        for fold in range(k):
-            model = GBTRegressor(
-                featuresCol="x", labelCol=label, predictionCol="prediction", maxIter=n_trees,
-                stepSize=learning_rate, maxDepth=max_depth, lossType="squared", seed=0,
-            ).fit(prepared.where(F.col("fold") != fold))
-            test = model.transform(prepared.where(F.col("fold") == fold))
-            parts.append(
-                test.select(
-                    "venue", "date", F.lit(label).alias("label"), "fold",
-                    F.col(label).alias("actual"), F.col("prediction").cast("double").alias("prediction"),
-                )
-            )
+
+    def predicted(task: tuple[str, int]) -> DataFrame:
+        label, fold = task
+        model = GBTRegressor(
+            featuresCol="x", labelCol=label, predictionCol="prediction", maxIter=n_trees,
+            stepSize=learning_rate, maxDepth=max_depth, lossType="squared", seed=0,
+        ).fit(prepared.where(F.col("fold") != fold))
+        return model.transform(prepared.where(F.col("fold") == fold)).select(
+            "venue", "date", F.lit(label).alias("label"), "fold",
+            F.col(label).alias("actual"), F.col("prediction").cast("double").alias("prediction"),
+        )
+
+    with ThreadPool(fits_at_once) as pool:
+        parts = pool.map(predicted, [(label, fold) for label in LABELS for fold in range(k)], chunksize=1)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -87,35 +87,35 @@ def kernel_svr_fit_predict(
     c: float = 1.0,
     epsilon: float = 0.1,
     gamma: float | None = None,
-    sweeps: int = 200,
+    most_steps: int = 20_000,
 ) -> np.ndarray:
     """Epsilon-insensitive support vector regression with a Gaussian (RBF) kernel.
 
-    Solves the dual by coordinate descent with the bias folded into the
-    kernel (K + 1), box constraint |beta_i| <= C.  ``gamma`` defaults to
-    1 / number of features.
+    Solves the dual with a free intercept: the multipliers sum to zero and stay
+    within ``c``, and each step moves the pair that violates optimality most.
+    ``gamma`` defaults to 1 / number of features.
     """
     gamma = 1.0 / x_train.shape[1] if gamma is None else gamma
 
     def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
-        return np.exp(-gamma * np.maximum(sq, 0.0)) + 1.0
+        return np.exp(-gamma * np.maximum(sq, 0.0))
 
     k = kernel(x_train, x_train)
     beta = np.zeros(len(y_train))
-    f = np.zeros(len(y_train))  # f = K @ beta
-    for _ in range(sweeps):
-        moved = 0.0
-        for i in range(len(y_train)):
-            g = f[i] - k[i, i] * beta[i] - y_train[i]
-            z = -g
-            new = np.sign(z) * max(abs(z) - epsilon, 0.0) / k[i, i]
-            new = min(max(new, -c), c)
-            delta = new - beta[i]
-            if delta != 0.0:
-                f += delta * k[:, i]
-                beta[i] = new
-                moved = max(moved, abs(delta))
-        if moved < 1e-9:
+    error = -y_train.astype(float)  # K @ beta - y
+    for _ in range(most_steps):
+        # Slopes of the objective for raising and for lowering each multiplier.
+        up = np.where(beta < c, error + np.where(beta >= 0, epsilon, -epsilon), np.inf)
+        down = np.where(beta > -c, -error + np.where(beta <= 0, epsilon, -epsilon), np.inf)
+        i, j = int(up.argmin()), int(down.argmin())
+        slope = up[i] + down[j]
+        if slope > -1e-6:
             break
-    return kernel(x_test, x_train) @ beta
+        # Up to the next bound or change of sign, where the slope jumps.
+        room = min(-beta[i] if beta[i] < 0 else c - beta[i], beta[j] if beta[j] > 0 else c + beta[j])
+        step = min(-slope / max(k[i, i] + k[j, j] - 2.0 * k[i, j], 1e-12), room)
+        beta[i] += step
+        beta[j] -= step
+        error += step * (k[:, i] - k[:, j])
+    return kernel(x_test, x_train) @ beta + (down.min() - up.min()) / 2.0

@@ -45,6 +45,8 @@ def write_report(df: DataFrame, path: str, order: Sequence[str | Column]) -> Non
         .write.mode("overwrite")
         .option("sep", "\t")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import datetime as dt
 import random
 from decimal import Decimal
@@ -78,3 +80,20 @@ def test_transition_identities(spark, scale):
     assert all(0 <= r.stay_pct <= 100 for r in rates)
     shares = transition_stationary_share(tx, edges).collect()
     assert abs(sum(r.share for r in shares) - 1) < 1e-9
+
+
+def test_busy_accounts_stay_split_behind_a_shuffled_join(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = spark.range(3).selectExpr("cast(id AS string) account_id")
+        visits = spark.range(90).selectExpr(
+            "cast(id % 3 AS string) account_id", "timestamp_ntz '2031-09-01 00:00:00' + make_dt_interval(0, int(id)) ts",
+            "'m' merchant_id", "id amount", "id % 7 venue",
+        )
+        pairs = consecutive_visits(visits.join(known, "account_id"), ["venue"])
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"hashpartitioning\(account_id#\d+, _split#\d+", plan)
+        assert pairs.where("dst_amount = src_amount + 3").count() == pairs.count() == 87
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

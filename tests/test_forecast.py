@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 from pyspark.sql import functions as F
 
+from mensa.operators.models import kernel_svr_fit_predict
 from mensa.operators.forecast import (
     FEATURES,
     boosted_forecast_cv,
@@ -97,7 +98,7 @@ def test_boosted_cv_beats_the_mean_and_never_trains_on_its_fold(spark):
 
 def test_pooled_and_kernel_predictions_are_finite(spark):
     features = planted_features(spark, venues=(1, 2, 3), days=30)
-    for preds in (pooled_forecast_cv(features, n_trees=20), kernel_forecast_cv(features)):
+    for preds in (pooled_forecast_cv(features, n_trees=5), kernel_forecast_cv(features)):
         p = preds.toPandas()
         assert len(p) == 2 * features.count()
         assert np.isfinite(p.prediction).all()
@@ -122,10 +123,20 @@ def test_boosted_cv_beats_the_mean_on_the_tables(spark):
 
 
 def test_distributed_pooled_path_predicts_every_row(spark):
-    from mensa.operators.forecast import mllib_pooled_cv
+    
 
     features = planted_features(spark, venues=(1, 2), days=20)
-    p = mllib_pooled_cv(features, k=3, n_trees=5).toPandas()
+    p = pooled_forecast_cv(features, k=3, n_trees=5).toPandas()
     assert len(p) == 2 * features.count()
     assert p.groupby(["venue", "date", "label"]).size().max() == 1
     assert np.isfinite(p.prediction).all()
+
+
+def test_kernel_regression_follows_a_shift_of_the_labels():
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(90, 4))
+    y = 3 * x[:, 0] + draw.normal(size=90) / 10
+    plain = kernel_svr_fit_predict(x[:70], y[:70], x[70:], c=50.0)
+    moved = kernel_svr_fit_predict(x[:70], y[:70] + 8000, x[70:], c=50.0)
+    assert np.allclose(moved - plain, 8000, atol=1e-3)
+    assert np.corrcoef(plain, y[70:])[0, 1] > 0.8
