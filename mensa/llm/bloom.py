@@ -30,7 +30,8 @@ def bloom_filter(keys: DataFrame, key: str, most_bytes: int = 8 << 20):
         .select(h.bitwiseAND(blocks - 1).alias("block"), *(b.alias(f"w{i}") for i, b in enumerate(bits)))
         .groupBy("block")
         .agg(*(F.bit_or(f"w{i}").alias(f"w{i}") for i in range(_WORDS)))
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
     table = np.zeros((blocks, _WORDS), np.int64)
     table[rows["block"].to_numpy(np.int64)] = rows[[f"w{i}" for i in range(_WORDS)]].to_numpy(np.int64)

@@ -152,7 +152,7 @@ def grow_tree(grams: DataFrame, least_share: float = 2e-6, least_gain: float = 1
         .union(grams.sparkSession.createDataFrame([(0, 0)], "depth int, context long"))
         .distinct()
     )
-    rows = entries.join(retained, ["depth", "context"]).select("depth", "pair", "n", "total").toPandas()
+    rows = entries.join(retained, ["depth", "context"]).select("depth", "pair", "n", "total").toArrow().to_pandas()
 
     tree = SuffixTree([], [], [], [])
     for depth in range(_DEPTH + 1):
@@ -195,7 +195,7 @@ def score_texts(documents: DataFrame, held_out: Column, frequent_words: int = 2_
     words = counted.where("kind = 1").select("key", "n")
     tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(1, tokens / frequent_words)
-    frequent = words.where(F.col("n") >= least).toPandas()
+    frequent = words.where(F.col("n") >= least).toArrow().to_pandas()
     key = frequent["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(key)
     shared = documents.sparkSession.sparkContext.broadcast(
