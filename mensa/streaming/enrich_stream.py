@@ -18,12 +18,13 @@ from mensa.operators.weather import daily_weather
 from mensa.plans.incremental import merge_trade_batch
 from mensa.sources.readers import Sources
 from mensa.sources.schemas import CARD_TRADES
+from mensa.streaming.runs import start_batches
 
 
-def trade_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def trade_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
     """The raw trade feed as a stream over Parquet files landing under ``landing``.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
+    Files are taken oldest first, at most ``files_per_batch`` per micro-batch.
     """
     return (
         spark.readStream.schema(CARD_TRADES)
@@ -58,6 +59,4 @@ def start_enrich_stream(
             batch.sparkSession, batch, accounts, merchants, weather, fact_path, quarantine_path, batch_id
         )
 
-    writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(feed, merge, checkpoint, available_now)

@@ -1,74 +1,101 @@
 """Meal sessions over the stream of fact rows.
 
 An account's visits form one session while each follows the previous by at
-most ``gap`` (exactly the gap stays in the session).  Sessions are built with
-Spark's event-time ``session_window`` under a watermark; a session is
-written to the sessions table once the watermark passes its end, and its
-state is then dropped, so state stays bounded by the lateness horizon.
-
-A session's venue and date are those of its first visit.  The per-venue,
-per-day meal counts are a batch aggregation over the sessions table.
-
-To close the sessions still open at the end of a finite feed, a producer can
-land a heartbeat row: a row with a NULL ``account_id`` and an event time past
-the lateness horizon.  It advances the watermark; its own one-visit session
-has a NULL account and is skipped by :func:`meals_by_venue_day`.  (Filtering
-it inside the stream would not work: the optimizer pushes such a filter below
-the watermark, which then never sees the heartbeat.)
+most ``gap_minutes`` (exactly the gap stays in the session).  A session's
+venue and date are those of its first visit.
+
+Visits may arrive weeks late and then join sessions that looked complete, so
+no watermark closes a session.  Instead every micro-batch is reduced to
+partial sessions, which are appended to a table.  Partial sessions merge like
+visits do: the sessions of the whole stream are those of all partial ones.
+The table holds at most two rows per account, hour and batch, and a batch
+replayed after a restart replaces its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mensa.functions.calendar import as_event_time, from_event_time
+from mensa.streaming.runs import start_batches
+
+PARTIAL_SESSIONS = (
+    "account_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "first struct<ts:timestamp_ntz,merchant_id:string,amount:decimal(18,2),venue:int,date:date>, "
+    "visits bigint, total decimal(28,2)"
+)
 
 
-def meal_sessions(rows: DataFrame, gap_minutes: int = 30, lateness: str = "4 days") -> DataFrame:
-    """Streaming sessions: account, start, end, venue and date of the first visit, visits, total."""
-    # One microsecond past the gap, so a visit exactly ``gap_minutes`` later stays in the session.
-    gap = f"{gap_minutes} minutes 1 microsecond"
-    first = F.min_by(F.struct("venue", "date"), F.struct("ts", "merchant_id", "amount"))
+def _merged(parts: DataFrame, keys: list[str | F.Column], gap_minutes: int) -> DataFrame:
+    """Partial sessions of one key joined where the next starts within the gap of all before it."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("session_start") > reached + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+    numbered = parts.withColumn("_opens", opens.cast("int")).withColumn("_session", F.sum("_opens").over(in_order))
     return (
-        rows.withColumn("event_time", as_event_time(F.col("ts")))
-        .withWatermark("event_time", lateness)
-        .groupBy("account_id", F.session_window("event_time", gap).alias("s"))
+        numbered.groupBy(*keys, "_session")
         .agg(
-            first.alias("first"),
-            F.count(F.lit(1)).alias("visits"),
-            F.sum("amount").cast("decimal(28,2)").alias("total"),
-        )
-        .select(
-            "account_id",
-            from_event_time(F.col("s.start")).alias("session_start"),
-            from_event_time(F.col("s.end")).alias("session_end"),
-            F.col("first.venue").alias("venue"),
-            F.col("first.date").alias("date"),
-            "visits",
-            "total",
+            F.min("session_start").alias("start"),
+            F.max("session_end").alias("end"),
+            F.min("first").alias("first"),
+            F.sum("visits").alias("visits"),
+            F.sum("total").cast("decimal(28,2)").alias("total"),
         )
+        .select("account_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
+                "first", "visits", "total")
+    )
+
+
+def merge_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Whole sessions from partial ones.
+
+    They are merged within each account's hours first, so a very busy account
+    is spread over many tasks and the last step sees two rows an hour of it.
+    """
+    return _merged(partial_sessions(parts, gap_minutes), ["account_id"], gap_minutes)
+
+
+def partial_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Partial sessions merged within each account's hours: at most two of each hour stay."""
+    hourly = parts.withColumn("_hour", F.date_trunc("hour", F.col("session_start")).cast("timestamp_ntz"))
+    # Explicit: rows that a join has already dealt by account alone would keep that partitioning.
+    return _merged(hourly.repartition("account_id", "_hour"), ["account_id", "_hour"], gap_minutes)
+
+
+def visits_as_sessions(rows: DataFrame) -> DataFrame:
+    """Each fact row as a session of one visit."""
+    return rows.select(
+        "account_id",
+        F.col("ts").alias("session_start"),
+        F.col("ts").alias("session_end"),
+        F.struct("ts", "merchant_id", "amount", "venue", "date").alias("first"),
+        F.lit(1).cast("bigint").alias("visits"),
+        F.col("amount").cast("decimal(28,2)").alias("total"),
     )
 
 
 def start_meal_session_stream(
-    sessions: DataFrame, sessions_path: str, checkpoint: str, available_now: bool = True
+    rows: DataFrame, sessions_path: str, checkpoint: str, gap_minutes: int = 30, available_now: bool = True
 ) -> StreamingQuery:
-    """Append closed sessions to the Parquet sessions table (exactly once via the checkpoint)."""
-    writer = (
-        sessions.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sessions_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Append each micro-batch's partial sessions to the table at ``sessions_path``."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        parts = partial_sessions(visits_as_sessions(batch), gap_minutes)
+        parts.write.mode("overwrite").parquet(f"{sessions_path}/batch={batch_id}")
+
+    return start_batches(rows, append, checkpoint, available_now)
+
+
+def current_sessions(spark: SparkSession, sessions_path: str, gap_minutes: int = 30) -> DataFrame:
+    """The sessions of all visits received so far."""
+    parts = spark.read.schema(PARTIAL_SESSIONS).parquet(f"{sessions_path}/batch=*")
+    return merge_sessions(parts, gap_minutes)
 
 
 def meals_by_venue_day(sessions: DataFrame) -> DataFrame:
     """Per (venue, date) of the sessions' first visits: sessions, visits and spend."""
-    return sessions.where(F.col("account_id").isNotNull()).groupBy("venue", "date").agg(
+    return sessions.groupBy("first.venue", "first.date").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("visits").alias("visits"),
         F.sum("total").cast("decimal(28,2)").alias("total"),

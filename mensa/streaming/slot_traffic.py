@@ -1,70 +1,104 @@
 """Live venue traffic in 10-minute event-time windows, tolerating late arrivals.
 
-Rows arrive in arrival order; the watermark trails the greatest event time
-seen by ``lateness``, and rows older than it are dropped as late.  Window
-state behind the watermark is evicted, so the state stays bounded by the
-lateness horizon, not by the length of the stream.
-
-Every micro-batch appends the windows it updated, with their running totals
-and the batch id, to the updates table; the current value of a window is its
-row from the latest batch (:func:`current_windows`).  Windows behind the
-watermark receive no further updates, so their latest row is final.
-
-A heartbeat row (NULL ``account_id`` and venue) advances event time; its
-NULL-venue window is skipped by :func:`current_windows`.
+A row is late, and left out, if its ``ts`` lies more than ``lateness_days``
+before the greatest ``ts`` among the rows received earlier.  Spark's watermark
+moves once per micro-batch, so it would count a late row that shares its batch
+with the newer ones; here each row is judged on its own, by ``received_at``.
+
+Under the output folder, ``finished/batch=<k>`` holds the windows that batch k
+closed: no later row can count in them any more.  ``open/batch=<k>`` holds the
+windows still open after it, and ``newest/batch=<k>`` the greatest ``ts`` so
+far.  A batch starts from what the batch before it left, so one replayed after
+a restart gives the same again.  Open windows span the lateness only.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mensa.functions.calendar import as_event_time, from_event_time
+from mensa.functions.calendar import as_event_time
+from mensa.streaming.runs import start_batches
+
+NEWEST = "newest timestamp_ntz"
+WINDOWS = "venue int, window_start timestamp_ntz, n bigint, total decimal(28,2)"
+
+
+def mark_late(rows: DataFrame, newest: dt.datetime | None, lateness_days: int = 4) -> DataFrame:
+    """``rows`` with ``late``; ``newest`` is the greatest ``ts`` of all earlier batches.
+
+    The running maximum is taken within each minute of arrival, and over the
+    maxima of the minutes before it, so no task orders the whole batch.
+    """
+    dated = rows.withColumn("_minute", F.date_trunc("minute", as_event_time(F.col("received_at"))))
+    minutes = dated.groupBy("_minute").agg(F.max("ts").alias("_top"))
+    earlier_minutes = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = minutes.select(
+        F.col("_minute").alias("_of"), F.greatest(_ts(newest), F.max("_top").over(earlier_minutes)).alias("_before")
+    )
+    received = F.unix_micros(as_event_time(F.col("received_at")))
+    within = Window.partitionBy("_minute").orderBy(received).rangeBetween(Window.unboundedPreceding, -1)
+    seen = dated.withColumn("_within", F.max("ts").over(within)).join(before, F.col("_minute").eqNullSafe(F.col("_of")))
+    horizon = F.greatest("_before", "_within") - F.expr(f"INTERVAL {lateness_days} DAYS")
+    return seen.withColumn("late", F.coalesce(F.col("ts") < horizon, F.lit(False))).select(*rows.columns, "late")
+
 
-UPDATES_SCHEMA = "venue INT, window_start TIMESTAMP_NTZ, n BIGINT, total DECIMAL(28,2), batch_id BIGINT"
+def _ts(value: dt.datetime | None) -> F.Column:
+    return F.lit(value).cast("timestamp_ntz")
 
 
-def venue_slot_traffic(rows: DataFrame, width: str = "10 minutes", lateness: str = "4 days") -> DataFrame:
-    """Streaming count and spend per (venue, window of ``width`` on ts)."""
-    return (
-        rows.withColumn("event_time", as_event_time(F.col("ts")))
-        .withWatermark("event_time", lateness)
-        .groupBy("venue", F.window("event_time", width).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(28,2)").alias("total"))
-        .select("venue", from_event_time(F.col("w.start")).alias("window_start"), "n", "total")
+def _summed(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("venue", "window_start").agg(
+        F.sum("n").alias("n"), F.sum("total").cast("decimal(28,2)").alias("total")
     )
 
 
+def _window_start(minutes: int) -> F.Column:
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    since = F.timestamp_diff("MINUTE", epoch, F.date_trunc("minute", F.col("ts")).cast("timestamp_ntz"))
+    return F.timestamp_add("MINUTE", since - F.pmod(since, F.lit(minutes)), epoch)
+
+
 def start_slot_traffic_stream(
-    traffic: DataFrame, updates_path: str, checkpoint: str, available_now: bool = True
+    rows: DataFrame, path: str, checkpoint: str, minutes: int = 10, lateness_days: int = 4, available_now: bool = True
 ) -> StreamingQuery:
-    """Run :func:`venue_slot_traffic` in update mode, appending each batch's updates."""
+    """Count and sum ``rows`` (fact rows with ``received_at``) per venue and window of ``minutes``."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            f"{updates_path}/batch={batch_id}"
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = None
+        if batch_id:
+            newest = spark.read.schema(NEWEST).parquet(f"{path}/newest/batch={batch_id - 1}").first()["newest"]
+            still_open = spark.read.schema(WINDOWS).parquet(f"{path}/open/batch={batch_id - 1}")
+        else:
+            still_open = spark.createDataFrame([], WINDOWS)
+        top = batch.agg(F.greatest(_ts(newest), F.max("ts")).alias("newest")).first()["newest"]
+        counted = mark_late(batch, newest, lateness_days).where("NOT late").select(
+            "venue", _window_start(minutes).alias("window_start"),
+            F.lit(1).cast("bigint").alias("n"), F.col("amount").cast("decimal(28,2)").alias("total"),
         )
+        windows = _summed(_summed(counted).unionByName(still_open)).checkpoint()
+        ends = F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
+        horizon = _ts(top) - F.expr(f"INTERVAL {lateness_days} DAYS")
+        finished = F.coalesce(ends <= horizon, F.lit(False))
+        windows.where(finished).write.mode("overwrite").parquet(f"{path}/finished/batch={batch_id}")
+        windows.where(~finished).write.mode("overwrite").parquet(f"{path}/open/batch={batch_id}")
+        # Written last: it marks the batch as complete.
+        spark.range(1).select(_ts(top).alias("newest")).write.mode("overwrite").parquet(f"{path}/newest/batch={batch_id}")
 
-    writer = (
-        traffic.writeStream.outputMode("update")
-        .foreachBatch(append)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(rows, advance, checkpoint, available_now)
 
 
-def current_windows(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The latest value of every window in the updates table."""
-    updates = (
-        spark.read.parquet(updates_path)
-        .where(F.col("venue").isNotNull())
-        .select("venue", "window_start", "n", "total", "batch_id")
-    )
-    w = Window.partitionBy("venue", "window_start").orderBy(F.desc("batch_id"))
-    return (
-        updates.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == 1)
-        .select("venue", "window_start", "n", "total")
-    )
+def finished_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The windows that no later row can change."""
+    return spark.read.schema(WINDOWS).parquet(f"{path}/finished/batch=*")
+
+
+def current_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Every window: the finished ones, and those still open with their count so far."""
+    last = spark.read.schema(f"{NEWEST}, batch int").parquet(f"{path}/newest").agg(F.max("batch")).first()[0]
+    still_open = spark.read.schema(WINDOWS).parquet(f"{path}/open/batch={last}")
+    return finished_windows(spark, path).unionByName(still_open)
