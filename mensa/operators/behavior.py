@@ -211,6 +211,33 @@ def price_vs_stay_for_venue(tx: DataFrame, venue: int = 1) -> DataFrame:
     return price_vs_stay(tx).where(in_venues([venue]))
 
 
+def dining_companions(tx: DataFrame, within_seconds: int = 60, min_days: int = 2) -> DataFrame:
+    """Pairs of accounts that pay right after one another at a terminal on ``min_days`` dates or more.
+
+    The payments of a terminal are paired like the visits of an account, an
+    hour at a time, so a busy terminal is spread over many tasks.
+    """
+    pairs = consecutive_visits(tx, ["venue", "date"], "merchant_id", ("ts", "account_id", "amount"))
+    meetings = pairs.where(
+        (F.col("src_account_id") != F.col("dst_account_id"))
+        & (seconds_between(F.col("src_ts"), F.col("dst_ts")) <= within_seconds)
+    )
+    both = [F.col("src_account_id"), F.col("dst_account_id")]
+    daily = meetings.groupBy(
+        F.least(*both).alias("account_a"), F.greatest(*both).alias("account_b"),
+        F.col("src_date").alias("date"), F.col("src_venue").alias("venue"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        daily.groupBy("account_a", "account_b")
+        .agg(
+            F.sum("n").alias("meetings"),
+            F.size(F.collect_set("date")).cast("bigint").alias("days"),
+            F.size(F.collect_set("venue")).cast("bigint").alias("venues"),
+        )
+        .where(F.col("days") >= min_days)
+    )
+
+
 def return_interval_by_venue(tx: DataFrame) -> DataFrame:
     """Per source venue: pairs, same-venue pairs and the mean gap to the next visit in hours."""
     pairs = consecutive_visits(tx, ["venue"]).withColumn(

@@ -2,8 +2,8 @@
 
 Join strategy:
 
-* dining terminals -- a fixed, small table (one row per terminal); broadcast,
-  and joined first because it also filters out non-dining spend;
+* dining terminals -- one row per terminal; joined first because it also
+  filters out non-dining spend.  No hint: Spark broadcasts it while it is small;
 * daily weather -- at most one row per calendar day; broadcast, left join;
 * accounts -- grows with the customer base; no hint.  Spark broadcasts it
   while its size estimate is under ``spark.sql.autoBroadcastJoinThreshold``
@@ -13,12 +13,13 @@ Join strategy:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mensa.functions.calendar import with_calendar
+from mensa.functions.codes import cohort
 from mensa.operators.dimensions import account_dimension, dining_merchants
-from mensa.operators.trades import TRADE_KEY, valid_deliveries
+from mensa.operators.trades import TRADE_KEY, valid_deliveries, validated_trades
 from mensa.operators.weather import daily_weather
 from mensa.sources.readers import Sources
 from mensa.sources.schemas import FACT_COLUMNS
@@ -41,7 +42,7 @@ def enrich_transactions(
     with an unknown or undecodable account, or a non-dining terminal, drop out;
     a date without weather keeps its trades with NULL weather.
     """
-    return _with_account_and_weather(clean.join(F.broadcast(merchants), "merchant_id"), accounts, weather)
+    return _with_account_and_weather(clean.join(merchants, "merchant_id"), accounts, weather)
 
 
 def _with_account_and_weather(dining: DataFrame, accounts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def fact_table_from_raw(
     key, and stall and venue depend on the terminal alone.
     """
     merchants = dining_merchants(raw_merchants)
-    dining_trades = valid_deliveries(raw_trades).select(*TRADE_KEY).join(F.broadcast(merchants), "merchant_id")
+    dining_trades = valid_deliveries(raw_trades).select(*TRADE_KEY).join(merchants, "merchant_id")
     return _with_account_and_weather(
         dining_trades.distinct(),
         account_dimension(raw_accounts, as_of_year),
@@ -97,7 +98,7 @@ def orphan_trades(
 
     Reasons in order: 'unknown_account', 'undecodable_account',
     'non_dining_merchant', 'unknown_merchant'.  Each side is one key-unique
-    flag table (the terminal file is fixed and small, so it is broadcast), so
+    flag table, so
     the trades take one join per dimension and every clean trade is
     classified once.
     """
@@ -108,7 +109,7 @@ def orphan_trades(
     merchant_flags = raw_merchants.select("merchant_id").distinct().join(
         merchants.select("merchant_id", F.lit(True).alias("_mer_dining")), "merchant_id", "left"
     ).withColumn("_mer_known", F.lit(True))
-    flagged = clean.join(F.broadcast(merchant_flags), "merchant_id", "left").join(
+    flagged = clean.join(merchant_flags, "merchant_id", "left").join(
         account_flags.withColumn("_acc_known", F.lit(True)), "account_id", "left"
     )
     reason = (
@@ -126,3 +127,86 @@ def orphan_trades(
             F.sum(cents_to_amount(F.col("amount_cents"))).alias("total"),
         )
     )
+
+
+def feed_reconciliation(raw_trades: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Per arrival date, what became of every line: rejected, repeated, dropped by the merge or merged.
+
+    ``accounts`` is :func:`account_dimension` and ``merchants`` :func:`dining_merchants`.  Of a trade's
+    deliveries the earliest counts as first.  Lines are counted per trade and arrival date before
+    anything else, so resends never gather in one task; rejected lines share one key per date.
+    """
+    valid = F.col("reason").isNull()
+    lines = (
+        validated_trades(raw_trades)
+        .groupBy(
+            *[F.when(valid, F.col(c)).alias(c) for c in TRADE_KEY],
+            valid.alias("valid"),
+            F.to_date("received_at").alias("received_date"),
+        )
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    first_date = F.min("received_date").over(Window.partitionBy(*TRADE_KEY))
+    first = F.when(F.col("valid") & (F.col("received_date") == first_date), 1).otherwise(0)
+    judged = (
+        lines.withColumn("first", first)
+        .join(merchants.select("merchant_id", F.lit(1).alias("dining")), "merchant_id", "left")
+        .join(accounts.select("account_id", F.lit(1).alias("known")), "account_id", "left")
+        .withColumn("merged", F.when(F.col("dining").isNotNull() & F.col("known").isNotNull(), F.col("first")).otherwise(0))
+    )
+    total = F.sum(F.when(F.col("merged") == 1, cents_to_amount(F.col("amount_cents"))))
+    return judged.groupBy("received_date").agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(F.col("valid"), 0).otherwise(F.col("lines"))).alias("rejected"),
+        F.sum(F.when(F.col("valid"), F.col("lines") - F.col("first")).otherwise(0)).alias("repeated"),
+        F.sum(F.col("first") - F.col("merged")).alias("dropped"),
+        F.sum("merged").alias("merged"),
+        F.coalesce(total, F.lit(0)).cast("decimal(28,2)").alias("merged_total"),
+    )
+
+
+def monthly_living_cost(clean: DataFrame, accounts: DataFrame, raw_merchants: DataFrame) -> DataFrame:
+    """Per account and month: dining and other spend, spend per dining day and the standing in the cohort.
+
+    ``lower_pct`` is the percent of the cohort's accounts that spend less per
+    dining day that month.  It is read off the distinct values of ``per_day``
+    with their numbers of accounts, so no task orders a whole cohort.
+    """
+    dining = dining_merchants(raw_merchants).select("merchant_id", F.lit(True).alias("dining"))
+    terminals = raw_merchants.select("merchant_id").distinct().join(dining, "merchant_id", "left")
+    is_dining = F.col("dining").isNotNull()
+    daily = (
+        clean.join(terminals, "merchant_id")
+        .groupBy("account_id", F.to_date("ts").alias("date"), is_dining.alias("is_dining"))
+        .agg(F.sum(cents_to_amount(F.col("amount_cents"))).alias("total"))
+    )
+    spent = lambda which: F.coalesce(F.sum(F.when(which, F.col("total"))), F.lit(0)).cast("decimal(28,2)")
+    monthly = (
+        daily.groupBy("account_id", F.trunc("date", "month").alias("month"))
+        .agg(
+            spent(F.col("is_dining")).alias("dining_total"),
+            spent(~F.col("is_dining")).alias("other_total"),
+            F.count_if("is_dining").alias("dining_days"),
+        )
+        .join(accounts.select("account_id", cohort(F.col("student_type"), F.col("study_year")).alias("cohort")), "account_id")
+        .withColumn(
+            "per_day",
+            F.when(F.col("dining_days") > 0, F.round(F.col("dining_total") / F.col("dining_days").cast("decimal(10,0)"), 2))
+            .cast("decimal(28,2)"),
+        )
+    )
+    monthly = monthly.checkpoint()  # one row per account and month, used twice below
+    group = Window.partitionBy("month", "cohort")
+    below = F.sum("n").over(group.orderBy("per_day").rowsBetween(Window.unboundedPreceding, -1))
+    standing = (
+        monthly.where(F.col("per_day").isNotNull())
+        .groupBy("month", "cohort", "per_day")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            "month", "cohort", "per_day",
+            (F.lit(100.0) * F.coalesce(below, F.lit(0)) / F.sum("n").over(group)).alias("lower_pct"),
+        )
+    )
+    return monthly.join(standing, ["month", "cohort", "per_day"], "left").select(
+        "account_id", "month", "cohort", "dining_total", "other_total", "dining_days", "per_day", "lower_pct"
+    )

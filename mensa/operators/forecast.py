@@ -68,20 +68,18 @@ def forecast_features(panel: DataFrame, start: str = "2031-10-08", end: str = "2
     Each venue's first row, and rows without weather, are then dropped.
     """
     rows = panel.where(in_date_range(start, end))
-    day_totals = rows.groupBy("date").agg(
-        F.sum("n").alias("prev_all_n"), F.sum("total").alias("prev_all_total")
-    )
+    day = Window.partitionBy("date")
+    rows = rows.withColumns({"all_n": F.sum("n").over(day), "all_total": F.sum("total").over(day)})
     w = Window.partitionBy("venue").orderBy("date")
     lagged = rows.select(
         "*",
         F.lag("date").over(w).alias("prev_date"),
         F.lag("n").over(w).alias("prev_n"),
         F.lag("total").over(w).alias("prev_total"),
+        F.lag("all_n").over(w).alias("prev_all_n"),
+        F.lag("all_total").over(w).alias("prev_all_total"),
     )
-    joined = lagged.where(F.col("prev_date").isNotNull()).join(
-        day_totals.withColumnRenamed("date", "prev_date"), "prev_date", "left"
-    )
-    kept = joined.where(has_weather())
+    kept = lagged.where(F.col("prev_date").isNotNull() & has_weather())
     return kept.select(
         "venue",
         "date",
@@ -96,12 +94,13 @@ def forecast_folds(features: DataFrame, k: int = 10) -> DataFrame:
 
     ``ntile`` gives the first (m mod k) folds one row more, as required.
     """
-    w = Window.partitionBy("venue").orderBy("date")
-    return features.select("venue", "date", (F.ntile(k).over(w) - 1).alias("fold"))
+    return with_folds(features, k).select("venue", "date", "fold")
 
 
 def with_folds(features: DataFrame, k: int = 10) -> DataFrame:
-    return features.join(forecast_folds(features, k), ["venue", "date"])
+    """``features`` with the fold of each row."""
+    w = Window.partitionBy("venue").orderBy("date")
+    return features.withColumn("fold", F.ntile(k).over(w) - 1)
 
 
 def _stack_labels(df: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:

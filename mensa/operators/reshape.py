@@ -16,8 +16,7 @@ from mensa.functions.calendar import slot_label
 from mensa.functions.filters import in_slot_ranges, in_venues
 from mensa.operators.dimensions import DINING_VENUES
 from mensa.operators.spend import (
-    avg_daily_traffic_stall,
-    avg_daily_traffic_venue,
+    distinct_over,
     spend_by_venue_date,
     spend_by_venue_slot,
     spend_by_venue_weekday,
@@ -90,6 +89,25 @@ def transition_matrix(transitions: DataFrame, spark: SparkSession, states: Seque
     )
 
 
+def stall_transition_matrix(transitions: DataFrame, venue: int) -> DataFrame:
+    """Stall-to-stall counts of next visits inside ``venue``, one row per ordered pair of its stalls.
+
+    ``transitions`` has every visit as a source (:func:`mensa.operators.behavior.stall_edges`), so its
+    sources name all stalls.  Each stall takes the list of them: stalls of one venue are few.
+    """
+    inside = transitions.where(F.col("src_venue") == venue)
+    per_stall = inside.groupBy("src_stall").agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("dst_venue") == venue, F.struct("dst_stall", "n")))
+        ).alias("next")
+    )
+    stalls = F.collect_list("src_stall").over(Window.partitionBy())
+    pairs = per_stall.withColumn("_stalls", stalls).select("src_stall", "next", F.explode("_stalls").alias("dst_stall"))
+    return pairs.select(
+        "src_stall", "dst_stall", F.coalesce(F.col("next")[F.col("dst_stall")], F.lit(0).cast("bigint")).alias("n")
+    )
+
+
 def hierarchy_nodes(tx: DataFrame, n_days: int | None = None) -> DataFrame:
     """Nodes of the campus -> venue -> stall tree with average daily traffic.
 
@@ -99,18 +117,27 @@ def hierarchy_nodes(tx: DataFrame, n_days: int | None = None) -> DataFrame:
     over one row per venue and stall.
     """
     spark = tx.sparkSession
-    venues = avg_daily_traffic_venue(tx, n_days).select(
-        F.lit(1).alias("depth"), "venue", F.lit(None).cast("string").alias("stall"),
-        F.col("avg_daily_n").alias("traffic"),
+    daily = tx.groupBy("venue", "stall", "date").agg(F.count(F.lit(1)).alias("n"))
+    if n_days is None:
+        rank, days = distinct_over("date")
+        daily = daily.select("*", rank).select("*", days)
+    else:
+        daily = daily.withColumn("n_distinct", F.lit(n_days).cast("bigint"))
+    levels = F.array(
+        F.struct(F.lit(1).alias("depth"), F.lit(None).cast("string").alias("stall")),
+        F.struct(F.lit(2).alias("depth"), F.col("stall")),
     )
-    stalls = avg_daily_traffic_stall(tx, n_days).select(
-        F.lit(2).alias("depth"), "venue", "stall", F.col("avg_daily_n").alias("traffic")
+    traffic = (
+        daily.select("venue", "n", "n_distinct", F.inline(levels))
+        .groupBy("depth", "venue", "stall")
+        .agg(F.sum("n").alias("n"), F.max("n_distinct").alias("days"))
+        .select("depth", "venue", "stall", F.expr("n div days").alias("traffic"))
     )
-    numbered = venues.unionByName(stalls).withColumn(
+    numbered = traffic.withColumn(
         "id", F.row_number().over(Window.orderBy("depth", "venue", "stall")).cast("int")
     )
-    parents = numbered.where(F.col("depth") == 1).select("venue", F.col("id").alias("venue_id"))
-    nodes = numbered.join(parents, "venue").select(
+    # A venue comes before its stalls, so its number is the smallest of theirs.
+    nodes = numbered.withColumn("venue_id", F.min("id").over(Window.partitionBy("venue"))).select(
         "id",
         F.when(F.col("depth") == 1, F.lit(0)).otherwise(F.col("venue_id")).alias("parent_id"),
         "depth",

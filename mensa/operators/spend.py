@@ -100,20 +100,29 @@ def spend_rollup_venue_stall(tx: DataFrame) -> DataFrame:
     )
 
 
-def distinct_dates(tx: DataFrame) -> DataFrame:
-    """One-row table holding the number of distinct dates of ``tx``."""
-    return tx.agg(F.count_distinct("date").alias("n_days"))
+def distinct_over(column: str, by: Sequence[str] = ()) -> list[F.Column]:
+    """Two steps that count the distinct values of ``column`` per ``by``: a rank, then its maximum ``n_distinct``.
+
+    For aggregated rows only, as each group is ordered in one task.
+    """
+    ranked = F.dense_rank().over(Window.partitionBy(*by).orderBy(column)).alias("_rank")
+    return [ranked, F.max("_rank").over(Window.partitionBy(*by)).cast("bigint").alias("n_distinct")]
 
 
 def avg_daily_traffic(tx: DataFrame, keys: Sequence[str], n_days: int | None = None) -> DataFrame:
     """Count per key and count div one shared day count (default: distinct dates of ``tx``).
 
-    The day count is a scalar subquery: Spark evaluates the one-row aggregate
-    and feeds its value into the per-key division, with no join.
+    Both come from one pass: rows are counted per key and date, and the days
+    are then numbered over that aggregate, which is bounded by the calendar.
     """
-    counts = tx.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    days = distinct_dates(tx).scalar() if n_days is None else F.lit(n_days).cast("bigint")
-    return counts.select(*keys, "n", F.floor(F.col("n") / days).cast("bigint").alias("avg_daily_n"))
+    daily = tx.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("n"))
+    if n_days is None:
+        rank, days = distinct_over("date")
+        daily = daily.select("*", rank).select("*", days)
+    else:
+        daily = daily.withColumn("n_distinct", F.lit(n_days).cast("bigint"))
+    counts = daily.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("n_distinct").alias("days"))
+    return counts.select(*keys, "n", F.expr("n div days").alias("avg_daily_n"))
 
 
 def avg_daily_traffic_venue(tx: DataFrame, n_days: int | None = None) -> DataFrame:
@@ -272,15 +281,18 @@ def weekday_slot_traffic(tx: DataFrame) -> DataFrame:
     """Per (venue, weekday, slot): rows, the dates of that weekday in ``tx`` and rows per such date.
 
     The divisor is shared by all venues and slots of a weekday (dates with
-    any transaction), so quiet cells average down rather than up.  The day
-    counts are one row per weekday and are broadcast to the cells.
+    any transaction), so quiet cells average down rather than up.
     """
-    with_day = tx.withColumn("weekday", weekday(F.col("date")))
-    cells = with_day.groupBy("venue", "weekday", "slot").agg(F.count(F.lit(1)).alias("n"))
-    days = (
-        with_day.select("weekday", "date").distinct()
-        .groupBy("weekday").agg(F.count(F.lit(1)).alias("days"))
-    )
-    return cells.join(F.broadcast(days), "weekday").select(
-        "venue", "weekday", "slot", "n", "days", (F.col("n") / F.col("days")).alias("avg_n")
+    daily = tx.groupBy("venue", "slot", "date").agg(F.count(F.lit(1)).alias("n"))
+    rank, days = distinct_over("date", ["weekday"])
+    dated = daily.withColumn("weekday", weekday(F.col("date"))).select("*", rank).select("*", days)
+    return (
+        dated.groupBy("venue", "weekday", "slot")
+        .agg(F.sum("n").alias("n"), F.max("n_distinct").alias("days"))
+        .withColumn("avg_n", F.col("n") / F.col("days"))
     )
+
+
+def cohort_venue_preference(tx: DataFrame) -> DataFrame:
+    """Each venue's percent of a cohort's transactions: where each cohort prefers to eat."""
+    return share_of(spend_by_cohort_venue(tx), ["cohort"]).select("cohort", "venue", "n", "pct")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from mensa.operators.dimensions import account_dimension, latest_by_key
 from mensa.operators.enrich import enrich_transactions
@@ -25,14 +25,15 @@ from mensa.sources.schemas import CARD_ACCOUNTS, FACT_COLUMNS, FACT_TABLE, schem
 from mensa.sources.writers import write_fact_table, write_rows
 
 FACT_KEY = ["date", "account_id", "merchant_id", "ts", "amount"]
-STORED_ACCOUNTS = StructType([*CARD_ACCOUNTS.fields, StructField("version", IntegerType(), True)])
 
 
 def _table(spark: SparkSession, path: str, struct: StructType) -> DataFrame | None:
     """The table at ``path`` read with ``struct``, or None when nothing was written there yet."""
     try:
         return spark.read.schema(struct).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -140,26 +141,36 @@ def upsert_account_lines(spark: SparkSession, lines: DataFrame, table_path: str)
     """Merge a batch of account-file lines into the stored account table.
 
     The stored table keeps one raw line per account, the one with the highest
-    ``line_no``.  Each merge reads the current version and writes the merged
-    result as the next version, ``<table_path>/version=<k>``; the latest line
-    wins whatever order batches come in, and a repeated batch or line changes
-    nothing, so reruns are harmless.  Returns the new version number.
+    ``line_no``.  Each merge writes the merged lines as the next version,
+    ``<table_path>/lines/version=<k>``, and then records it as complete; a
+    version left half written by a stopped run is never read, and the next run
+    replaces it.  The latest line wins whatever order batches come in, and a
+    repeated batch or line changes nothing.  Returns the new version number.
     """
     cols = [f.name for f in CARD_ACCOUNTS.fields]
-    stored = _table(spark, table_path, STORED_ACCOUNTS)
-    current = None if stored is None else stored.agg(F.max("version")).first()[0]
+    current = _current_version(spark, table_path)
     combined = lines.select(*cols)
     if current is not None:
-        combined = combined.unionByName(stored.where(F.col("version") == current).select(*cols))
+        combined = combined.unionByName(_stored_lines(spark, table_path, current))
     merged = latest_by_key(combined, "account_id", "line_no").select(*cols)
     version = 0 if current is None else current + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/version={version}")
+    merged.write.mode("overwrite").parquet(f"{table_path}/lines/version={version}")
+    commit_batch(spark, table_path, str(version))
     return version
 
 
+def _current_version(spark: SparkSession, table_path: str) -> int | None:
+    """The newest version recorded as complete."""
+    return max(map(int, committed_batches(spark, table_path)), default=None)
+
+
+def _stored_lines(spark: SparkSession, table_path: str, version: int) -> DataFrame:
+    return spark.read.schema(CARD_ACCOUNTS).parquet(f"{table_path}/lines/version={version}")
+
+
 def stored_account_dimension(spark: SparkSession, table_path: str, as_of_year: int = 2032) -> DataFrame:
     """The current version of the stored account table, decoded like :func:`account_dimension`."""
-    stored = spark.read.schema(STORED_ACCOUNTS).parquet(table_path)
-    current = stored.agg(F.max("version").alias("version"))
-    lines = stored.join(F.broadcast(current), "version").drop("version")
-    return account_dimension(lines, as_of_year)
+    version = _current_version(spark, table_path)
+    if version is None:
+        raise ValueError(f"no account table at {table_path}")
+    return account_dimension(_stored_lines(spark, table_path, version), as_of_year)

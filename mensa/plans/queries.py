@@ -101,6 +101,24 @@ def orphan_trades(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources.in_folder(folder)
+    return enrich.feed_reconciliation(
+        s.trades(spark),
+        dimensions.account_dimension(s.accounts(spark), AS_OF_YEAR),
+        dimensions.dining_merchants(s.merchants(spark)),
+    )
+
+
+def monthly_living_cost(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources.in_folder(folder)
+    return enrich.monthly_living_cost(
+        trades.clean_trades(s.trades(spark)),
+        dimensions.account_dimension(s.accounts(spark), AS_OF_YEAR),
+        s.merchants(spark),
+    )
+
+
 # --- spend reports -----------------------------------------------------------
 
 
@@ -165,6 +183,10 @@ def cohort_share(spark: SparkSession, folder: str) -> DataFrame:
     return spend.cohort_share(fact_table(spark, folder))
 
 
+def cohort_venue_preference(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.cohort_venue_preference(fact_table(spark, folder))
+
+
 def gender_share(spark: SparkSession, folder: str) -> DataFrame:
     return spend.gender_share(fact_table(spark, folder))
 
@@ -266,6 +288,15 @@ def transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.transition_matrix(behavior.venue_transitions(fact_table(spark, folder)), spark)
 
 
+def stall_transition_matrix_for_venue(spark: SparkSession, folder: str) -> DataFrame:
+    edges = behavior.stall_edges(behavior.stall_visits(fact_table(spark, folder)))
+    return reshape.stall_transition_matrix(edges, venue=1)
+
+
+def dining_companions(spark: SparkSession, folder: str) -> DataFrame:
+    return behavior.dining_companions(fact_table(spark, folder))
+
+
 def return_interval_by_venue(spark: SparkSession, folder: str) -> DataFrame:
     return behavior.return_interval_by_venue(fact_table(spark, folder))
 
