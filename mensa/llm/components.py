@@ -12,8 +12,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node in ``links(a, b)``; nodes of one component share a root.
 
     Every pass joins each node to the neighbour that comes first in an order drawn anew for the
-    pass, then keeps the links between the joined nodes, so that the graph shrinks by a constant
-    factor whatever its shape.  No pass holds a component in one task.
+    pass, and to the node which that neighbour joins, then keeps the links between the joined nodes,
+    so that the graph shrinks by a constant factor whatever its shape.  No pass holds a component in
+    one task.
     """
     links = links.where("a <> b").select("a", "b").distinct()
     roots = None
@@ -26,13 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         order = F.struct(F.xxhash64("b", F.lit(step)), F.col("b"))
         own = F.struct(F.xxhash64("a", F.lit(step)), F.col("a"))
         first = both.groupBy("a").agg(F.min(order).alias("m"))
-        joined = saved(
-            first.select(
-                F.col("a").alias("node"),
-                F.when(F.col("m") < own, F.col("m")["b"]).otherwise(F.col("a")).alias("root"),
-            ),
-            "joined",
+        near = first.select(
+            F.col("a").alias("node"),
+            F.when(F.col("m") < own, F.col("m")["b"]).otherwise(F.col("a")).alias("next"),
         )
+        beyond = near.select(F.col("node").alias("next"), F.col("next").alias("root"))
+        joined = saved(near.join(beyond, "next").select("node", "root"), "joined")
         roots = (
             joined
             if roots is None

@@ -90,14 +90,19 @@ def near_duplicates(
     roots = connected_components(links)
     apart = (
         members.join(roots, "node", "left")
-        .join(sets.select("node", "signature"), "node")
-        .select("bucket", "further", "node", F.coalesce("root", "node").alias("root"), "signature")
+        .join(sets.select("node", "signature", F.length("shingles").alias("size")), "node")
+        .select("bucket", "further", "node", F.coalesce("root", "node").alias("root"), "signature", "size")
     )
     more = _confirmed(_neighbour_pairs(apart, neighbours, min_percent), sets, min_percent)
-    roots = connected_components(links.union(more))
+    # Only the few components that a further link touches are joined anew.
+    for end in ("a", "b"):
+        ends = roots.select(F.col("node").alias(end), F.col("root").alias("_root"))
+        more = more.join(ends, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    further = connected_components(more).select(F.col("node").alias("root"), F.col("root").alias("further"))
 
     groups = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     groups = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = groups.join(further, "root", "left").withColumn("root", F.coalesce("further", "root")).drop("further")
     smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = groups.join(smallest, "root").select("node", "component_id")
     return (
@@ -186,7 +191,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 
 def _neighbour_pairs(members: DataFrame, reach: int, min_percent: int) -> DataFrame:
-    """Pairs of one bucket with different roots and like signatures, at most ``reach`` places apart."""
+    """Pairs of one bucket with different roots, like signatures and sizes, at most ``reach`` places apart."""
     share = min_percent / 100
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,13 +200,15 @@ def _neighbour_pairs(members: DataFrame, reach: int, min_percent: int) -> DataFr
             if batch.empty:
                 continue
             rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
-            bucket, root, node = (rows[c].to_numpy() for c in ("bucket", "root", "node"))
+            bucket, root, node, size = (rows[c].to_numpy() for c in ("bucket", "root", "node", "size"))
             signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
             least = share - 5 * np.sqrt(share * (1 - share) / max(signature.shape[1], 1))
             new = 0 if last is None else len(last)
             for step in range(1, min(reach, len(rows) - 1) + 1):
                 here = np.arange(max(step, new), len(rows))
                 here = here[(bucket[here] == bucket[here - step]) & (root[here] != root[here - step])]
+                small, large = np.minimum(size[here], size[here - step]), np.maximum(size[here], size[here - step])
+                here = here[100 * small.astype(np.int64) >= min_percent * large.astype(np.int64)]
                 here = here[(signature[here] == signature[here - step]).mean(1) >= least]
                 yield pd.DataFrame({"a": node[here], "b": node[here - step]})
             last = rows.tail(reach)
