@@ -18,6 +18,14 @@ from mensa.operators.dimensions import account_rejects
 from mensa.operators.enrich import fact_table_from_raw
 from mensa.operators.trades import trade_rejects
 from mensa.sources.readers import Sources
+from mensa.sources.text import (
+    read_account_lines,
+    read_fact_lines,
+    read_merchant_lines,
+    read_trade_lines,
+    read_weather_lines,
+    write_fact_lines,
+)
 from mensa.sources.writers import read_fact_table, write_fact_table, write_report, write_rows
 
 REPORT_KEYS = {
@@ -41,15 +49,41 @@ def merge_job(spark: SparkSession, sources: Sources, out: str, as_of_year: int =
     reason) and ``out/quarantine/accounts`` (undecodable accounts).  Returns
     the fact table as read back from ``out/transactions``.
     """
-    raw = sources.trades(spark)
-    write_rows(trade_rejects(raw), f"{out}/quarantine/trades")
-    write_rows(account_rejects(sources.accounts(spark), as_of_year), f"{out}/quarantine/accounts")
-    write_rows(weather.daily_weather(sources.weather(spark)), f"{out}/daily_weather")
-    tx = fact_table_from_raw(raw, sources.accounts(spark), sources.merchants(spark), sources.weather(spark), as_of_year)
-    write_fact_table(tx, f"{out}/transactions")
+    feeds = sources.trades(spark), sources.accounts(spark), sources.merchants(spark), sources.weather(spark)
+    write_fact_table(_merged(*feeds, out, as_of_year), f"{out}/transactions")
     return read_fact_table(spark, f"{out}/transactions")
 
 
+def merge_text_job(spark: SparkSession, feeds: str, out: str, as_of_year: int = 2032) -> DataFrame:
+    """The merge over tab-separated feeds, one folder of lines each under ``feeds``.
+
+    Writes what :func:`merge_job` writes, but the fact table as tab-separated
+    text, and returns it as read back.  Trade lines without exactly five
+    fields go to the quarantine; an account or terminal line with a wrong
+    number of fields stops the job.
+    """
+    tx = _merged(
+        read_trade_lines(spark, f"{feeds}/card_trades"),
+        read_account_lines(spark, f"{feeds}/card_accounts"),
+        read_merchant_lines(spark, f"{feeds}/card_merchants"),
+        read_weather_lines(spark, f"{feeds}/weather_samples"),
+        out,
+        as_of_year,
+    )
+    write_fact_lines(tx, f"{out}/transactions")
+    return read_fact_lines(spark, f"{out}/transactions")
+
+
+def _merged(
+    trades: DataFrame, accounts: DataFrame, merchants: DataFrame, samples: DataFrame, out: str, as_of_year: int
+) -> DataFrame:
+    """The fact rows of the feeds; writes the quarantines and the daily weather."""
+    write_rows(trade_rejects(trades), f"{out}/quarantine/trades")
+    write_rows(account_rejects(accounts, as_of_year), f"{out}/quarantine/accounts")
+    write_rows(weather.daily_weather(samples), f"{out}/daily_weather")
+    return fact_table_from_raw(trades, accounts, merchants, samples, as_of_year)
+
+
 def statistics_job(
     spark: SparkSession, fact_path: str, out: str, start: str = "2031-10-08", end: str = "2031-12-31"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensa.operators import behavior, dimensions, enrich, forecast, reshape, spend, trades, weather
+from mensa.operators import behavior, dimensions, enrich, forecast, reshape, segments, spend, trades, weather
 from mensa.plans import jobs
 from mensa.session import run_folder
 from mensa.sources.readers import Sources
@@ -215,6 +215,10 @@ def account_visit_profile(spark: SparkSession, folder: str) -> DataFrame:
     return spend.account_visit_profile(fact_table(spark, folder))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.customer_segments(fact_table(spark, folder))
+
+
 def weekday_slot_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return spend.weekday_slot_traffic(fact_table(spark, folder))
 
