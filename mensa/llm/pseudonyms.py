@@ -22,7 +22,8 @@ CARD = r"(?<![\w.-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-])"
 SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
 DATE = r"(?<![\w.-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
-SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?:password|passwd|token|secret|api_key) ?[=:] ?\"?[\w/+-]{8,200}+\"?"
+_SECRET_NAME = r"(?i:password|passwd|token|secret|api_key) ?[=:]"
+SECRET = rf"(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)|(?<!\w){_SECRET_NAME} ?\"?[\w/+-]{{8,200}}+\"?"
 
 
 def _permuted(value: Column, key: Column, first: Column | int = 0) -> Column:
@@ -126,7 +127,7 @@ def _pseudonym(value: Column, secret: Column) -> Column:
 
     return (
         F.when(value.rlike(f"^(?:{EMAIL})$"), F.concat(_permuted(F.substring_index(value, "@", 1), key("email")), F.lit("@"), F.substring_index(value, "@", -1)))
-        .when(value.rlike(f"^(?:{SECRET})$"), _permuted(value, key("secret"), F.when(value.startswith("AKIA"), 4).otherwise(F.length(F.regexp_extract(value, "^[a-z_]+", 0)))))
+        .when(value.rlike(f"^(?:{SECRET})$"), _permuted(value, key("secret"), F.when(value.startswith("AKIA"), 4).otherwise(F.length(F.regexp_extract(value, "^[A-Za-z_]+", 0)))))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key("address")))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key("date")))
         .when(value.rlike(f"^(?:{SOCIAL})$"), _permuted(value, key("social")))
@@ -140,9 +141,9 @@ def pseudonymize(documents: DataFrame, secret: str, text_column: str = "text", l
 
     Replaced are e-mail addresses (before the @), telephone and social security numbers, card
     numbers with a valid check digit, IPv4 addresses, ISO dates, and passwords, tokens and access
-    keys.  Everything else stays to the letter.  ``length_column`` is set to the new length where the
-    text changed, if the table has it.  Null and empty texts stay as they are, as do all other
-    columns and repeated rows.
+    keys, their names in any case.  Everything else stays to the letter.  ``length_column`` is set to
+    the new length where the text changed, if the table has it.  Null and empty texts stay as they
+    are, as do all other columns and repeated rows.
     """
     text = F.col(f"`{text_column}`")
     found = "|".join((EMAIL, SECRET, PHONE, CARD, SOCIAL, ADDRESS, DATE))
@@ -156,7 +157,7 @@ def pseudonymize(documents: DataFrame, secret: str, text_column: str = "text", l
         ),
         "",
     )
-    changed = F.when(text.rlike("[0-9@]") | text.rlike("(?:password|passwd|token|secret|api_key) ?[=:]"), replaced).otherwise(text)
+    changed = F.when(text.rlike("[0-9@]") | text.rlike(_SECRET_NAME), replaced).otherwise(text)
     result = documents.withColumn(text_column, changed)
     if length_column and length_column in documents.columns:
         result = result.withColumn(length_column, F.when(text.isNull(), F.col(f"`{length_column}`")).otherwise(F.length(text)).cast(documents.schema[length_column].dataType))
