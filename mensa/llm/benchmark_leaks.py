@@ -69,7 +69,7 @@ class LeakFinder:
         if not text or not self.ids:
             return []
         found: dict[str, int] = {}
-        tested: dict[str, int] = {}
+        tested: set[tuple[str, int]] = set()
         for last, (length, uses) in self.pieces.iter(text):
             for item, offset, edits in uses:
                 if found.get(item) == 0:
@@ -77,10 +77,13 @@ class LeakFinder:
                 start = last + 1 - length - offset
                 if start >= 0 and text.startswith(item, start):
                     found[item] = 0
-                elif edits and start > tested.get(item, -1):
-                    # One window covers every start within the budget of this one and the next.
-                    window = text[max(0, start - edits) : start + len(item) + 2 * edits]
-                    tested[item] = start
+                elif edits and start >= -edits:
+                    # One window serves the starts from ``first`` to ``first + edits``, each with its whole budget.
+                    first = start // (edits + 1) * (edits + 1)
+                    if (item, first) in tested:
+                        continue
+                    tested.add((item, first))
+                    window = text[max(0, first - edits) : first + len(item) + 2 * edits]
                     if match := best_match(item, window, edits):
                         found[item] = min(match[0], found.get(item, match[0]))
         return [(item_id, edits) for item, edits in found.items() for item_id in self.ids[item]]
