@@ -11,6 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -105,54 +106,72 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
     )
 
 
-def _completions(lengths: list[int], left: list[int], room: int, most: int) -> Iterator[list[int]]:
-    """Undominated ways to fill ``room``: longest lengths first, nothing left out that would fit."""
-    at = bisect_right(lengths, min(room, most)) - 1
-    fits = False
-    while at >= 0:
-        length = lengths[at]
+def _sums(counts: np.ndarray, capacity: int) -> list[int]:
+    """For each length, a bit for every sum that lengths up to it can make."""
+    sums, found = [], 1
+    for length, n in enumerate(counts.tolist()):
+        times = 1
+        while length and n and times * length <= capacity:
+            found |= found << times * length & (2 << capacity) - 1
+            times *= 2
+        sums.append(found)
+    return sums
+
+
+def _completions(
+    lengths: list[int], sums: list[int], left: list[int], room: int, spare: int, steps: Iterator[int], below: int | None = None
+) -> Iterator[list[tuple[int, int]]]:
+    """Undominated ways to fill ``room`` up to ``spare``: longest lengths first, nothing left out that would fit.
+
+    Each is a list of lengths with their numbers.  It ends early when ``steps`` does.
+    """
+    at = len(lengths) if below is None else below
+    while next(steps, None) is not None:
+        at = min(at, bisect_right(lengths, room))
+        while at and not left[lengths[at - 1]]:
+            at -= 1
+        if not at:
+            if room <= spare:
+                yield []
+            return
         at -= 1
-        if not left[length]:
-            continue
-        fits = True
-        left[length] -= 1
-        try:
-            for rest in _completions(lengths, left, room - length, length):
-                yield [length, *rest]
-        finally:
-            left[length] += 1
-    if not fits:
-        yield []
+        length = lengths[at]
+        if not sums[length] >> max(0, room - spare) & (2 << min(room, spare)) - 1:
+            return
+        for n in range(min(left[length], room // length), 0, -1):
+            # What is left out must not fit behind the others.
+            most = spare if n == left[length] else min(spare, length - 1)
+            for rest in _completions(lengths, sums, left, room - n * length, most, steps, at):
+                yield [(length, n), *rest]
+        spare = min(spare, length - 1)
 
 
-def _best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
-    """Longest first, each sequence filled with the longest lengths that still fit."""
-    return _search(counts, capacity, 1, 0)[0]
+def _with(top: int, rest: list[tuple[int, int]]) -> dict[int, int]:
+    """The numbers of each length in a sequence of ``rest`` and one piece of length ``top``."""
+    number = {top: 1}
+    for length, n in rest:
+        number[length] = number.get(length, 0) + n
+    return number
 
 
 def _search(counts: np.ndarray, capacity: int, tries: int, most_waste: float) -> tuple[list[Filling], int]:
     """Fillings around the longest length left, the least waste of ``tries`` ways; stops beyond ``most_waste``."""
     left = [int(n) for n in counts]
     lengths = [n for n in range(1, capacity + 1) if left[n]]
+    sums = _sums(counts, capacity)
     plan, waste = [], 0
     while lengths:
-        if not left[lengths[-1]]:
-            lengths.pop()
-            continue
         top = lengths[-1]
         left[top] -= 1
         best, least = [], capacity + 1
-        fillings = _completions(lengths, left, capacity - top, top)
+        fillings = _completions(lengths, sums, left, capacity - top, capacity, iter(range(1000 * tries)))
         for tried, rest in enumerate(fillings, 1):
-            if (spare := capacity - top - sum(rest)) < least:
+            if (spare := capacity - top - sum(length * n for length, n in rest)) < least:
                 best, least = rest, spare
             if not spare or tried >= tries:
                 break
-        fillings.close()  # puts back the lengths that the open search holds
         left[top] += 1
-        number: dict[int, int] = {}
-        for length in [top, *best]:
-            number[length] = number.get(length, 0) + 1
+        number = _with(top, best)
         times = min(left[length] // n for length, n in number.items())
         for length, n in number.items():
             left[length] -= n * times
@@ -165,23 +184,76 @@ def _search(counts: np.ndarray, capacity: int, tries: int, most_waste: float) ->
     return plan, waste
 
 
-def fill_sequences(counts: np.ndarray, capacity: int, tries: tuple[int, ...] = (50, 400, 3000)) -> list[Filling]:
+def _branch(counts: np.ndarray, capacity: int, most_waste: int, most_steps: int, split: bool) -> list[Filling]:
+    """A plan that wastes at most ``most_waste``, by trying every filling of the longest length left in turn.
+
+    A filling is taken as often as the counts allow.  With ``split`` it is then taken half as often,
+    and so on down to once, which reaches every mix of fillings.  A branch ends where its waste
+    exceeds ``most_waste``.  Empty if there is no such plan, or none within ``most_steps``.
+    """
+    sums, steps = _sums(counts, capacity), iter(range(most_steps))
+    seen: set[bytes] = set()
+
+    def ways(left: list[int], spare: int) -> Iterator[tuple[int, dict[int, int], list[int], int]]:
+        lengths = [n for n in range(1, capacity + 1) if left[n]]
+        top, share = lengths[-1], 1
+        others = left.copy()
+        others[top] -= 1
+        while share <= (left[top] if split else 1):
+            for rest in _completions(lengths, sums, others, capacity - top, min(spare, capacity), steps):
+                number = _with(top, rest)
+                times = min(left[length] // n for length, n in number.items()) // share
+                then = spare - times * (capacity - sum(length * n for length, n in number.items()))
+                if times and then >= 0:
+                    after = left.copy()
+                    for length, n in number.items():
+                        after[length] -= n * times
+                    state = xxhash.xxh3_128_digest(np.array([then, *after]).tobytes())
+                    if state not in seen:
+                        seen.add(state)
+                        yield times, number, after, then
+            share *= 2
+
+    plan, open_ways = [], [ways([int(n) for n in counts], most_waste)]
+    while open_ways:
+        way = next(open_ways[-1], None)
+        if way is None:
+            open_ways.pop()
+            del plan[-1:]
+            continue
+        times, number, left, spare = way
+        plan.append((times, list(number.items())))
+        if not any(left):
+            return plan
+        open_ways.append(ways(left, spare))
+    return []
+
+
+def fill_sequences(
+    counts: np.ndarray, capacity: int, tries: tuple[int, ...] = (50, 400, 3000), most_steps: int = 1_000_000
+) -> list[Filling]:
     """How to spread ``counts[length]`` pieces of each length over as few sequences as it can find.
 
     Pieces of one length are alike, so the search works on their numbers and takes equally filled
     sequences at once: its size depends on ``capacity``, not on the number of pieces.  The best-fit
     plan stands until a wider search wastes less; each search is cut off once its waste reaches that
-    of the plan that stands, and none is made once no plan can take fewer sequences.
+    of the plan that stands, and none is made once no plan can take fewer sequences.  Last comes a
+    search that goes back to other fillings of each longest length.  The problem is NP-hard: after
+    ``most_steps`` this search ends and the best plan found stands.
     """
     total = int((np.arange(len(counts)) * counts).sum())
-    plan = _best_fit(counts, capacity)
+    least = -(-total // capacity)
+    plan, _ = _search(counts, capacity, 1, 0)
     used = sum(times for times, _ in plan)
     for width in tries:
-        if used == -(-total // capacity):
+        if used == least:
             break
         other, _ = _search(counts, capacity, width, used * capacity - total)
         if other and sum(times for times, _ in other) < used:
             plan, used = other, sum(times for times, _ in other)
+    for split in (False, True):
+        while used > least and (other := _branch(counts, capacity, (used - 1) * capacity - total, most_steps, split)):
+            plan, used = other, sum(times for times, _ in other)
     return plan
 
 
