@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from mensa.llm.storage import saved
 from mensa.llm.words import WordHashes, mixed, run_hashes
 
 _CHUNK = 1 << 15
+_PART = 500  # nodes of a bucket that are compared with one another in one go
 
 
 def shingle_set(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
@@ -40,7 +42,6 @@ def near_duplicates(
     shingle_words: int = 5,
     min_percent: int = 75,
     bands: int = 30,
-    neighbours: int = 16,
 ) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -51,11 +52,11 @@ def near_duplicates(
     no band once in about 90,000 cases.
 
     Equal sets count as one node from the start.  In each bucket every node is compared with the
-    node that most resembles the others, and then, if the two are still apart, with the
-    ``neighbours`` before and after it in an order by further signature values.  Buckets up to that
-    size are thus compared in full, and large ones in a number of steps in proportion to their
-    rows.  Neighbours whose whole signatures agree five standard errors less than those of a linked
-    pair would are passed over.  Every link is confirmed on the full sets.
+    node that most resembles the others.  Where that leaves nodes of a bucket apart, each is compared
+    with all nodes of the other components: first the likest pair of each two components, then, for
+    those still apart, every pair.  Large buckets are dealt in parts over many tasks.  Pairs whose
+    whole signatures agree five standard errors less than those of a linked pair would are passed
+    over.  Every link is confirmed on the full sets.
 
     A document without words, or with null text, has an empty set and is its own component.  A
     null id is never the smallest; if a component has no other, its id is null and ``kept`` is
@@ -87,22 +88,20 @@ def near_duplicates(
 
     to_leaders = members.select(F.col("node").alias("a"), F.col("leader").alias("b")).where("a <> b").distinct()
     links = saved(_confirmed(to_leaders, sets, min_percent), "links")
-    roots = connected_components(links)
-    apart = (
-        members.join(roots, "node", "left")
-        .join(sets.select("node", "signature", F.length("shingles").alias("size")), "node")
-        .select("bucket", "further", "node", F.coalesce("root", "node").alias("root"), "signature", "size")
-    )
-    more = _confirmed(_neighbour_pairs(apart, neighbours, min_percent), sets, min_percent)
-    # Only the few components that a further link touches are joined anew.
-    for end in ("a", "b"):
-        ends = roots.select(F.col("node").alias(end), F.col("root").alias("_root"))
-        more = more.join(ends, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
-    further = connected_components(more).select(F.col("node").alias("root"), F.col("root").alias("further"))
+    roots = wanted.select("node").distinct().join(connected_components(links), "node", "left")
+    roots = saved(roots.select("node", F.coalesce("root", "node").alias("root")), "roots")
+    for likest in (True, False):
+        more = _confirmed(_pairs_apart(members, roots, sets, min_percent, likest), sets, min_percent)
+        # Only the few components that a further link touches are joined anew.
+        for end in ("a", "b"):
+            ends = roots.select(F.col("node").alias(end), F.col("root").alias("_root"))
+            more = more.join(ends, end).withColumn(end, F.col("_root")).drop("_root")
+        further = connected_components(more).select(F.col("node").alias("root"), F.col("root").alias("further"))
+        roots = roots.join(further, "root", "left").select("node", F.coalesce("further", "root").alias("root"))
+        roots = saved(roots, "roots")
 
     groups = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     groups = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = groups.join(further, "root", "left").withColumn("root", F.coalesce("further", "root")).drop("further")
     smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = groups.join(smallest, "root").select("node", "component_id")
     return (
@@ -190,32 +189,65 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     )
 
 
-def _neighbour_pairs(members: DataFrame, reach: int, min_percent: int) -> DataFrame:
-    """Pairs of one bucket with different roots, like signatures and sizes, at most ``reach`` places apart."""
+def _pairs_apart(members: DataFrame, roots: DataFrame, sets: DataFrame, min_percent: int, likest: bool) -> DataFrame:
+    """Pairs of one bucket with different roots, like signatures and sizes.
+
+    With ``likest`` only the pair with the likest signatures of each two roots, in each part of a bucket.
+    """
     share = min_percent / 100
 
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        node, part, size = (rows[c].to_numpy() for c in ("node", "part", "size"))
+        root = pd.factorize(rows["root"])[0]
+        signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+        least = share - 5 * np.sqrt(share * (1 - share) / signature.shape[1])
+        within = rows["low"].iat[0] == rows["high"].iat[0]
+        found = []
+        for i in range(len(rows) - 1):
+            small, large = np.minimum(size[i], size[i + 1 :]), np.maximum(size[i], size[i + 1 :])
+            fits = (root[i + 1 :] != root[i]) & (100 * small >= min_percent * large)
+            others = i + 1 + np.flatnonzero(fits if within else fits & (part[i + 1 :] != part[i]))
+            alike = (signature[others] == signature[i]).mean(1)
+            others, alike = others[alike >= least], alike[alike >= least]
+            found.append((np.full(len(others), i), others, alike))
+        a, b, alike = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        if likest:
+            ends = np.sort(np.stack([root[a], root[b]], 1), 1)
+            order = np.lexsort((-alike, ends[:, 1], ends[:, 0]))
+            first = order[np.unique(ends[order], axis=0, return_index=True)[1]]
+            a, b = a[first], b[first]
+        return pd.DataFrame({"a": node[a], "b": node[b]})
+
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            if batch.empty:
+        rest = None
+        for batch in chain(batches, [None]):
+            parts = [x for x in (rest, batch) if x is not None and len(x)]
+            if not parts:
                 continue
-            rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
-            bucket, root, node, size = (rows[c].to_numpy() for c in ("bucket", "root", "node", "size"))
-            signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-            least = share - 5 * np.sqrt(share * (1 - share) / max(signature.shape[1], 1))
-            new = 0 if last is None else len(last)
-            for step in range(1, min(reach, len(rows) - 1) + 1):
-                here = np.arange(max(step, new), len(rows))
-                here = here[(bucket[here] == bucket[here - step]) & (root[here] != root[here - step])]
-                small, large = np.minimum(size[here], size[here - step]), np.maximum(size[here], size[here - step])
-                here = here[100 * small.astype(np.int64) >= min_percent * large.astype(np.int64)]
-                here = here[(signature[here] == signature[here - step]).mean(1) >= least]
-                yield pd.DataFrame({"a": node[here], "b": node[here - step]})
-            last = rows.tail(reach)
-
+            rows = pd.concat(parts, ignore_index=True)
+            key = rows[["bucket", "low", "high"]].to_numpy()
+            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1), *([len(rows)] if batch is None else [])]
+            for start, end in pairwise(cuts):
+                yield compared(rows.iloc[start:end])
+            rest = rows.iloc[cuts[-1] :]
+
+    placed = members.select("bucket", "node").join(roots, "node")
+    mixed = (
+        placed.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last"))
+        .where("first < last")
+        .select("bucket", F.ceil(F.col("n") / _PART).alias("parts"))
+    )
     return (
-        members.repartitionByRange("bucket", "further", "node")
-        .sortWithinPartitions("bucket", "further", "node")
+        placed.join(mixed, "bucket")
+        .join(sets.select("node", "signature", F.length("shingles").cast("long").alias("size")), "node")
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("low", F.least("part", "other"))
+        .withColumn("high", F.greatest("part", "other"))
+        .select("bucket", "low", "high", "part", "node", "root", "signature", "size")
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
         .mapInPandas(pairs, "a binary, b binary")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
