@@ -8,6 +8,7 @@ beside ``documents``.  All stages but the last return the columns of ``documents
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mensa.llm.benchmark_leaks import without_leaks
 from mensa.llm.graded_quality import grade_documents
@@ -25,9 +26,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates; one row of each id, and rows without id."""
-    copies = near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near duplicates, that of the smallest id, and all rows without id.
+
+    Of rows without words, one of each id stays.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, "_row").withColumnRenamed("doc_id", "_row")
+    first = (
+        rows.where("doc_id IS NOT NULL")
+        .select("_row", "doc_id")
+        .join(groups, "_row")
+        .groupBy(F.expr("if(n_shingles > 0, component_id, NULL)"), F.expr("if(n_shingles > 0, NULL, doc_id)"))
+        .agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+        .select("_row")
+    )
+    kept = first.union(rows.where("doc_id IS NULL").select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
