@@ -11,11 +11,12 @@ from mensa.llm.near_duplicates import near_duplicates
 from mensa.llm.packing import pack_documents
 from mensa.llm.page_text import extract_text
 from mensa.llm.pseudonyms import pseudonymize
+from mensa.llm.repeated_lines import index_lines, without_repeated_lines
 from mensa.llm.rule_cascade import judge_texts
 from mensa.llm.suffix_tree import score_texts
 from mensa.llm.url_rules import judge_urls
 from mensa.llm.warc import new_archive_path, read_archives, write_archives
-from mensa.session import checkpoint_dir
+from mensa.session import checkpoint_dir, run_folder
 
 #: Host, path, verdict, and whether the entry is a rule or a plain entry of the list of unwanted sites.
 URL_LIST = (
@@ -106,3 +107,16 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, and the one to keep."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document go because ten documents or more hold them, and a hash of what stays."""
+    documents = _table(spark, folder, "documents")
+    index = index_lines(documents, run_folder(spark, "line-index"))
+    kept = without_repeated_lines(index, documents.select("doc_id", "text"))
+    return kept.select(
+        "doc_id",
+        F.col("n_lines").cast("long").alias("n_lines"),
+        F.col("n_dropped").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
