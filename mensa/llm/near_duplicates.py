@@ -17,7 +17,8 @@ from mensa.llm.storage import saved
 from mensa.llm.words import WordHashes, mixed, run_hashes
 
 _CHUNK = 1 << 15
-_PART = 500  # nodes of a bucket that are compared with one another in one go
+_PART = 500  # nodes of a bucket that are compared with one another in one go, and most bytes that they bring
+_PART_BYTES = 4 << 20
 
 
 def shingle_set(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
@@ -51,12 +52,12 @@ def near_duplicates(
     minimum and its maximum; two permutations make a band, so at 75 percent overlap a pair shares
     no band once in about 90,000 cases.
 
-    Equal sets count as one node from the start.  In each bucket every node is compared with the
-    node that most resembles the others.  Where that leaves nodes of a bucket apart, each is compared
-    with all nodes of the other components: first the likest pair of each two components, then, for
-    those still apart, every pair.  Large buckets are dealt in parts over many tasks.  Pairs whose
-    whole signatures agree five standard errors less than those of a linked pair would are passed
-    over.  Every link is confirmed on the full sets.
+    Equal sets count as one node from the start.  In each bucket every node is compared with a leader,
+    the node that most resembles the others.  What each has in common with the leader, and what it has
+    beside it, bounds the overlap of any two nodes from above.  Nodes of a bucket that are still apart
+    are compared with one another where that bound allows a link: first as few pairs as would join
+    them all, then every pair that remains.  Large buckets are dealt in parts over many tasks.  Every
+    link is confirmed on the full sets.
 
     A document without words, or with null text, has an empty set and is its own component.  A
     null id is never the smallest; if a component has no other, its id is null and ``kept`` is
@@ -69,10 +70,10 @@ def near_duplicates(
     sketches = saved(_sketches(docs, shingle_words, bands), "sketches")
 
     nodes = sketches.where("n_shingles > 0").groupBy("node").agg(
-        F.min("text_key").alias("text_key"), F.first("bands").alias("bands")
+        F.min("text_key").alias("text_key"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size")
     )
-    entries = nodes.select("node", "text_key", F.posexplode("bands").alias("i", "bucket"), "bands").select(
-        "node", "text_key", "bucket", F.expr(f"bands[(i + 1) % {bands}]").alias("further")
+    entries = nodes.select("node", "text_key", "size", F.posexplode("bands").alias("i", "bucket"), "bands").select(
+        "node", "text_key", "size", "bucket", F.expr(f"bands[(i + 1) % {bands}]").alias("further")
     )
     leaders = (
         entries.groupBy("bucket", "further")
@@ -84,14 +85,14 @@ def near_duplicates(
     )
     members = saved(entries.join(leaders, "bucket"), "members")
     wanted = members.select("node", "text_key").distinct()
-    sets = saved(_full_sets(docs, wanted, shingle_words, _permutations(bands)), "sets")
+    sets = saved(_full_sets(docs, wanted, shingle_words), "sets")
 
-    to_leaders = members.select(F.col("node").alias("a"), F.col("leader").alias("b")).where("a <> b").distinct()
-    links = saved(_confirmed(to_leaders, sets, min_percent), "links")
+    beside = saved(_beside_leaders(members.select("node", "leader", "size").distinct(), sets, min_percent), "beside")
+    links = beside.where("linked AND node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     roots = wanted.select("node").distinct().join(connected_components(links), "node", "left")
     roots = saved(roots.select("node", F.coalesce("root", "node").alias("root")), "roots")
-    for likest in (True, False):
-        more = _confirmed(_pairs_apart(members, roots, sets, min_percent, likest), sets, min_percent)
+    for few in (True, False):
+        more = _confirmed(_pairs_apart(members, roots, beside, min_percent, few), sets, min_percent)
         # Only the few components that a further link touches are joined anew.
         for end in ("a", "b"):
             ends = roots.select(F.col("node").alias(end), F.col("root").alias("_root"))
@@ -143,11 +144,8 @@ def _sketches(docs: DataFrame, size: int, bands: int) -> DataFrame:
     return docs.mapInPandas(sketch, f"{_id_field(docs)}, text_key long, n_shingles long, node binary, bands array<long>")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, size: int, permutations: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``(node, shingles, signature)`` of the wanted nodes, made again from one text of each.
-
-    The signature has the last eight bits of each value.
-    """
+def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``(node, shingles)`` of the wanted nodes, made again from one text of each."""
     wanted = wanted.groupBy("node").agg(F.min("text_key").alias("text_key"))
     present = bloom_filter(wanted, "text_key")
     texts = docs.select("text_key", "text").where(present(F.col("text_key"))).dropDuplicates(["text_key"])
@@ -155,14 +153,17 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int, permutations: tupl
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(t, size, hashes) for t in batch.pop("text")]
-            batch["shingles"] = [s.tobytes() for s in sets]
-            batch["signature"] = [min_max_signature(s, *permutations).astype(np.uint8).tobytes() for s in sets]
+            batch["shingles"] = [shingle_set(t, size, hashes).tobytes() for t in batch.pop("text")]
             yield batch
 
-    return texts.join(wanted, "text_key").select("node", "text").mapInPandas(
-        shingle, "node binary, shingles binary, signature binary"
-    )
+    return texts.join(wanted, "text_key").select("node", "text").mapInPandas(shingle, "node binary, shingles binary")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with the full sets of both ends."""
+    for end, at in ((a, "at_a"), (b, "at_b")):
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(at)), end)
+    return pairs
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -181,41 +182,79 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
             found.append(100 * shared >= min_percent * (n - shared))
         return pd.Series(found, dtype=bool)
 
-    return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("at_a")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("at_b")), "b")
-        .where(alike("at_a", "at_b"))
-        .select("a", "b")
-    )
+    return _with_sets(pairs, sets, "a", "b").where(alike("at_a", "at_b")).select("a", "b")
+
+
+def _beside_leaders(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """``pairs(node, leader, size)`` with ``linked``, how much is ``common``, and the node's ``rest`` as short hashes."""
 
+    @F.pandas_udf("linked boolean, common long, rest binary")
+    def compared(nodes: pd.Series, leaders: pd.Series) -> pd.DataFrame:
+        rows = []
+        for x, y in zip(nodes, leaders):
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            held = y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x
+            common = int(held.sum())
+            linked = 100 * common >= min_percent * (len(x) + len(y) - common)
+            rows.append((linked, common, x[~held].astype(np.uint32).tobytes()))
+        return pd.DataFrame(rows, columns=["linked", "common", "rest"])
 
-def _pairs_apart(members: DataFrame, roots: DataFrame, sets: DataFrame, min_percent: int, likest: bool) -> DataFrame:
-    """Pairs of one bucket with different roots, like signatures and sizes.
+    found = _with_sets(pairs.where("node <> leader"), sets, "node", "leader").withColumn("found", compared("at_a", "at_b"))
+    own = pairs.where("node = leader").select("*", F.lit(True), F.col("size"), F.lit(b""))
+    return found.select("node", "leader", "size", "found.*").union(own)
 
-    With ``likest`` only the pair with the likest signatures of each two roots, in each part of a bucket.
+
+def _most_shared(common: np.ndarray, rest: list[bytes]) -> Iterator[np.ndarray]:
+    """For each node, an upper bound of what its set shares with that of every node.
+
+    Two nodes share no more of the leader's set than the one that has less of it.  Beside it they
+    share what their short hashes have in common, or less.
     """
-    share = min_percent / 100
+    hashes = np.frombuffer(b"".join(rest), np.uint32)
+    owner = np.repeat(np.arange(len(rest)), [len(r) // 4 for r in rest])
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    first, end = np.searchsorted(hashes, hashes), np.searchsorted(hashes, hashes, "right")
+    places = np.argsort(owner, kind="stable")
+    begins = np.searchsorted(owner[places], np.arange(len(rest) + 1))
+    for i in range(len(rest)):
+        own = places[begins[i] : begins[i + 1]]
+        sizes = end[own] - first[own]
+        # The places of all hashes equal to one of this node's.
+        equal = np.repeat(first[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        yield np.minimum(common, common[i]) + np.bincount(owner[equal], minlength=len(rest))
+
+
+def _joining(possible: np.ndarray, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few of the possible pairs as join all that they could; nodes of one root are joined already."""
+    a, b, seen = [], [], np.zeros(len(root), bool)
+    for start in range(len(root)):
+        reached = [] if seen[start] else [start]
+        seen[start] = True
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(possible[at] & ~seen)
+            a += [at] * len(new)
+            b += new.tolist()
+            seen[new] = True
+            same = np.flatnonzero((root == root[at]) & ~seen)
+            seen[same] = True
+            reached += [*new.tolist(), *same.tolist()]
+    return np.array(a, np.int64), np.array(b, np.int64)
+
+
+def _pairs_apart(members: DataFrame, roots: DataFrame, beside: DataFrame, min_percent: int, few: bool) -> DataFrame:
+    """Pairs of one bucket with different roots that may be linked; with ``few`` no more than could join them all."""
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        node, part, size = (rows[c].to_numpy() for c in ("node", "part", "size"))
+        node, part, size, common = (rows[c].to_numpy() for c in ("node", "part", "size", "common"))
         root = pd.factorize(rows["root"])[0]
-        signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-        least = share - 5 * np.sqrt(share * (1 - share) / signature.shape[1])
-        within = rows["low"].iat[0] == rows["high"].iat[0]
-        found = []
-        for i in range(len(rows) - 1):
-            small, large = np.minimum(size[i], size[i + 1 :]), np.maximum(size[i], size[i + 1 :])
-            fits = (root[i + 1 :] != root[i]) & (100 * small >= min_percent * large)
-            others = i + 1 + np.flatnonzero(fits if within else fits & (part[i + 1 :] != part[i]))
-            alike = (signature[others] == signature[i]).mean(1)
-            others, alike = others[alike >= least], alike[alike >= least]
-            found.append((np.full(len(others), i), others, alike))
-        a, b, alike = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 3
-        if likest:
-            ends = np.sort(np.stack([root[a], root[b]], 1), 1)
-            order = np.lexsort((-alike, ends[:, 1], ends[:, 0]))
-            first = order[np.unique(ends[order], axis=0, return_index=True)[1]]
-            a, b = a[first], b[first]
+        possible = root[:, None] != root
+        if rows["low"].iat[0] != rows["high"].iat[0]:
+            possible &= part[:, None] != part
+        for i, shared in enumerate(_most_shared(common, rows["rest"].to_list())):
+            possible[i] &= 100 * shared >= min_percent * (size + size[i] - shared)
+        a, b = _joining(possible, root) if few else np.nonzero(np.triu(possible))
         return pd.DataFrame({"a": node[a], "b": node[b]})
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,21 +270,20 @@ def _pairs_apart(members: DataFrame, roots: DataFrame, sets: DataFrame, min_perc
                 yield compared(rows.iloc[start:end])
             rest = rows.iloc[cuts[-1] :]
 
-    placed = members.select("bucket", "node").join(roots, "node")
+    placed = members.select("bucket", "node", "leader").join(roots, "node").join(beside, ["node", "leader"])
     mixed = (
         placed.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last"))
+        .agg(F.count("*").alias("n"), F.sum(F.length("rest")).alias("bytes"), F.min("root").alias("first"), F.max("root").alias("last"))
         .where("first < last")
-        .select("bucket", F.ceil(F.col("n") / _PART).alias("parts"))
+        .select("bucket", F.greatest(F.ceil(F.col("n") / _PART), F.ceil(F.col("bytes") / _PART_BYTES)).alias("parts"))
     )
     return (
         placed.join(mixed, "bucket")
-        .join(sets.select("node", "signature", F.length("shingles").cast("long").alias("size")), "node")
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("low", F.least("part", "other"))
         .withColumn("high", F.greatest("part", "other"))
-        .select("bucket", "low", "high", "part", "node", "root", "signature", "size")
+        .select("bucket", "low", "high", "part", "node", "root", "size", "common", "rest")
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high")
         .mapInPandas(pairs, "a binary, b binary")
