@@ -143,4 +143,4 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, **limits) -> DataF
     All columns are kept, also further ones.  A null id is treated as one document.
     """
     leaks = saved(benchmark_leaks(documents, benchmark, **limits).select("doc_id").distinct(), "leaks")
-    return documents.join(leaks.withColumnRenamed("doc_id", "_leaking"), F.col("doc_id").eqNullSafe(F.col("_leaking")), "left_anti")
+    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")

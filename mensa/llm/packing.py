@@ -7,7 +7,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,9 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         self.between = self.tokenizer.token_to_id(_BETWEEN)
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("One, TWO", "one", ",", "two")]
+        if self.between is None or ids[0] != ids[1] + ids[2] + ids[3]:
+            raise ValueError(f"{path} tells capitals apart or joins words, so texts can't be encoded word by word")
 
     def learn(self, words: set[bytes]) -> None:
         """Makes the ids of all ``words`` known."""
@@ -54,6 +57,13 @@ class WordTokens(dict):
             self._encode(plain[at : at + 5000])
         self.update((w, self[w[:-1]] + self[w[-1:]]) for w in stopped)
 
+    def forget(self, keep: int = 100_000) -> None:
+        """Keeps the words learned first, which are the frequent ones, and frees the memory of the others."""
+        if len(self) > keep:
+            first = list(islice(self.items(), keep))
+            self.clear()
+            self.update(first)
+
     def _encode(self, words: list[bytes]) -> None:
         special = [w for w in words if _SPECIAL in w]
         words = [w for w in words if _SPECIAL not in w]
@@ -68,7 +78,7 @@ class WordTokens(dict):
 
 @lru_cache(maxsize=1)
 def _word_tokens(path: str) -> WordTokens:
-    """What a Python worker has learned stays for its next task."""
+    """The frequent words that a Python worker has learned stay for its next task."""
     return WordTokens(path)
 
 
@@ -98,6 +108,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
                         part = ids[at : at + 4 * sequence_tokens]
                         rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(columns)])
                 yield pd.DataFrame(rows, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
+        tokens.forget()
 
     docs = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
