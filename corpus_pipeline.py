@@ -20,9 +20,12 @@ from mensa.llm.storage import saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the grade model finds toxic or of low quality."""
+    """Drops documents that the grade model finds toxic or of low quality.
+
+    Null and empty texts are graded by the model's thresholds alone.  Repeated rows stay or go together.
+    """
     model = grade_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return grade_documents(docs, model).where("kept").select(*docs.columns)
+    return grade_documents(docs.select(F.struct("*").alias("row"), "text"), model).where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,32 +33,39 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Of rows without words, one of each id stays.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows, "_row").withColumnRenamed("doc_id", "_row")
+    numbered = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.monotonically_increasing_id().alias("number"))
+    rows = saved(numbered, "rows")
+    groups = near_duplicates(rows, "number").withColumnRenamed("doc_id", "number")
     first = (
         rows.where("doc_id IS NOT NULL")
-        .select("_row", "doc_id")
-        .join(groups, "_row")
+        .select("number", "doc_id")
+        .join(groups, "number")
         .groupBy(F.expr("if(n_shingles > 0, component_id, NULL)"), F.expr("if(n_shingles > 0, NULL, doc_id)"))
-        .agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
-        .select("_row")
+        .agg(F.min(F.struct("doc_id", "number"))["number"].alias("number"))
+        .select("number")
     )
-    kept = first.union(rows.where("doc_id IS NULL").select("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    kept = first.union(rows.where("doc_id IS NULL").select("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark."""
+    """Drops documents that hold an item of the benchmark; null and empty texts hold none and stay.
+
+    If one row of an id holds an item, all rows of that id go.
+    """
     return without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces personal data by pseudonyms; keeps every document."""
+    """Replaces personal data by pseudonyms; keeps every row, null and empty texts as they are."""
     return pseudonymize(docs, PSEUDONYM_KEY)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenizes the documents and places them in sequences; returns the pieces with their ids."""
+    """Tokenizes the documents and places them in sequences; returns the pieces with their ids.
+
+    A null or empty text is a lone end token.  Repeated rows are packed each time.
+    """
     return pack_documents(docs)
 
 
