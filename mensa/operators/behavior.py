@@ -6,10 +6,10 @@ visits give k - 1 pairs, across day boundaries, with no gap limit).
 
 A plain ``lead`` over ``Window.partitionBy(account)`` would sort the whole
 history of an account in one task, and one account can hold a large share of
-all rows.  :func:`consecutive_visits` therefore pairs visits inside
-(account, hour) partitions and stitches the hour boundaries with a second
-window in which only the first and last visit of each account-hour meet per
-account; both windows run in one chain, so the fact table is built once.
+all rows.  :func:`consecutive_visits` therefore deals the visits once, by account
+and hour, and pairs them inside each hour.  Only the first and the last visit of
+each account-hour move again, to pair the last of one hour with the first of
+the account's next.
 """
 
 from __future__ import annotations
@@ -44,53 +44,22 @@ def consecutive_visits(
     once as a source.
 
     The default piece is the hour: a very busy account is sorted an hour at a
-    time, and the stitching window then holds two rows per active hour of an
+    time, and the window that joins the hours holds one row per active hour of an
     account, a number bounded by the calendar rather than by the volume.
     """
     split = F.date_trunc("hour", F.col("ts")) if split is None else split
-    fields = list(dict.fromkeys([*state, *order]))
+    # The order columns lead, so that the least and greatest struct are the first and the last visit.
+    fields = list(dict.fromkeys([*order, *state]))
     visits = tx.select(entity, split.alias("_split"), F.struct(*fields).alias("v"))
     # Explicit: rows that a join has already dealt by entity alone would keep that partitioning.
     visits = visits.repartition(entity, "_split")
-    order_cols = [F.col(f"v.{c}") for c in order]
-    none = F.when(F.lit(False), F.col("v"))  # a NULL of the visit's type
 
-    inner = Window.partitionBy(entity, "_split").orderBy(*order_cols)
-    marked = visits.select(
-        entity,
-        "_split",
-        "v",
-        F.lead("v").over(inner).alias("nxt"),
-        F.lag(F.lit(1)).over(inner).isNull().alias("_first"),
-    )
-    # Each visit yields up to two records: its pair inside the piece (tag 2), or
-    # else a closing record (tag 1); the opening visit of a piece with more
-    # visits adds an opening record (tag 0).  A lone visit is both, in one record.
-    records = F.filter(
-        F.array(
-            F.when(F.col("nxt").isNotNull(), F.struct(F.lit(2).alias("tag"), F.col("nxt").alias("b"))),
-            F.when(F.col("_first") & F.col("nxt").isNotNull(), F.struct(F.lit(0).alias("tag"), none.alias("b"))),
-            F.when(F.col("nxt").isNull(), F.struct(F.lit(1).alias("tag"), none.alias("b"))),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    recs = marked.select(entity, "_split", F.col("v").alias("a"), F.explode(records).alias("r")).select(
-        entity, "_split", "a", "r.tag", "r.b"
-    )
-    # Boundary records of an entity share one partition (bucket NULL), bounded by
-    # twice its number of pieces; pairs stay spread by piece.  Ordered by
-    # (piece, tag), a closing visit is followed by the next piece's opening visit.
-    bucket = F.when(F.col("tag") == 2, F.col("_split"))
-    across = Window.partitionBy(entity, bucket).orderBy("_split", "tag")
-    pairs = (
-        recs.select(
-            entity,
-            "tag",
-            "a",
-            F.when(F.col("tag") == 2, F.col("b")).otherwise(F.lead("a").over(across)).alias("b"),
-        )
-        .where((F.col("tag") == 2) | ((F.col("tag") == 1) & (F.col("b").isNotNull() | F.lit(keep_last))))
-    )
+    inner = Window.partitionBy(entity, "_split").orderBy("v")
+    within = visits.select(entity, F.col("v").alias("a"), F.lead("v").over(inner).alias("b")).where("b IS NOT NULL")
+    ends = visits.groupBy(entity, "_split").agg(F.min("v").alias("first"), F.max("v").alias("last"))
+    onward = F.lead("first").over(Window.partitionBy(entity).orderBy("_split"))
+    across = ends.select(entity, F.col("last").alias("a"), onward.alias("b"))
+    pairs = within.union(across if keep_last else across.where("b IS NOT NULL"))
     return pairs.select(
         entity,
         *[F.col(f"a.{c}").alias(f"src_{c}") for c in fields],

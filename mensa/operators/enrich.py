@@ -45,7 +45,7 @@ def enrich_transactions(
     return _with_account_and_weather(clean.join(merchants, "merchant_id"), accounts, weather)
 
 
-def _with_account_and_weather(dining: DataFrame, accounts: DataFrame, weather: DataFrame) -> DataFrame:
+def _with_account_and_weather(dining: DataFrame, accounts: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
     """Fact rows from trades already joined to their dining terminal (stall, venue)."""
     trades = with_calendar(
         dining.select(
@@ -57,12 +57,17 @@ def _with_account_and_weather(dining: DataFrame, accounts: DataFrame, weather: D
             "venue",
         )
     )
-    joined = trades.join(F.broadcast(weather), "date", "left").join(accounts, "account_id")
+    joined = trades.join(F.broadcast(weather), "date", "left").join(accounts, "account_id", how)
     return joined.select(*FACT_COLUMNS)
 
 
 def fact_table_from_raw(
-    raw_trades: DataFrame, raw_accounts: DataFrame, raw_merchants: DataFrame, samples: DataFrame, as_of_year: int = 2032
+    raw_trades: DataFrame,
+    raw_accounts: DataFrame,
+    raw_merchants: DataFrame,
+    samples: DataFrame,
+    as_of_year: int = 2032,
+    keep_unknown_accounts: bool = False,
 ) -> DataFrame:
     """The whole merge from the raw feeds: validate, keep dining trades, deduplicate, join.
 
@@ -70,6 +75,9 @@ def fact_table_from_raw(
     non-dining and unknown-terminal rows never cross the network.  This gives
     the same rows as deduplicating first: the terminal is part of the trade
     key, and stall and venue depend on the terminal alone.
+
+    With ``keep_unknown_accounts``, transactions of accounts that are unknown or
+    don't decode stay, with NULL attributes.
     """
     merchants = dining_merchants(raw_merchants)
     dining_trades = valid_deliveries(raw_trades).select(*TRADE_KEY).join(merchants, "merchant_id")
@@ -77,6 +85,7 @@ def fact_table_from_raw(
         dining_trades.distinct(),
         account_dimension(raw_accounts, as_of_year),
         daily_weather(samples),
+        "left" if keep_unknown_accounts else "inner",
     )
 
 

@@ -60,14 +60,14 @@ def daily_panel(tx: DataFrame) -> DataFrame:
     )
 
 
-def forecast_features(panel: DataFrame, start: str = "2031-10-08", end: str = "2031-12-31") -> DataFrame:
+def forecast_features(panel: DataFrame, start: str = "2031-10-08", end: str | None = "2031-12-31") -> DataFrame:
     """Nine numeric features and two labels per venue and day.
 
-    Rows are filtered to [start, end] first.  prev_* come from the venue's
+    Rows are filtered to [start, end] first; without an end, to all from the start on.  prev_* come from the venue's
     previous row; prev_all_* are the all-venue totals on that row's date.
     Each venue's first row, and rows without weather, are then dropped.
     """
-    rows = panel.where(in_date_range(start, end))
+    rows = panel.where(in_date_range(start, end) if end else F.col("date") >= F.lit(start).cast("date"))
     day = Window.partitionBy("date")
     rows = rows.withColumns({"all_n": F.sum("n").over(day), "all_total": F.sum("total").over(day)})
     w = Window.partitionBy("venue").orderBy("date")
@@ -103,7 +103,8 @@ def with_folds(features: DataFrame, k: int = 10) -> DataFrame:
     return features.withColumn("fold", F.ntile(k).over(w) - 1)
 
 
-def _stack_labels(df: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+def stack_labels(df: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """Each row once per label, with ``label`` and its value as ``actual``."""
     return df.withColumn(
         "_l",
         F.explode(F.array(*[F.struct(F.lit(l).alias("label"), F.col(l).alias("actual")) for l in labels])),
@@ -112,7 +113,7 @@ def _stack_labels(df: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
 
 def naive_predictions(features: DataFrame, k: int = 10) -> DataFrame:
     """Previous-day forecast: n by prev_n, total by prev_total."""
-    f = _stack_labels(with_folds(features, k))
+    f = stack_labels(with_folds(features, k))
     pred = F.when(F.col("label") == "n", F.col("prev_n")).otherwise(F.col("prev_total"))
     return f.select("venue", "date", "label", "fold", "actual", pred.alias("prediction"))
 
@@ -163,7 +164,7 @@ def cross_validate(
     ``per_venue=False`` one model per (label, fold) is fitted over all venues,
     with the venue one-hot encoded as extra features.
     """
-    f = _stack_labels(with_folds(features, k))
+    f = stack_labels(with_folds(features, k))
     f = f.withColumn("_model_fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     f = f.withColumn("_test", F.col("_model_fold") == F.col("fold"))
     keys = ["venue", "label", "_model_fold"] if per_venue else ["label", "_model_fold"]

@@ -8,6 +8,8 @@ the group's task.  These helpers are that per-group fit.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 
@@ -36,48 +38,71 @@ def _best_split(x: np.ndarray, r: np.ndarray, min_leaf: int):
     return int(j), (xs[k, j] + xs[k + 1, j]) / 2.0, float(gain[k, j])
 
 
-def _fit_tree(x: np.ndarray, r: np.ndarray, depth: int, min_leaf: int):
-    split = _best_split(x, r, min_leaf) if depth > 0 and len(r) >= 2 * min_leaf else None
-    if split is None:
-        return float(r.mean())
-    j, t, _ = split
-    left = x[:, j] <= t
-    return (j, t, _fit_tree(x[left], r[left], depth - 1, min_leaf), _fit_tree(x[~left], r[~left], depth - 1, min_leaf))
-
-
-def _predict_tree(tree, x: np.ndarray) -> np.ndarray:
-    if not isinstance(tree, tuple):
-        return np.full(len(x), tree)
-    j, t, lo, hi = tree
-    out = np.empty(len(x))
-    left = x[:, j] <= t
-    out[left] = _predict_tree(lo, x[left])
-    out[~left] = _predict_tree(hi, x[~left])
-    return out
+class BoostedTrees(NamedTuple):
+    """A fitted model as flat arrays over the nodes of all its trees.
 
+    A node with ``feature`` -1 is a leaf with its ``value``.  Others send a row on to node ``low`` if
+    the feature is at most ``threshold``, else to ``high``.
+    """
 
-def boosted_trees_fit_predict(
-    x_train: np.ndarray,
-    y_train: np.ndarray,
-    x_test: np.ndarray,
+    base: float
+    learning_rate: float
+    feature: np.ndarray
+    threshold: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    value: np.ndarray
+    roots: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """All trees are walked at once, one level a step."""
+        at = np.tile(np.asarray(self.roots), (len(x), 1))
+        rows = np.arange(len(x))[:, None]
+        feature, threshold, low, high = (np.asarray(a) for a in (self.feature, self.threshold, self.low, self.high))
+        while (inner := feature[at] >= 0).any():
+            onward = np.where(x[rows, np.maximum(feature[at], 0)] <= threshold[at], low[at], high[at])
+            at = np.where(inner, onward, at)
+        return self.base + self.learning_rate * np.asarray(self.value)[at].sum(1)
+
+
+def boosted_trees_fit(
+    x: np.ndarray,
+    y: np.ndarray,
     n_trees: int = 100,
     learning_rate: float = 0.1,
     max_depth: int = 3,
     min_leaf: int = 1,
-) -> np.ndarray:
+) -> BoostedTrees:
     """Gradient-boosted regression trees with squared loss (Friedman, 2001).
 
     Starts from the mean label; each tree fits the current residuals with
     exhaustive splits and is added with shrinkage ``learning_rate``.  No
     subsampling, so the fit is deterministic.
     """
-    pred_train = np.full(len(y_train), y_train.mean())
-    pred_test = np.full(len(x_test), y_train.mean())
-    for _ in range(n_trees):
-        tree = _fit_tree(x_train, y_train - pred_train, max_depth, min_leaf)
-        pred_train += learning_rate * _predict_tree(tree, x_train)
-        pred_test += learning_rate * _predict_tree(tree, x_test)
-    return pred_test
+    nodes: list[list] = []
+    fitted = np.full(len(y), y.mean())
+
+    def grow(rows: np.ndarray, residuals: np.ndarray, depth: int) -> int:
+        here, own = len(nodes), residuals[rows]
+        nodes.append([-1, 0.0, 0, 0, float(own.mean())])
+        split = _best_split(x[rows], own, min_leaf) if depth > 0 and len(rows) >= 2 * min_leaf else None
+        if split is None:
+            fitted[rows] += learning_rate * nodes[here][4]
+        else:
+            feature, threshold, _ = split
+            left = x[rows, feature] <= threshold
+            low, high = grow(rows[left], residuals, depth - 1), grow(rows[~left], residuals, depth - 1)
+            nodes[here] = [feature, threshold, low, high, 0.0]
+        return here
+
+    roots = [grow(np.arange(len(y)), y - fitted, max_depth) for _ in range(n_trees)]
+    columns = [np.array(c) for c in zip(*nodes)]
+    return BoostedTrees(float(y.mean()), learning_rate, *columns, np.array(roots))
+
+
+def boosted_trees_fit_predict(x_train: np.ndarray, y_train: np.ndarray, x_test: np.ndarray, *settings, **more) -> np.ndarray:
+    """Predictions for ``x_test`` of trees fitted by :func:`boosted_trees_fit`."""
+    return boosted_trees_fit(x_train, y_train, *settings, **more).predict(x_test)
 
 
 def kernel_svr_fit_predict(

@@ -17,13 +17,13 @@ from mensa.functions.filters import in_slot_ranges, in_venues
 from mensa.operators.dimensions import DINING_VENUES
 from mensa.operators.spend import (
     distinct_over,
+    n_transactions,
     spend_by_venue_date,
     spend_by_venue_slot,
     spend_by_venue_weekday,
 )
 
 
-
 def zero_total() -> F.Column:
     return F.lit(0).cast("decimal(28,2)")
 
@@ -117,7 +117,7 @@ def hierarchy_nodes(tx: DataFrame, n_days: int | None = None) -> DataFrame:
     over one row per venue and stall.
     """
     spark = tx.sparkSession
-    daily = tx.groupBy("venue", "stall", "date").agg(F.count(F.lit(1)).alias("n"))
+    daily = tx.groupBy("venue", "stall", "date").agg(n_transactions(tx).alias("n"))
     if n_days is None:
         rank, days = distinct_over("date")
         daily = daily.select("*", rank).select("*", days)

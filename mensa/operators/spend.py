@@ -16,11 +16,29 @@ from mensa.functions.calendar import weekday
 from mensa.functions.codes import cohort
 
 
+#: What the spend, weather and chart reports group by.
+DIMENSIONS = ("venue", "stall", "date", "slot", "day_type", "gender", "student_type", "study_year", "temp", "rain")
+
+
+def condensed(tx: DataFrame) -> DataFrame:
+    """``tx`` with one row for all transactions that the reports can't tell apart.
+
+    ``transactions`` counts them and ``amount`` is their sum.  Its size is bounded by the dimensions'
+    values, not by the trades.  Reports that count with :func:`n_transactions` take either form.
+    """
+    return tx.groupBy(*DIMENSIONS).agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
+
+
+def n_transactions(tx: DataFrame) -> F.Column:
+    """The number of transactions behind a group of rows of ``tx``, condensed or not."""
+    return F.sum("transactions") if "transactions" in tx.columns else F.count(F.lit(1))
+
+
 def spend_summary(tx: DataFrame, keys: Sequence[str | F.Column]) -> DataFrame:
     """Count, exact total and mean amount per key: columns keys..., n, total, mean."""
     return (
         tx.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+        .agg(n_transactions(tx).alias("n"), F.sum("amount").alias("total"))
         .withColumn("mean", F.col("total").cast("double") / F.col("n"))
     )
 
@@ -264,7 +282,7 @@ def venue_heat(tx: DataFrame, sites: DataFrame) -> DataFrame:
     The per-venue counts are a tiny aggregate; the max is taken over it with an
     unpartitioned window, which is safe because the input is one row per venue.
     """
-    counts = tx.groupBy("venue").agg(F.count(F.lit(1)).alias("n"))
+    counts = tx.groupBy("venue").agg(n_transactions(tx).alias("n"))
     located = counts.join(
         sites.select(F.col("venue_code").alias("venue"), "lng", "lat"), "venue"
     )

@@ -168,9 +168,14 @@ def _stored_lines(spark: SparkSession, table_path: str, version: int) -> DataFra
     return spark.read.schema(CARD_ACCOUNTS).parquet(f"{table_path}/lines/version={version}")
 
 
-def stored_account_dimension(spark: SparkSession, table_path: str, as_of_year: int = 2032) -> DataFrame:
-    """The current version of the stored account table, decoded like :func:`account_dimension`."""
+def stored_account_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest line of each account, from the current version of the stored account table."""
     version = _current_version(spark, table_path)
     if version is None:
         raise ValueError(f"no account table at {table_path}")
-    return account_dimension(_stored_lines(spark, table_path, version), as_of_year)
+    return _stored_lines(spark, table_path, version)
+
+
+def stored_account_dimension(spark: SparkSession, table_path: str, as_of_year: int = 2032) -> DataFrame:
+    """The current version of the stored account table, decoded like :func:`account_dimension`."""
+    return account_dimension(stored_account_lines(spark, table_path), as_of_year)

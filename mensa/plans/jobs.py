@@ -16,6 +16,7 @@ from mensa.functions.filters import has_weather, in_date_range, is_workday
 from mensa.operators import behavior, forecast, reshape, spend, weather
 from mensa.operators.dimensions import account_rejects
 from mensa.operators.enrich import fact_table_from_raw
+from mensa.operators.forecast_models import fit_forecast_models, predict_demand
 from mensa.operators.trades import trade_rejects
 from mensa.sources.readers import Sources
 from mensa.sources.text import (
@@ -197,3 +198,20 @@ def forecast_job(
     report = forecast.forecast_report(spark.read.parquet(f"{out}/predictions"), features)
     write_report(report, f"{out}/forecast_report", ["venue"])
     return report
+
+
+def forecast_later_job(
+    spark: SparkSession, fact_path: str, out: str, start: str = "2031-10-08", trained_to: str = "2031-12-31"
+) -> DataFrame:
+    """Fit demand models on the days up to ``trained_to``, store them, and predict each later day from them.
+
+    Writes ``out/models`` and ``out/predictions`` (both Parquet).  Features of a day use sales of days before
+    it only, so no prediction depends on its own day or a later one.
+    """
+    tx = read_fact_table(spark, fact_path)
+    features = forecast.forecast_features(forecast.daily_panel(tx), start, None).checkpoint()
+    last = F.lit(trained_to).cast("date")
+    write_rows(fit_forecast_models(features.where(F.col("date") <= last)), f"{out}/models")
+    models = spark.read.parquet(f"{out}/models")
+    write_rows(predict_demand(models, features.where(F.col("date") > last)), f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")

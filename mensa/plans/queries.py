@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensa.operators import behavior, dimensions, enrich, forecast, reshape, segments, spend, trades, weather
-from mensa.plans import jobs
-from mensa.session import run_folder
+from mensa.plans import charts, jobs
+from mensa.session import input_folder, run_folder
 from mensa.sources.readers import Sources
 from mensa.sources.writers import read_report, write_json_lines, write_report, write_rows
 
@@ -85,8 +85,11 @@ def weather_sample_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The merge job: writes T partitioned by date (and the quarantines) and returns T as written."""
-    return jobs.merge_job(spark, Sources.in_folder(folder), run_folder(spark, "merge"), AS_OF_YEAR)
+    """The merge job: writes T partitioned by date (and the quarantines) and returns T as written.
+
+    A rerun over the same folder replaces what the last one wrote.
+    """
+    return jobs.merge_job(spark, Sources.in_folder(folder), input_folder(spark, "merge", folder), AS_OF_YEAR)
 
 
 def orphan_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,3 +411,16 @@ def forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "forecast")
     jobs.merge_job(spark, Sources.in_folder(folder), out, AS_OF_YEAR)
     return jobs.forecast_job(spark, f"{out}/transactions", f"{out}/forecast", FORECAST_START, FORECAST_END)
+
+
+def forecast_later_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each venue's demand on the days after the study period, predicted by stored models."""
+    out = run_folder(spark, "forecast-later")
+    jobs.merge_job(spark, Sources.in_folder(folder), out, AS_OF_YEAR)
+    return jobs.forecast_later_job(spark, f"{out}/transactions", f"{out}/later", FORECAST_START, FORECAST_END)
+
+
+def chart_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The plotted points of every chart, written as one file per chart and read back."""
+    sources = Sources.in_folder(folder)
+    return charts.chart_data_job(spark, fact_table(spark, folder), sources.sites(spark), run_folder(spark, "charts"))

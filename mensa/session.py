@@ -7,6 +7,7 @@ Jobs that write keep their files under the shared folder the cluster names in
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of ``name`` under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/mensa-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def input_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The one folder for the output of ``name`` over the input ``source`` under the checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/mensa-{name}-of-{zlib.crc32(source.encode()):08x}"

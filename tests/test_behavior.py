@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import datetime as dt
 import random
@@ -79,7 +80,17 @@ def test_transition_identities(spark, scale):
     rates = venue_stay_rate(edges).collect()
     assert all(0 <= r.stay_pct <= 100 for r in rates)
     shares = transition_stationary_share(tx, edges).collect()
-    assert abs(sum(r.share for r in shares) - 1) < 1e-9
+    share, total = {r.venue: r.share for r in shares}, tx.count()
+    assert abs(sum(share.values()) - 1) < 1e-9
+    # One more step of the chain leaves the shares as they are.
+    out, after = Counter(), Counter()
+    for r in edges.collect():
+        out[r.src] += r.n
+    for r in edges.collect():
+        after[r.dst] += share[r.src] * r.n / out[r.src]
+    assert all(abs(after[v] - share[v]) < 1e-9 for v in share)
+    seen = {r.venue: r["count"] / total for r in tx.groupBy("venue").count().collect()}
+    assert all(abs(r.observed_share - seen[r.venue]) < 1e-12 for r in shares)
 
 
 def test_busy_accounts_stay_split_behind_a_shuffled_join(spark):
@@ -97,3 +108,11 @@ def test_busy_accounts_stay_split_behind_a_shuffled_join(spark):
         assert pairs.where("dst_amount = src_amount + 3").count() == pairs.count() == 87
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_visits_move_once(spark):
+    plan = venue_transitions(queries.fact_table(spark, tables("sf0.001")))
+    plan.collect()
+    final = plan._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    moves = [line for line in final.splitlines() if re.search(r"(?<!Reused)Exchange hashpartitioning\(account_id#\d+, _split", line)]
+    assert sum("ReusedExchange" not in line for line in moves) == 1 and "ReusedExchange" in final

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from mensa.operators.reshape import chart_series_export, date_series
@@ -52,7 +54,10 @@ def test_chart_series_json_lines(spark, scratch):
     assert len(lines) == 21
     n_dates = date_series(tx).count()
     assert all(len(l["dates"]) == len(l["values"]) == n_dates for l in lines)
-    assert lines[0]["dates"] == sorted(lines[0]["dates"])
+    wide = date_series(tx).orderBy("date").collect()
+    for line in lines:
+        assert line["dates"] == [str(r.date) for r in wide]
+        assert line["values"] == [float(r[f"{line['measure']}_{line['venue']}"]) for r in wide]
 
 
 def test_spend_plan_has_no_python_and_prunes_columns(spark):
@@ -72,6 +77,11 @@ def test_statistics_job_writes_eleven_sorted_reports(spark, scratch):
         if not name.startswith("demand_"):
             assert n == n_tx, name
     assert summary["spend_by_venue"][0] == 7
+    for name, (rows, _) in summary.items():
+        expected = getattr(queries, name)(spark, tables("sf0.001"))
+        back = read_report(spark, f"{out}/reports/{name}", expected.schema)
+        assert back.count() == rows
+        assert sorted(map(tuple, back.select(expected.columns).collect())) == sorted(map(tuple, expected.collect())), name
 
 
 def test_behavior_job_outputs_equal_the_queries(spark, scratch):
@@ -96,3 +106,13 @@ def test_report_in_a_given_venue_order(spark, scratch):
     write_report(report, path, [literal_order("venue", order)])
     back = read_report(spark, path, report.schema).collect()
     assert [r.venue for r in back] == order
+
+
+def test_forecast_job_reports_what_the_query_does(spark, scratch):
+    out = os.path.join(scratch, "run")
+    jobs.merge_job(spark, Sources.in_folder(tables("sf0.001")), out)
+    report = jobs.forecast_job(spark, f"{out}/transactions", f"{out}/forecast")
+    expected = queries.forecast_report(spark, tables("sf0.001"))
+    got = [report, read_report(spark, f"{out}/forecast/forecast_report", report.schema)]
+    flat = lambda df: [x for row in sorted(map(tuple, df.collect())) for x in row]
+    assert flat(got[0]) == pytest.approx(flat(expected)) and flat(got[1]) == pytest.approx(flat(expected))
