@@ -23,7 +23,9 @@ SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
 DATE = r"(?<![\w.-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
 _SECRET_NAME = r"(?i:password|passwd|token|secret|api_key) ?[=:]"
-SECRET = rf"(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)|(?<!\w){_SECRET_NAME} ?\"?[\w/+-]{{8,200}}+\"?"
+#: After "token:" or "secret:" prose may follow, so the value needs a quote, a digit or capitals within.
+_NO_PROSE = r"(?!(?i:token|secret) ?: ?(?![\w/+-]{0,200}(?:\d|\w[A-Z]))\w)"
+SECRET = rf"(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)|(?<!\w){_NO_PROSE}{_SECRET_NAME} ?\"?[\w/+-]{{8,200}}+\"?"
 
 
 def _permuted(value: Column, key: Column, first: Column | int = 0) -> Column:
@@ -96,13 +98,33 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(worth, F.lit(0), lambda total, x: total + x)
 
 
+def _spelled(value: Column, digits: Column) -> Column:
+    """``value`` with ``digits`` in place of its own; what stands between them stays."""
+    own = F.regexp_replace(value, r"\D", "")
+    before = lambda i: F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), r"\D", ""))
+    return F.when(
+        F.length(own) == F.length(digits),
+        F.array_join(
+            F.transform(F.split(value, ""), lambda char, i: F.when(char.between("0", "9"), F.substr(digits, before(i), F.lit(1))).otherwise(char)),
+            "",
+        ),
+    ).otherwise(value)
+
+
 def _card(value: Column, key: Column) -> Column:
     """A valid card number of the same issuer digit and grouping; invalid numbers stay."""
-    digits = F.regexp_replace(value, "[ -]", "")
-    body = _permuted(F.regexp_replace(value, r"\d$", ""), key, 1)
-    plain = F.regexp_replace(body, "[ -]", "")
-    check = (F.lit(10) - _luhn_sum(F.concat(plain, F.lit("0"))) % 10) % 10
-    return F.when(_luhn_sum(digits) % 10 == 0, F.concat(body, check.cast("string"))).otherwise(value)
+    digits = F.regexp_replace(value, r"\D", "")
+    body = _permuted(F.regexp_replace(digits, r"\d$", ""), key, 1)
+    check = (F.lit(10) - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
+    return F.when(_luhn_sum(digits) % 10 == 0, _spelled(value, F.concat(body, check.cast("string")))).otherwise(value)
+
+
+def _phone(value: Column, key: Column) -> Column:
+    """Another number in the same spelling; digits before the last ten, a country's code, stay."""
+    digits = F.regexp_replace(value, r"\D", "")
+    code = F.regexp_extract(digits, r"^(\d*?)\d{1,10}$", 1)
+    national = F.substr(digits, F.length(code) + 1)
+    return _spelled(value, F.concat(code, _permuted(national, key)))
 
 
 def _address(value: Column, key: Column) -> Column:
@@ -132,7 +154,7 @@ def _pseudonym(value: Column, secret: Column) -> Column:
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key("date")))
         .when(value.rlike(f"^(?:{SOCIAL})$"), _permuted(value, key("social")))
         .when(value.rlike(f"^(?:{CARD})$"), _card(value, key("card")))
-        .otherwise(_permuted(value, key("phone"), F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0))))
+        .otherwise(_phone(value, key("phone")))
     )
 
 
@@ -141,7 +163,8 @@ def pseudonymize(documents: DataFrame, secret: str, text_column: str = "text", l
 
     Replaced are e-mail addresses (before the @), telephone and social security numbers, card
     numbers with a valid check digit, IPv4 addresses, ISO dates, and passwords, tokens and access
-    keys, their names in any case.  Everything else stays to the letter.  ``length_column`` is set to
+    keys, their names in any case.  One number gets one pseudonym however it is spelled, with or without
+    separators or a country's code.  Everything else stays to the letter.  ``length_column`` is set to
     the new length where the text changed, if the table has it.  Null and empty texts stay as they
     are, as do all other columns and repeated rows.
     """

@@ -44,16 +44,22 @@ def _grams(parts: list[bytes]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Per depth: sorted contexts with their back-off weight, sorted context-byte pairs with their chance."""
+    """Per depth: sorted contexts with their back-off weight, sorted context-byte pairs with their chance.
 
+    ``own`` tells for the last two bytes of a context whether this part of the tree decides behind them.
+    """
+
+    own: np.ndarray
     contexts: list[np.ndarray]
     backoff: list[np.ndarray]
     pairs: list[np.ndarray]
     chances: list[np.ndarray]
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Chance of each last byte after the longest context that the tree holds."""
-        distinct, place = np.unique(grams, return_inverse=True)
+        """Chance of each last byte after the longest context that the tree holds; 0 where another part decides."""
+        own = self.own[(grams >> np.uint64(8) & _low(2)).astype(np.int64)]
+        scores = np.zeros(len(grams))
+        distinct, place = np.unique(grams[own], return_inverse=True)
         chance = np.full(len(distinct), 1 / 256)
         for depth, contexts in enumerate(self.contexts):
             if not len(contexts):
@@ -62,7 +68,8 @@ class SuffixTree:
             chance = np.where(held, self.backoff[depth][at] * chance, chance)
             at, seen = _find(self.pairs[depth], distinct & _low(depth + 1))
             chance = np.where(held & seen, self.chances[depth][at], chance)
-        return np.log10(chance)[place]
+        scores[own] = np.log10(chance)[place]
+        return scores
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,17 +120,13 @@ def _counted(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def grow_tree(grams: DataFrame, least_share: float = 2e-6, least_gain: float = 12.0) -> SuffixTree:
-    """The tree learned from ``grams(key, n)``, counts of a byte below the five before it.
+def grow_tree(grams: DataFrame, least_count: int = 300, least_gain: float = 12.0) -> DataFrame:
+    """``depth, pair, n, total``: the tree learned from ``grams(key, n)``, counts of a byte below the five before it.
 
-    A context takes part from ``least_share`` of all bytes on, so each depth has at most
-    ``1 / least_share`` of them, however long the corpus.  It is retained if the bytes that follow it
-    diverge from those that follow it without its first byte: by ``least_gain`` nats over all its
-    occurrences.  So are the shorter contexts within a retained one.  Each chance is smoothed by that
-    of the next shorter context, in proportion to the number of different bytes seen after it.
+    A context is retained if the bytes that follow it diverge from those that follow it without its first
+    byte: by ``least_gain`` nats over all its occurrences, ``least_count`` at least.  So are the shorter
+    contexts within a retained one.  Both limits are counts, so a longer corpus retains more contexts.
     """
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    least = max(2, int(total * least_share))
 
     def low(column: str, depth: Column | int) -> Column:
         # All bits of 8 * depth; depth is at most six.
@@ -136,7 +139,7 @@ def grow_tree(grams: DataFrame, least_share: float = 2e-6, least_gain: float = 1
         .agg(F.sum("n").alias("n"))
         .withColumn("context", F.shiftright("pair", 8))
     )
-    contexts = entries.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
+    contexts = entries.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= least_count)
     entries = saved(entries.join(contexts, ["depth", "context"]), "contexts")
     shorter = entries.select((F.col("depth") + 1).alias("depth"), F.col("pair").alias("short"), (F.col("n") / F.col("total")).alias("before"))
     chance = F.col("n") / F.col("total")
@@ -152,27 +155,72 @@ def grow_tree(grams: DataFrame, least_share: float = 2e-6, least_gain: float = 1
         .union(grams.sparkSession.createDataFrame([(0, 0)], "depth int, context long"))
         .distinct()
     )
-    rows = entries.join(retained, ["depth", "context"]).select("depth", "pair", "n", "total").toArrow().to_pandas()
+    return saved(entries.join(retained, ["depth", "context"]).select("depth", "pair", "n", "total"), "tree")
+
 
-    tree = SuffixTree([], [], [], [])
+def _tree_parts(tree: DataFrame, most_pairs: int) -> Iterator[SuffixTree]:
+    """The tree in parts of about ``most_pairs`` context-byte pairs, dealt by the last two bytes of the context.
+
+    The contexts of one byte and none, which all others build on, are in every part.
+    """
+    ending = F.shiftright("pair", 8).bitwiseAND(65535)
+    sizes = tree.where("depth > 1").groupBy(ending.alias("ending")).count().collect()
+    part, size = np.zeros(65536, np.int64), 0
+    for ending_bytes, n in sorted(sizes):
+        part[ending_bytes:] += size + n > most_pairs and size > 0
+        size = n if size + n > most_pairs else size + n
+    for i in range(part[-1] + 1):
+        own = np.flatnonzero(part == i)
+        within = (F.col("depth") < 2) | ending.between(int(own[0]), int(own[-1]))
+        yield _built(tree.where(within).toArrow().to_pandas(), part == i)
+
+
+def _built(rows: pd.DataFrame, own: np.ndarray) -> SuffixTree:
+    """Each chance is smoothed by that of the next shorter context, in proportion to the number of different bytes seen."""
+    tree = SuffixTree(own, [], [], [], [])
     for depth in range(_DEPTH + 1):
-        own = rows[rows["depth"] == depth].sort_values("pair")
-        pair = own["pair"].to_numpy(np.int64).view(np.uint64)
+        here = rows[rows["depth"] == depth].sort_values("pair")
+        pair = here["pair"].to_numpy(np.int64).view(np.uint64)
         contexts_here, first, place, follow = np.unique(
             pair >> np.uint64(8), return_index=True, return_inverse=True, return_counts=True
         )
-        totals = own["total"].to_numpy(np.float64)
+        totals = here["total"].to_numpy(np.float64)
         before = np.full(len(pair), 1 / 256)
         if depth and len(pair):
             before = tree.chances[-1][_find(tree.pairs[-1], pair & _low(depth))[0]]
         tree.contexts.append(contexts_here)
         tree.backoff.append(follow / (totals[first] + follow))
         tree.pairs.append(pair)
-        tree.chances.append((own["n"].to_numpy() + follow[place] * before) / (totals + follow[place]))
+        tree.chances.append((here["n"].to_numpy() + follow[place] * before) / (totals + follow[place]))
     return tree
 
 
-def score_texts(documents: DataFrame, held_out: Column, frequent_words: int = 2_000_000) -> DataFrame:
+def _tree_scores(tree: SuffixTree, texts: list[list[bytes]]) -> np.ndarray:
+    """Log10 probability of each text, as far as this part of the tree decides."""
+    scores, pieces = np.zeros(len(texts)), list(_parts(texts))
+    for group in blocks([len(data) for _, data in pieces], 2 * _BLOCK):
+        data = [data for _, data in pieces[group]]
+        begins = np.cumsum([0, *(len(x) - _DEPTH for x in data[:-1])])
+        np.add.at(scores, [i for i, _ in pieces[group]], np.add.reduceat(tree.log10(_grams(data)), begins))
+    return scores
+
+
+def _with_partial_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    """``docs`` with what one part of the tree gives added to ``score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(tree)
+
+    @F.pandas_udf("double")
+    def partial(texts: pd.Series) -> pd.Series:
+        sizes = [len(t or b"") for t in texts]
+        split = ([(t or b"").lower().split() for t in texts.iloc[part]] for part in blocks(sizes, _BLOCK))
+        return pd.Series(np.concatenate([_tree_scores(shared.value, part) for part in split]) if sizes else [], dtype=float)
+
+    return docs.withColumn("score", F.col("score") + partial("text"))
+
+
+def score_texts(
+    documents: DataFrame, held_out: Column, frequent_words: int = 2_000_000, least_count: int = 300, most_pairs: int = 1 << 22
+) -> DataFrame:
     """One row per document: log10 probabilities of its text from the rows that are not ``held_out``.
 
     ``score`` is that of the suffix tree: the words of the text, A-Z lower-cased, with one space between
@@ -182,7 +230,8 @@ def score_texts(documents: DataFrame, held_out: Column, frequent_words: int = 2_
 
     The counts of words with at least one in ``frequent_words`` of all tokens, which are no more than
     that many, go to every task.  The others are looked up by a join, in which none is frequent.
-    Words are told apart by 64-bit hashes.
+    Words are told apart by 64-bit hashes.  The tree goes out in parts of ``most_pairs`` context-byte pairs,
+    each with a pass over the texts; one part holds what some gigabytes of text give.
 
     A null or empty text is a lone end.  Rows with a null id are learned from and scored.  Repeated
     rows count as often as they come.  Without rows to learn from all bytes are equally likely.
@@ -191,7 +240,11 @@ def score_texts(documents: DataFrame, held_out: Column, frequent_words: int = 2_
         "doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")
     )
     counted = saved(_counted(docs.where(~F.col("held_out")).select("text")), "counts")
-    tree = grow_tree(counted.where("kind = 0"))
+    docs = docs.withColumn("score", F.lit(0.0))
+    parts = _tree_parts(grow_tree(counted.where("kind = 0"), least_count), most_pairs)
+    tree = next(parts)
+    for following in parts:
+        docs, tree = saved(_with_partial_scores(docs, tree), "partly-scored"), following
     words = counted.where("kind = 1").select("key", "n")
     tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(1, tokens / frequent_words)
@@ -215,12 +268,6 @@ def score_texts(documents: DataFrame, held_out: Column, frequent_words: int = 2_
                 at, known = _find(frequent, hashed) if len(frequent) else (hashed, np.zeros(len(hashed), bool))
                 found = np.zeros(len(hashed))
                 found[known] = logs[at[known]]
-                scores = np.zeros(len(texts))
-                pieces = list(_parts(texts))
-                for group in blocks([len(data) for _, data in pieces], 2 * _BLOCK):
-                    data = [data for _, data in pieces[group]]
-                    begins = np.cumsum([0, *(len(x) - _DEPTH for x in data[:-1])])
-                    np.add.at(scores, [i for i, _ in pieces[group]], np.add.reduceat(tree.log10(_grams(data)), begins))
                 yield pd.DataFrame(
                     {
                         "doc_id": rows["doc_id"],
@@ -228,7 +275,7 @@ def score_texts(documents: DataFrame, held_out: Column, frequent_words: int = 2_
                         "n_tokens": sizes,
                         "known": np.add.reduceat(known.astype(np.int64), ends - sizes),
                         "logs": np.add.reduceat(found, ends - sizes),
-                        "score": scores,
+                        "score": rows["score"].to_numpy() + _tree_scores(tree, texts),
                         "rare": [
                             hashed[end - size : end][~known[end - size : end]].view(np.int64) for end, size in zip(ends, sizes)
                         ],
