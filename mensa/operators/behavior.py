@@ -207,6 +207,31 @@ def dining_companions(tx: DataFrame, within_seconds: int = 60, min_days: int = 2
     )
 
 
+def frequent_venue_paths(tx: DataFrame, min_pct: float = 1.0, least_length: int = 3, most_length: int = 1000) -> DataFrame:
+    """Paths over ``least_length`` venues or more that at least ``min_pct`` percent of all customer days contain.
+
+    A customer day is an account's visits of one date, in order; it contains a path if the venues occur
+    in that order, with other visits between them or not.  The paths are mined by MLlib's PrefixSpan, which
+    spreads the customer days over the cluster and grows only paths that are frequent themselves.
+    """
+    from pyspark.ml.fpm import PrefixSpan
+
+    visits = F.sort_array(F.collect_list(F.struct("ts", "merchant_id", "amount", "venue")))
+    days = tx.groupBy("account_id", "date").agg(F.transform(visits, lambda v: F.array(v["venue"])).alias("sequence"))
+    days = days.select("sequence").checkpoint()
+    total = days.count()
+    # A little less than asked for, so that rounding loses no path; the exact test follows.
+    miner = PrefixSpan(minSupport=min_pct / 100 * (1 - 1e-9), maxPatternLength=most_length)
+    found = miner.findFrequentSequentialPatterns(days) if total else days.select("sequence", F.lit(0).cast("bigint").alias("freq"))
+    venues = F.flatten("sequence")
+    return found.where((F.size(venues) >= least_length) & (F.col("freq") * 100 >= F.lit(min_pct) * total)).select(
+        F.array_join(venues.cast("array<string>"), ">").alias("path"),
+        F.size(venues).alias("length"),
+        F.col("freq").alias("days"),
+        (F.lit(100.0) * F.col("freq") / F.lit(max(total, 1))).alias("pct"),
+    )
+
+
 def return_interval_by_venue(tx: DataFrame) -> DataFrame:
     """Per source venue: pairs, same-venue pairs and the mean gap to the next visit in hours."""
     pairs = consecutive_visits(tx, ["venue"]).withColumn(

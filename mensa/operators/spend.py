@@ -314,3 +314,33 @@ def weekday_slot_traffic(tx: DataFrame) -> DataFrame:
 def cohort_venue_preference(tx: DataFrame) -> DataFrame:
     """Each venue's percent of a cohort's transactions: where each cohort prefers to eat."""
     return share_of(spend_by_cohort_venue(tx), ["cohort"]).select("cohort", "venue", "n", "pct")
+
+
+def daily_account_sketches(tx: DataFrame, precision: int = 12) -> DataFrame:
+    """``venue, date, accounts``: a sketch of the distinct accounts per venue and date; venue 0 is the whole campus.
+
+    A sketch takes 2**precision bytes at most, however many accounts it has seen, and sketches of any
+    dates can be merged.  Estimates are within 10 percent, with the default precision mostly within 2.
+    """
+    venues = tx.groupBy("venue", "date").agg(F.hll_sketch_agg("account_id", F.lit(precision)).alias("accounts"))
+    campus = venues.groupBy("date").agg(F.hll_union_agg("accounts").alias("accounts"))
+    return venues.union(campus.select(F.lit(0).alias("venue"), "date", "accounts"))
+
+
+def rolling_active_accounts(sketches: DataFrame, periods: Sequence[int] = (7, 30)) -> DataFrame:
+    """Per venue and calendar date, the estimated distinct accounts of the last days, itself included.
+
+    Works on stored :func:`daily_account_sketches` alone.  Every date from the first to the last is
+    listed for every venue; near the start a period holds the dates there are.
+    """
+    most = max(periods)
+    ends = sketches.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = ends.select(F.explode(F.sequence("first", "last")).alias("date"))
+    grid = sketches.select("venue").distinct().crossJoin(days)  # venues by calendar days
+    reach = sketches.select("venue", "accounts", F.posexplode(F.sequence("date", F.date_add("date", most - 1))).alias("age", "date"))
+
+    def estimate(period: int) -> F.Column:
+        union = F.hll_union_agg(F.when(F.col("age") < period, F.col("accounts")))
+        return F.coalesce(F.hll_sketch_estimate(union), F.lit(0)).cast("bigint").alias(f"accounts_{period}")
+
+    return grid.join(reach, ["venue", "date"], "left").groupBy("venue", "date").agg(*map(estimate, periods))

@@ -6,7 +6,7 @@ day: maximum temperature, total rain and maximum wind, as exact decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mensa.functions.bands import rain_band, temp_band
@@ -136,3 +136,50 @@ def weather_demand_correlation(tx: DataFrame, weather: DataFrame) -> DataFrame:
 def _pearson(a: str, b: str) -> F.Column:
     """Pearson correlation, NULL when either side is constant."""
     return F.when((F.stddev_pop(a) > 0) & (F.stddev_pop(b) > 0), F.corr(a, b))
+
+
+def minute_weather(samples: DataFrame, most_minutes: int = 60) -> DataFrame:
+    """``minute, temp, rain, until``: for each minute the latest usable sample, at most ``most_minutes`` old.
+
+    A sample counts with all three measures and a stamp that is a real minute.  ``until`` is the last
+    moment at which it still counts.  There is one row per minute of the calendar at most.
+    """
+    parts = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})\z"
+    stamp = F.regexp_replace("stamp", parts, "$1-$2-$3 $4:$5:00").try_cast("timestamp_ntz")
+    used = samples.where(F.col("stamp").rlike(parts) & _usable(samples)).select(
+        stamp.alias("stamp"), F.col("temp").try_cast(MEASURE_TYPE).alias("temp"), F.col("rain").try_cast(MEASURE_TYPE).alias("rain")
+    )
+    single = used.where("stamp IS NOT NULL").groupBy("stamp").agg(F.min(F.struct("temp", "rain")).alias("s"))
+    # One station's samples: their number is bounded by the calendar.
+    following = F.lead("stamp").over(Window.orderBy("stamp"))
+    until = F.expr(f"stamp + INTERVAL {most_minutes} MINUTE")
+    last = F.least(until, F.col("following") - F.expr("INTERVAL 1 MINUTE"))
+    return single.select("stamp", "s.*", following.alias("following")).select(
+        F.explode(F.sequence("stamp", last, F.expr("INTERVAL 1 MINUTE"))).alias("minute"), "temp", "rain", until.alias("until")
+    )
+
+
+def spend_by_visit_weather(tx: DataFrame, samples: DataFrame) -> DataFrame:
+    """Count and spend per venue, hour, temperature band and whether it rained, by the weather at the visit.
+
+    Each transaction takes the latest sample before it, up to an hour old; without one it is left out.
+    Transactions are first summed per venue and minute, so the join carries one row for each of these
+    and no busy day or hour meets in one task.
+    """
+    minute = F.date_trunc("minute", "ts").cast("timestamp_ntz")
+    minutes = tx.groupBy("venue", minute.alias("minute"), (F.col("ts") == minute).alias("whole")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")
+    )
+    # The minute that begins when a sample ends counts for its first second only.
+    in_time = (F.col("minute") < F.col("until")) | F.col("whole")
+    daily = (
+        minutes.join(minute_weather(samples), "minute")
+        .where(in_time)
+        .groupBy("venue", F.hour("minute").alias("hour"), temp_band(F.col("temp")).alias("band"), (F.col("rain") > 0).alias("raining"), F.to_date("minute").alias("date"))
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    return (
+        daily.groupBy("venue", "hour", "band", "raining")
+        .agg(F.sum("n").alias("n"), F.sum("total").cast("decimal(28,2)").alias("total"), F.count(F.lit(1)).alias("days"))
+        .select("venue", "hour", "band", "raining", "n", "total", (F.col("total").cast("double") / F.col("n")).alias("mean"), "days")
+    )

@@ -137,43 +137,63 @@ def incremental_enrich(
     return merged
 
 
+BUCKETS = 64
+
+
 def upsert_account_lines(spark: SparkSession, lines: DataFrame, table_path: str) -> int:
     """Merge a batch of account-file lines into the stored account table.
 
     The stored table keeps one raw line per account, the one with the highest
-    ``line_no``.  Each merge writes the merged lines as the next version,
-    ``<table_path>/lines/version=<k>``, and then records it as complete; a
-    version left half written by a stopped run is never read, and the next run
-    replaces it.  The latest line wins whatever order batches come in, and a
-    repeated batch or line changes nothing.  Returns the new version number.
+    ``line_no``, in ``BUCKETS`` hash buckets of accounts.  Each merge rewrites
+    only the buckets that its lines fall into, as ``<table_path>/lines/version=<k>``,
+    and then records for each of these that version ``k`` holds it now; a version
+    left half written by a stopped run is never read, and the next run replaces it.
+    The latest line wins whatever order batches come in, and a repeated batch or line
+    changes nothing.  Returns the new version number.
     """
     cols = [f.name for f in CARD_ACCOUNTS.fields]
-    current = _current_version(spark, table_path)
-    combined = lines.select(*cols)
-    if current is not None:
-        combined = combined.unionByName(_stored_lines(spark, table_path, current))
-    merged = latest_by_key(combined, "account_id", "line_no").select(*cols)
-    version = 0 if current is None else current + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/lines/version={version}")
-    commit_batch(spark, table_path, str(version))
+    given = lines.select(*cols).withColumn("bucket", _account_bucket())
+    touched = sorted(r["bucket"] for r in given.select("bucket").distinct().collect())
+    current = _current_buckets(spark, table_path)
+    held = {b: version for b, version in current.items() if b in touched}
+    combined = given.select(*cols)
+    if held:
+        combined = combined.unionByName(_stored_buckets(spark, table_path, held))
+    merged = latest_by_key(combined, "account_id", "line_no").select(*cols).withColumn("bucket", _account_bucket())
+    version = max(map(_version_of, committed_batches(spark, table_path)), default=-1) + 1
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_path}/lines/version={version}")
+    commit_batch(spark, table_path, f"{version}:{','.join(map(str, touched))}")
     return version
 
 
-def _current_version(spark: SparkSession, table_path: str) -> int | None:
-    """The newest version recorded as complete."""
-    return max(map(int, committed_batches(spark, table_path)), default=None)
+def _account_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("account_id"), F.lit(BUCKETS)).cast("int")
+
+
+def _version_of(record: str) -> int:
+    return int(record.split(":")[0])
+
+
+def _current_buckets(spark: SparkSession, table_path: str) -> dict[int, int]:
+    """For each bucket, the newest complete version that holds it."""
+    current = {}
+    for record in sorted(committed_batches(spark, table_path), key=_version_of):
+        buckets = record.split(":")[1]
+        current.update(dict.fromkeys(map(int, buckets.split(",")) if buckets else (), _version_of(record)))
+    return current
 
 
-def _stored_lines(spark: SparkSession, table_path: str, version: int) -> DataFrame:
-    return spark.read.schema(CARD_ACCOUNTS).parquet(f"{table_path}/lines/version={version}")
+def _stored_buckets(spark: SparkSession, table_path: str, buckets: dict[int, int]) -> DataFrame:
+    paths = [f"{table_path}/lines/version={version}/bucket={b}" for b, version in buckets.items()]
+    return spark.read.schema(CARD_ACCOUNTS).parquet(*paths)
 
 
 def stored_account_lines(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest line of each account, from the current version of the stored account table."""
-    version = _current_version(spark, table_path)
-    if version is None:
+    """The latest line of each account, from the current version of each bucket."""
+    if not committed_batches(spark, table_path):
         raise ValueError(f"no account table at {table_path}")
-    return _stored_lines(spark, table_path, version)
+    buckets = _current_buckets(spark, table_path)
+    return _stored_buckets(spark, table_path, buckets) if buckets else spark.createDataFrame([], CARD_ACCOUNTS)
 
 
 def stored_account_dimension(spark: SparkSession, table_path: str, as_of_year: int = 2032) -> DataFrame:

@@ -210,6 +210,13 @@ def approx_active_accounts_by_venue_day(spark: SparkSession, folder: str) -> Dat
     return spend.approx_active_accounts_by_venue_day(fact_table(spark, folder))
 
 
+def rolling_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of the last 7 and 30 days, estimated from stored daily sketches."""
+    return spend.rolling_active_accounts(
+        _written_rows(spark, spend.daily_account_sketches(fact_table(spark, folder)), "account_sketches")
+    )
+
+
 def approx_stall_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return spend.approx_stall_price_quantiles(fact_table(spark, folder))
 
@@ -252,6 +259,10 @@ def demand_by_rain(spark: SparkSession, folder: str) -> DataFrame:
     return _written_report(spark, report, "demand_by_rain", ["band"])
 
 
+def spend_by_visit_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.spend_by_visit_weather(fact_table(spark, folder), Sources.in_folder(folder).weather(spark))
+
+
 def dates_without_weather(spark: SparkSession, folder: str) -> DataFrame:
     return weather.dates_without_weather(fact_table(spark, folder))
 
@@ -304,6 +315,10 @@ def dining_companions(spark: SparkSession, folder: str) -> DataFrame:
     return behavior.dining_companions(fact_table(spark, folder))
 
 
+def frequent_venue_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return behavior.frequent_venue_paths(fact_table(spark, folder))
+
+
 def return_interval_by_venue(spark: SparkSession, folder: str) -> DataFrame:
     return behavior.return_interval_by_venue(fact_table(spark, folder))
 
