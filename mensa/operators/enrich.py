@@ -13,6 +13,8 @@ Join strategy:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,19 +35,22 @@ def cents_to_amount(cents: F.Column) -> F.Column:
 
 
 def enrich_transactions(
-    clean: DataFrame, accounts: DataFrame, merchants: DataFrame, weather: DataFrame
+    clean: DataFrame, accounts: DataFrame, merchants: DataFrame, weather: DataFrame, carried: Sequence[str] = ()
 ) -> DataFrame:
     """Build the fact table from clean trades and the three dimensions.
 
     ``accounts`` is :func:`account_dimension`, ``merchants`` is
     :func:`dining_merchants` and ``weather`` is :func:`daily_weather`.  Trades
     with an unknown or undecodable account, or a non-dining terminal, drop out;
-    a date without weather keeps its trades with NULL weather.
+    a date without weather keeps its trades with NULL weather.  Columns of ``clean``
+    named in ``carried`` follow those of the fact table.
     """
-    return _with_account_and_weather(clean.join(merchants, "merchant_id"), accounts, weather)
+    return _with_account_and_weather(clean.join(merchants, "merchant_id"), accounts, weather, carried=carried)
 
 
-def _with_account_and_weather(dining: DataFrame, accounts: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
+def _with_account_and_weather(
+    dining: DataFrame, accounts: DataFrame, weather: DataFrame, how: str = "inner", carried: Sequence[str] = ()
+) -> DataFrame:
     """Fact rows from trades already joined to their dining terminal (stall, venue)."""
     trades = with_calendar(
         dining.select(
@@ -55,10 +60,11 @@ def _with_account_and_weather(dining: DataFrame, accounts: DataFrame, weather: D
             cents_to_amount(F.col("amount_cents")).alias("amount"),
             "stall",
             "venue",
+            *carried,
         )
     )
     joined = trades.join(F.broadcast(weather), "date", "left").join(accounts, "account_id", how)
-    return joined.select(*FACT_COLUMNS)
+    return joined.select(*FACT_COLUMNS, *carried)
 
 
 def fact_table_from_raw(

@@ -27,7 +27,7 @@ from mensa.sources.writers import write_fact_table, write_rows
 FACT_KEY = ["date", "account_id", "merchant_id", "ts", "amount"]
 
 
-def _table(spark: SparkSession, path: str, struct: StructType) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str, struct: StructType) -> DataFrame | None:
     """The table at ``path`` read with ``struct``, or None when nothing was written there yet."""
     try:
         return spark.read.schema(struct).parquet(path)
@@ -57,7 +57,7 @@ def merge_trade_batch(
     write_rows(trade_rejects(batch), f"{quarantine_path}/batch={batch_id}")
     clean = valid_deliveries(batch).select(*TRADE_KEY).dropDuplicates(TRADE_KEY)
     new_rows = enrich_transactions(clean, accounts, merchants, weather)
-    existing = _table(spark, fact_path, FACT_TABLE)
+    existing = stored_table(spark, fact_path, FACT_TABLE)
     if existing is not None:
         new_rows = new_rows.checkpoint()
         # The dates a batch touches are bounded by the calendar; naming them prunes the scan.
@@ -72,7 +72,7 @@ PROGRESS = "batch_id STRING"
 
 def committed_batches(spark: SparkSession, state_path: str) -> set[str]:
     """Batch ids recorded as merged in ``state_path``."""
-    done = _table(spark, f"{state_path}/progress", schema(PROGRESS))
+    done = stored_table(spark, f"{state_path}/progress", schema(PROGRESS))
     return set() if done is None else {r["batch_id"] for r in done.collect()}
 
 

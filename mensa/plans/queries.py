@@ -9,11 +9,15 @@ same plan, so each query stands alone; the batch jobs in
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensa.operators import behavior, dimensions, enrich, forecast, reshape, segments, spend, trades, weather
-from mensa.plans import charts, jobs
+from mensa.operators import (
+    behavior, capacity, dimensions, enrich, forecast, recommend, release, reshape, segments, spend, trades, weather
+)
+from mensa.plans import charts, jobs, nightly
 from mensa.session import input_folder, run_folder
 from mensa.sources.readers import Sources
 from mensa.sources.writers import read_report, write_json_lines, write_report, write_rows
@@ -229,6 +233,15 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.customer_segments(fact_table(spark, folder))
 
 
+def stall_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three stalls for each customer to try."""
+    return recommend.stall_recommendations(fact_table(spark, folder))
+
+
+def venue_closure_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.venue_closure_impact(fact_table(spark, folder))
+
+
 def weekday_slot_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return spend.weekday_slot_traffic(fact_table(spark, folder))
 
@@ -439,3 +452,16 @@ def chart_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """The plotted points of every chart, written as one file per chart and read back."""
     sources = Sources.in_folder(folder)
     return charts.chart_data_job(spark, fact_table(spark, folder), sources.sites(spark), run_folder(spark, "charts"))
+
+
+def nightly_update_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each night's trades changed in the daily report; facts and report are stored."""
+    return nightly.nightly_update_job(spark, Sources.in_folder(folder), run_folder(spark, "nightly"), as_of_year=AS_OF_YEAR)
+
+
+def open_data_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts as open data, written by date; the secret behind the pseudonyms is new each time and not kept."""
+    path = f"{run_folder(spark, 'open-data')}/release"
+    rows = release.open_data_release(fact_table(spark, folder).checkpoint(), secrets.token_hex(32))
+    release.write_release(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
