@@ -80,7 +80,9 @@ def train_dictionary(pages: DataFrame, sample_rows: int = 1000, sample_bytes: in
         return b""
 
 
-def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, level: int = 3) -> None:
+def write_archives(
+    pages: DataFrame, path: str, least_revisit_bytes: int = 0, level: int = 3, archive_bytes: int = 256 << 20
+) -> None:
     """Writes one record for each row of ``pages(page_id, url, html)`` to archives below ``path``.
 
     Among pages with equal payloads of at least ``least_revisit_bytes`` bytes, the one with the
@@ -88,6 +90,9 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, le
     A null url is written as the record's own name.  Pages without an id are revisits of a page with
     one, or else stored whole; repeated rows are written as often as they come.  An existing
     ``path`` is an error.
+
+    A task starts a further archive, with the dictionary at its head, once one has ``archive_bytes``
+    bytes, since readers take an archive as a whole.
     """
     dictionary = train_dictionary(pages)
     shared = pages.sparkSession.sparkContext.broadcast(dictionary)
@@ -96,23 +101,29 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, le
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = zstandard.ZstdCompressionDict(shared.value) if shared.value else None
         packer = zstandard.ZstdCompressor(level=level, dict_data=held, write_checksum=True)
-        begun = not shared.value
+        head = struct.pack("<II", _DICTIONARY_FRAME, len(shared.value)) + shared.value
+        archive, position, size = -1, 0, archive_bytes
         for batch in batches:
-            if not begun and len(batch):
-                begun = True
-                yield pd.DataFrame({"value": [struct.pack("<II", _DICTIONARY_FRAME, len(shared.value)) + shared.value]})
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
-                rows = zip(part["page_id"], part["url"], part["payload"], part["refers_to"])
-                yield pd.DataFrame(
-                    {"value": [packer.compress(record(_id(p), u, bytes(b), _id(r), date)) for p, u, b, r in rows]}
-                )
+                frames = []
+                for p, u, b, r in zip(part["page_id"], part["url"], part["payload"], part["refers_to"]):
+                    if size >= archive_bytes:
+                        archive, size = archive + 1, 0
+                        if shared.value:
+                            frames.append((archive, position, head))
+                            position += 1
+                    frames.append((archive, position, packer.compress(record(_id(p), u, bytes(b), _id(r), date))))
+                    position += 1
+                    size += len(frames[-1][2])
+                yield pd.DataFrame(frames, columns=["archive", "position", "value"])
 
     ids = [F.col(c).cast("string").alias(c) for c in ("page_id", "refers_to")]  # exact also beside nulls
     frames = _with_response(pages, least_revisit_bytes).select(ids[0], "url", "payload", ids[1])
-    frames.mapInPandas(compress, "value binary").select(F.col("value").cast("string")).write.option(
-        "lineSep", _EMPTY_FRAME.decode()
-    ).text(path)
+    frames = frames.mapInPandas(compress, "archive int, position long, value binary")
+    # In this order the writer takes one archive after another, each from its head.
+    frames = frames.sortWithinPartitions("archive", "position").select("archive", F.col("value").cast("string"))
+    frames.write.option("lineSep", _EMPTY_FRAME.decode()).partitionBy("archive").text(path)
 
 
 def records_in(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
