@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_right
@@ -28,36 +29,43 @@ Filling = tuple[int, list[tuple[int, int]]]
 
 _SPECIAL = b"<|"
 _BETWEEN = "<|endoftext|>"
+#: Signs that may stand behind a word; an apostrophe may belong to it.
+_SIGNS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 
 
 class WordTokens(dict):
     """Token ids of each word as little-endian bytes.
 
     The vocabulary has no capitals and never joins characters across white space, so a text's ids are
-    those of its lower-cased words in turn.  Nor does it join letters and signs, so a word with a
-    full stop or comma behind it needs no search of its own.
+    those of its lower-cased words in turn.  Nor does it join letters and signs, so a word with
+    signs behind it needs no search of its own.
     """
 
     def __init__(self, path: str, most_words: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         self.between = self.tokenizer.token_to_id(_BETWEEN)
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("One, TWO", "one", ",", "two")]
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("One,$$ TWO", "one", ",$$", "two")]
         if self.between is None or ids[0] != ids[1] + ids[2] + ids[3]:
             raise ValueError(f"{path} tells capitals apart or joins words, so texts can't be encoded word by word")
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def learn(self, words: set[bytes]) -> None:
         """Makes the ids of all ``words`` known."""
         if len(self) + len(words) > self.most_words:
             self.clear()
         new = {w for w in words if w not in self}
-        stopped = {w for w in new if w[-1:] in b".," and w[:-1].decode("utf-8", "replace").lower().isalpha()}
-        plain = [w for w in (new - stopped) | {w[:-1] for w in stopped} | {b".", b","} if w not in self]
+        stems = {w: stem for w in new if (stem := w.rstrip(_SIGNS)) != w and stem.decode("utf-8", "replace").lower().isalpha()}
+        parts = {part for w, stem in stems.items() for part in (stem, w[len(stem) :])}
+        plain = [w for w in new.difference(stems) | parts if w not in self]
         for at in range(0, len(plain), 5000):
             self._encode(plain[at : at + 5000])
-        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in stopped)
+        self.update((w, self[stem] + self[w[len(stem) :]]) for w, stem in stems.items())
 
-    def forget(self, keep: int = 100_000) -> None:
+    def forget(self, keep: int = 200_000) -> None:
         """Keeps the words learned first, which are the frequent ones, and frees the memory of the others."""
         if len(self) > keep:
             first = list(islice(self.items(), keep))
@@ -65,16 +73,34 @@ class WordTokens(dict):
             self.update(first)
 
     def _encode(self, words: list[bytes]) -> None:
+        if self.closing.any():
+            self._encode_letters(words)
+            words = [w for w in words if w not in self]
         special = [w for w in words if _SPECIAL in w]
         words = [w for w in words if _SPECIAL not in w]
         for group in (words, *([w] for w in special)):
-            text = _BETWEEN.join(w.decode("utf-8", "replace") for w in group)
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ids = self._ids(_BETWEEN.join(w.decode("utf-8", "replace") for w in group))
             cuts = np.flatnonzero(ids == self.between) if len(group) > 1 else np.zeros(0, np.int64)
             raw = ids.tobytes()
             starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(raw)]
             self.update(zip(group, (raw[a:b] for a, b in zip(starts, ends))))
 
+    def _encode_letters(self, words: list[bytes]) -> None:
+        """Learns the words of letters alone, which need nothing between them: the last token of each closes it.
+
+        A few letters turn into signs in lower case and split their word.  Then there are more closing
+        tokens than words, and none of the words is learned here.
+        """
+        texts = {w: text for w in words if (text := w.decode("utf-8", "replace")).isalpha()}
+        ids = self._ids(" ".join(texts.values()))
+        ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
+        if len(ends) == len(texts):
+            raw = ids.tobytes()
+            self.update(zip(texts, (raw[a:b] for a, b in zip([0, *ends], ends))))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
 
 @lru_cache(maxsize=1)
 def _word_tokens(path: str) -> WordTokens:
