@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from mensa.operators.dimensions import account_dimension, dining_merchants
 from mensa.operators.enrich import enrich_transactions
@@ -23,7 +23,7 @@ from mensa.plans.incremental import FACT_KEY, stored_table
 from mensa.sources.readers import Sources
 from mensa.sources.schemas import FACT_TABLE, schema
 
-NIGHTLY_FACTS = StructType(FACT_TABLE.fields).add("received_date", DateType())
+NIGHTLY_FACTS = StructType([*FACT_TABLE.fields, StructField("received_date", DateType())])
 REPORT_CHANGES = schema(
     "received_date DATE, venue INT, date DATE, old_n BIGINT, new_n BIGINT, old_total DECIMAL(28,2), new_total DECIMAL(28,2)"
 )

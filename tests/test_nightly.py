@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from mensa.plans import nightly
-from mensa.plans.nightly import daily_report, nightly_update_job, report_changes, take_in_nights
+from mensa.plans.nightly import NIGHTLY_FACTS, daily_report, nightly_update_job, report_changes, take_in_nights
 from mensa.sources.readers import Sources
-from mensa.sources.schemas import FACT_COLUMNS
+from mensa.sources.schemas import FACT_COLUMNS, FACT_TABLE
 from mensa.operators.enrich import build_fact_table
 from mensa.operators.spend import spend_by_venue_date
 from tests.fixtures import frames
@@ -56,3 +56,7 @@ def test_a_feed_without_trades_changes_nothing(spark, scratch):
     assert nightly_update_job(spark, empty, f"{scratch}/store").count() == 0
     take_in_nights(spark, sources, f"{scratch}/quiet", dt.date(2031, 9, 1), dt.date(2031, 9, 1))
     assert report_changes(spark, f"{scratch}/quiet").count() == 0
+
+
+def test_nightly_facts_leave_the_fact_schema_alone():
+    assert FACT_TABLE.names == FACT_COLUMNS and NIGHTLY_FACTS.names == [*FACT_COLUMNS, "received_date"]
