@@ -105,30 +105,57 @@ def boosted_trees_fit_predict(x_train: np.ndarray, y_train: np.ndarray, x_test:
     return boosted_trees_fit(x_train, y_train, *settings, **more).predict(x_test)
 
 
-def kernel_svr_fit_predict(
-    x_train: np.ndarray,
-    y_train: np.ndarray,
-    x_test: np.ndarray,
+class KernelRegression(NamedTuple):
+    """A fitted Gaussian-kernel regression as flat arrays; features are shifted by ``centre`` and divided by ``spread``.
+
+    ``support`` holds the training rows with a ``weight`` one after another.
+    """
+
+    gamma: float
+    intercept: float
+    centre: np.ndarray
+    spread: np.ndarray
+    support: np.ndarray
+    weight: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        support = np.asarray(self.support, float).reshape(-1, x.shape[1])
+        return gaussian_kernel((x - self.centre) / self.spread, support, self.gamma) @ self.weight + self.intercept
+
+
+def gaussian_kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
+    sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
+    return np.exp(-gamma * np.maximum(sq, 0.0))
+
+
+def kernel_svr_fit(
+    x: np.ndarray,
+    y: np.ndarray,
     c: float = 1.0,
     epsilon: float = 0.1,
     gamma: float | None = None,
     most_steps: int = 20_000,
-) -> np.ndarray:
+    standardize: bool = False,
+) -> KernelRegression:
     """Epsilon-insensitive support vector regression with a Gaussian (RBF) kernel.
 
     Solves the dual with a free intercept: the multipliers sum to zero and stay
     within ``c``, and each step moves the pair that violates optimality most.
-    ``gamma`` defaults to 1 / number of features.
+    ``gamma`` defaults to 1 / number of features.  With ``standardize`` features
+    and labels are brought to mean 0 and deviation 1 first, so that ``c``,
+    ``epsilon`` and ``gamma`` mean the same whatever they are measured in.
     """
-    gamma = 1.0 / x_train.shape[1] if gamma is None else gamma
-
-    def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
-        return np.exp(-gamma * np.maximum(sq, 0.0))
-
-    k = kernel(x_train, x_train)
-    beta = np.zeros(len(y_train))
-    error = -y_train.astype(float)  # K @ beta - y
+    gamma = 1.0 / x.shape[1] if gamma is None else gamma
+    centre, spread, base, scale = np.zeros(x.shape[1]), np.ones(x.shape[1]), 0.0, 1.0
+    if standardize:
+        centre, spread = x.mean(0), x.std(0)
+        spread[spread == 0] = 1.0
+        base, scale = float(y.mean()), float(y.std()) or 1.0
+    x, y = (x - centre) / spread, (y - base) / scale
+
+    k = gaussian_kernel(x, x, gamma)
+    beta = np.zeros(len(y))
+    error = -y.astype(float)  # K @ beta - y
     for _ in range(most_steps):
         # Slopes of the objective for raising and for lowering each multiplier.
         up = np.where(beta < c, error + np.where(beta >= 0, epsilon, -epsilon), np.inf)
@@ -143,4 +170,11 @@ def kernel_svr_fit_predict(
         beta[i] += step
         beta[j] -= step
         error += step * (k[:, i] - k[:, j])
-    return kernel(x_test, x_train) @ beta + (down.min() - up.min()) / 2.0
+    intercept = (down.min() - up.min()) / 2.0
+    kept = beta != 0
+    return KernelRegression(gamma, float(base + scale * intercept), centre, spread, x[kept].ravel(), scale * beta[kept])
+
+
+def kernel_svr_fit_predict(x_train: np.ndarray, y_train: np.ndarray, x_test: np.ndarray, *settings, **more) -> np.ndarray:
+    """Predictions for ``x_test`` of a regression fitted by :func:`kernel_svr_fit`."""
+    return kernel_svr_fit(x_train, y_train, *settings, **more).predict(x_test)

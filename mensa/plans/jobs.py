@@ -16,7 +16,13 @@ from mensa.functions.filters import has_weather, in_date_range, is_workday
 from mensa.operators import behavior, forecast, reshape, spend, weather
 from mensa.operators.dimensions import account_rejects
 from mensa.operators.enrich import fact_table_from_raw
-from mensa.operators.forecast_models import fit_forecast_models, predict_demand
+from mensa.operators.forecast_models import (
+    compare_forecasts,
+    fit_forecast_models,
+    fit_kernel_models,
+    mean_of_training,
+    predict_demand,
+)
 from mensa.operators.trades import trade_rejects
 from mensa.sources.readers import Sources
 from mensa.sources.text import (
@@ -27,7 +33,7 @@ from mensa.sources.text import (
     read_weather_lines,
     write_fact_lines,
 )
-from mensa.sources.writers import read_fact_table, write_fact_table, write_report, write_rows
+from mensa.sources.writers import read_fact_table, read_report, write_fact_table, write_report, write_rows
 
 REPORT_KEYS = {
     "spend_by_venue": ["venue"],
@@ -133,21 +139,14 @@ def _write_reports(spark: SparkSession, reports: dict, out: str) -> DataFrame:
     ``n`` sums the report's ``n`` column (``days`` for the band reports), NULL
     when it has none.
 
-    Reports are aggregated results, bounded by their key domains, so each is
-    cached for the moment it is written and counted; the summary is one row
-    per report.
+    Each report is counted while it is written; the summary is one row per report.
     """
     summary = []
     for name, (df, keys) in reports.items():
-        cached = df.cache()
-        try:
-            write_report(cached, f"{out}/{name}", keys)
-            count_col = "days" if name.startswith("demand_") else "n"
-            total = F.sum(count_col) if count_col in cached.columns else F.lit(None)
-            row = cached.agg(F.count(F.lit(1)), total).first()
-        finally:
-            cached.unpersist()
-        summary.append((name, int(row[0]), None if row[1] is None else int(row[1])))
+        count_col = "days" if name.startswith("demand_") else "n"
+        total = F.sum(count_col) if count_col in df.columns else F.max(F.lit(None).cast("bigint"))
+        seen = write_report(df, f"{out}/{name}", keys, F.count(F.lit(1)).alias("rows"), total.alias("n"))
+        summary.append((name, seen["rows"], seen["n"]))
     return spark.createDataFrame(summary, "report string, rows bigint, n bigint")
 
 
@@ -215,3 +214,30 @@ def forecast_later_job(
     models = spark.read.parquet(f"{out}/models")
     write_rows(predict_demand(models, features.where(F.col("date") > last)), f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
+
+
+def compare_forecasts_job(
+    spark: SparkSession, fact_path: str, out: str, start: str = "2031-10-08", trained_to: str = "2031-12-31"
+) -> DataFrame:
+    """Which forecast to use for each venue: how far each method is off on the days after ``trained_to``.
+
+    Boosted trees and kernel regressions are fitted on the days up to then, stored under ``out/models`` and
+    loaded to predict.  They are held against the two forecasts that need no model: the figures of the venue's
+    previous day and the mean of its training days.  Only venues with training days are compared.  Writes and
+    returns ``out/comparison``.
+    """
+    features = forecast.forecast_features(forecast.daily_panel(read_fact_table(spark, fact_path)), start, None).checkpoint()
+    last = F.lit(trained_to).cast("date")
+    known, later = features.where(F.col("date") <= last), features.where(F.col("date") > last)
+    means = mean_of_training(known)
+    actual = forecast.naive_predictions(later).drop("fold").join(means, ["venue", "label"])
+    found = actual.drop("mean").withColumn("method", F.lit("previous day")).unionByName(
+        actual.withColumn("prediction", F.col("mean")).drop("mean").withColumn("method", F.lit("training mean"))
+    )
+    for method, fit in ("boosted trees", fit_forecast_models), ("kernel regression", fit_kernel_models):
+        path = f"{out}/models/{method.replace(' ', '_')}"
+        write_rows(fit(known), path)
+        found = found.unionByName(predict_demand(spark.read.parquet(path), later).withColumn("method", F.lit(method)))
+    report = compare_forecasts(found)
+    write_report(report, f"{out}/comparison", ["venue", "label", "rank"])
+    return read_report(spark, f"{out}/comparison", report.schema)

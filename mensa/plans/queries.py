@@ -448,6 +448,13 @@ def forecast_later_days(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.forecast_later_job(spark, f"{out}/transactions", f"{out}/later", FORECAST_START, FORECAST_END)
 
 
+def forecast_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per venue, how far each forecasting method is off on the days after the study period, the best first."""
+    out = run_folder(spark, "forecast-methods")
+    jobs.merge_job(spark, Sources.in_folder(folder), out, AS_OF_YEAR)
+    return jobs.compare_forecasts_job(spark, f"{out}/transactions", f"{out}/methods", FORECAST_START, FORECAST_END)
+
+
 def chart_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """The plotted points of every chart, written as one file per chart and read back."""
     sources = Sources.in_folder(folder)

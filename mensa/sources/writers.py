@@ -9,8 +9,9 @@ chart-preparation tools consume.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,22 +37,28 @@ def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[f.name for f in FACT_TABLE.fields])
 
 
-def write_report(df: DataFrame, path: str, order: Sequence[str | Column]) -> None:
+def write_report(df: DataFrame, path: str, order: Sequence[str | Column], *figures: Column) -> dict[str, Any]:
     """Write a small report as a single tab-separated file sorted by ``order``.
 
     Only for aggregated results: everything passes through one task.  The sort
     runs after the repartition so the file order is the requested one.
+
+    ``figures`` are named aggregates over the report; they are taken while its
+    file is written and returned by name.  The last step takes them, so a step
+    before it that runs again counts nothing twice.
     """
+    rows, seen = df.repartition(1).sortWithinPartitions(*order), Observation()
+    if figures:
+        rows = rows.observe(seen, *figures)
     (
-        df.repartition(1)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("sep", "\t")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return seen.get if figures else {}
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -45,6 +45,14 @@ def test_report_round_trip_is_sorted(spark, scratch):
     assert sorted(map(tuple, back)) == sorted(map(tuple, report.collect()))
 
 
+def test_report_is_counted_while_it_is_written(spark, scratch):
+    rows = spark.range(1000).select("id", (F.col("id") % 7).alias("n"))
+    figures = F.count(F.lit(1)).alias("rows"), F.sum("n").alias("total")
+    assert write_report(rows, f"{scratch}/full", ["id"], *figures) == {"rows": 1000, "total": sum(i % 7 for i in range(1000))}
+    assert write_report(rows.where("id < 0"), f"{scratch}/empty", ["id"], *figures) == {"rows": 0, "total": None}
+    assert write_report(rows, f"{scratch}/plain", ["id"]) == {}
+
+
 def test_chart_series_json_lines(spark, scratch):
     tx = queries.fact_table(spark, tables("sf0.001"))
     series = chart_series_export(tx)
