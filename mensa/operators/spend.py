@@ -209,13 +209,22 @@ def daily_series_markers(tx: DataFrame) -> DataFrame:
     )
 
 
+def _by_account_day(tx: DataFrame) -> DataFrame:
+    """``tx`` dealt by account and day.
+
+    Rows that a join has dealt by account alone would stay so in a grouping by account, and the join could
+    not split a very busy account.
+    """
+    return tx.repartition("account_id", "date")
+
+
 def active_accounts_by_venue_day(tx: DataFrame) -> DataFrame:
     """Distinct accounts and rows per (venue, date).
 
-    Two-level aggregation: first to (venue, date, account) -- partial
-    aggregation collapses a busy account's rows early -- then a count.
+    Two-level aggregation: first to (venue, date, account), then a count.
     """
-    per_account = tx.groupBy("venue", "date", "account_id").agg(F.count(F.lit(1)).alias("rows"))
+    visits = _by_account_day(tx.select("venue", "date", "account_id"))
+    per_account = visits.groupBy("venue", "date", "account_id").agg(F.count(F.lit(1)).alias("rows"))
     return per_account.groupBy("venue", "date").agg(
         F.count(F.lit(1)).alias("accounts"), F.sum("rows").alias("n")
     )
@@ -256,10 +265,12 @@ def approx_stall_price_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFr
 def account_visit_profile(tx: DataFrame) -> DataFrame:
     """Per account: visits, spend, venues used, favourite venue and its share, first and last visit.
 
-    Aggregated first per (account, venue) -- at most seven rows per account --
-    and then per account, so even the busiest account is reduced map-side.
+    Aggregated first within each account's days, then per (account, venue) -- at
+    most seven rows per account -- and then per account, so no task holds all
+    visits of the busiest one.
     """
-    per_venue = tx.groupBy("account_id", "venue").agg(
+    visits = _by_account_day(tx.select("account_id", "date", "venue", "amount", "ts"))
+    per_venue = visits.groupBy("account_id", "venue").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("total"),
         F.min("ts").alias("first_ts"),

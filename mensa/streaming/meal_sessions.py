@@ -10,6 +10,10 @@ partial sessions, which are appended to a table.  Partial sessions merge like
 visits do: the sessions of the whole stream are those of all partial ones.
 The table holds at most two rows per account, hour and batch, and a batch
 replayed after a restart replaces its own rows.
+
+Every so many batches all earlier ones are merged, so a reader meets one merged
+table and the few batches since, however long the stream has run.  Batches that
+were merged are not read again and may be deleted.
 """
 
 from __future__ import annotations
@@ -76,21 +80,47 @@ def visits_as_sessions(rows: DataFrame) -> DataFrame:
 
 
 def start_meal_session_stream(
-    rows: DataFrame, sessions_path: str, checkpoint: str, gap_minutes: int = 30, available_now: bool = True
+    rows: DataFrame,
+    sessions_path: str,
+    checkpoint: str,
+    gap_minutes: int = 30,
+    available_now: bool = True,
+    merge_every: int = 60,
 ) -> StreamingQuery:
-    """Append each micro-batch's partial sessions to the table at ``sessions_path``."""
+    """Append each micro-batch's partial sessions to the table at ``sessions_path``.
+
+    Batches are merged each time ``merge_every`` more have come.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         parts = partial_sessions(visits_as_sessions(batch), gap_minutes)
         parts.write.mode("overwrite").parquet(f"{sessions_path}/batch={batch_id}")
+        if batch_id % merge_every == 0:
+            earlier = _stored(spark, sessions_path, batch_id) if batch_id else parts.limit(0)
+            merge_sessions(earlier, gap_minutes).write.mode("overwrite").parquet(f"{sessions_path}/before={batch_id}")
+            # Written last: it marks the merged table as complete.
+            spark.range(1).write.mode("overwrite").parquet(f"{sessions_path}/merged/before={batch_id}")
 
     return start_batches(rows, append, checkpoint, available_now)
 
 
+def _stored(spark: SparkSession, sessions_path: str, until: int | None = None) -> DataFrame:
+    """Partial sessions of all batches (before ``until``): the last merged table and the batches since."""
+    merges = spark.read.schema("id bigint, before bigint").parquet(f"{sessions_path}/merged")
+    if until is not None:
+        merges = merges.where(F.col("before") < until)
+    merged = merges.agg(F.max("before")).first()[0]
+    batches = spark.read.schema(f"{PARTIAL_SESSIONS}, batch bigint").option("basePath", sessions_path)
+    since = batches.parquet(f"{sessions_path}/batch=*").where(F.col("batch") >= merged)
+    if until is not None:
+        since = since.where(F.col("batch") < until)
+    return spark.read.schema(PARTIAL_SESSIONS).parquet(f"{sessions_path}/before={merged}").unionByName(since.drop("batch"))
+
+
 def current_sessions(spark: SparkSession, sessions_path: str, gap_minutes: int = 30) -> DataFrame:
     """The sessions of all visits received so far."""
-    parts = spark.read.schema(PARTIAL_SESSIONS).parquet(f"{sessions_path}/batch=*")
-    return merge_sessions(parts, gap_minutes)
+    return merge_sessions(_stored(spark, sessions_path), gap_minutes)
 
 
 def meals_by_venue_day(sessions: DataFrame) -> DataFrame:

@@ -30,20 +30,28 @@ WINDOWS = "venue int, window_start timestamp_ntz, n bigint, total decimal(28,2)"
 def mark_late(rows: DataFrame, newest: dt.datetime | None, lateness_days: int = 4) -> DataFrame:
     """``rows`` with ``late``; ``newest`` is the greatest ``ts`` of all earlier batches.
 
-    The running maximum is taken within each minute of arrival, and over the
-    maxima of the minutes before it, so no task orders the whole batch.
+    Rows that arrived in the same instant don't judge one another; rows without ``received_at`` count as
+    received before all others.  The running maximum is taken over instants within each second, seconds within
+    each minute and then minutes, so neither a bulk upload nor a long batch is put in order by one task.
     """
-    dated = rows.withColumn("_minute", F.date_trunc("minute", as_event_time(F.col("received_at"))))
-    minutes = dated.groupBy("_minute").agg(F.max("ts").alias("_top"))
-    earlier_minutes = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    before = minutes.select(
-        F.col("_minute").alias("_of"), F.greatest(_ts(newest), F.max("_top").over(earlier_minutes)).alias("_before")
-    )
-    received = F.unix_micros(as_event_time(F.col("received_at")))
-    within = Window.partitionBy("_minute").orderBy(received).rangeBetween(Window.unboundedPreceding, -1)
-    seen = dated.withColumn("_within", F.max("ts").over(within)).join(before, F.col("_minute").eqNullSafe(F.col("_of")))
-    horizon = F.greatest("_before", "_within") - F.expr(f"INTERVAL {lateness_days} DAYS")
-    return seen.withColumn("late", F.coalesce(F.col("ts") < horizon, F.lit(False))).select(*rows.columns, "late")
+    arrived = as_event_time(F.col("received_at"))
+    instants = rows.groupBy(F.unix_micros(arrived).alias("_instant")).agg(F.max("ts").alias("_top"))
+    moment = F.timestamp_micros("_instant")
+    instants = instants.withColumns({"_second": F.date_trunc("second", moment), "_minute": F.date_trunc("minute", moment)})
+    seconds = instants.groupBy("_second", "_minute").agg(F.max("_top").alias("_top"))
+    minutes = seconds.groupBy("_minute").agg(F.max("_top").alias("_top"))
+
+    def before(tops: DataFrame, unit: str, *within: str) -> DataFrame:
+        earlier = Window.partitionBy(*within).orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
+        return tops.select(F.col(unit).alias(f"{unit}_of"), *within, F.max("_top").over(earlier).alias(f"{unit}_before"))
+
+    seen = before(instants, "_instant", "_second")
+    seen = seen.join(before(seconds, "_second", "_minute"), F.col("_second").eqNullSafe(F.col("_second_of")))
+    seen = seen.join(before(minutes, "_minute"), F.col("_minute").eqNullSafe(F.col("_minute_of")))
+    top = F.greatest(_ts(newest), "_instant_before", "_second_before", "_minute_before")
+    horizon = seen.select("_instant_of", (top - F.expr(f"INTERVAL {lateness_days} DAYS")).alias("_horizon"))
+    judged = rows.join(horizon, F.unix_micros(arrived).eqNullSafe(F.col("_instant_of")))
+    return judged.select(*rows.columns, F.coalesce(F.col("ts") < F.col("_horizon"), F.lit(False)).alias("late"))
 
 
 def _ts(value: dt.datetime | None) -> F.Column:
