@@ -7,8 +7,8 @@ visits give k - 1 pairs, across day boundaries, with no gap limit).
 A plain ``lead`` over ``Window.partitionBy(account)`` would sort the whole
 history of an account in one task, and one account can hold a large share of
 all rows.  :func:`consecutive_visits` therefore deals the visits once, by account
-and hour, and pairs them inside each hour.  Only the first and the last visit of
-each account-hour move again, to pair the last of one hour with the first of
+and week, and pairs them inside each week.  Only the first and the last visit of
+each account-week move again, to pair the last of one week with the first of
 the account's next.
 """
 
@@ -37,17 +37,18 @@ def consecutive_visits(
     """Pair every visit with the entity's next visit.
 
     Returns ``entity``, ``src_<c>`` and ``dst_<c>`` for each state and order
-    column (so ``src_ts`` and ``dst_ts`` too).  ``split`` (default: the hour
+    column (so ``src_ts`` and ``dst_ts`` too).  ``split`` (default: the week
     of ``ts``) cuts each entity's history into independently sorted pieces; it
     must be non-decreasing in ``order``.  With ``keep_last`` the entity's last
     visit is returned too, with NULL ``dst_*``, so every visit appears exactly
     once as a source.
 
-    The default piece is the hour: a very busy account is sorted an hour at a
-    time, and the window that joins the hours holds one row per active hour of an
-    account, a number bounded by the calendar rather than by the volume.
+    The default piece is the week: a very busy account is sorted a week at a
+    time, and the window that joins the weeks holds one row per active week of an
+    account.  In shorter pieces most customers have a single visit, so that nearly
+    every visit would move twice.
     """
-    split = F.date_trunc("hour", F.col("ts")) if split is None else split
+    split = F.date_trunc("week", F.col("ts")) if split is None else split
     # The order columns lead, so that the least and greatest struct are the first and the last visit.
     fields = list(dict.fromkeys([*order, *state]))
     visits = tx.select(entity, split.alias("_split"), F.struct(*fields).alias("v"))
@@ -183,8 +184,8 @@ def price_vs_stay_for_venue(tx: DataFrame, venue: int = 1) -> DataFrame:
 def dining_companions(tx: DataFrame, within_seconds: int = 60, min_days: int = 2) -> DataFrame:
     """Pairs of accounts that pay right after one another at a terminal on ``min_days`` dates or more.
 
-    The payments of a terminal are paired like the visits of an account, an
-    hour at a time, so a busy terminal is spread over many tasks.
+    The payments of a terminal are paired like the visits of an account, a
+    week at a time, so a busy terminal is spread over many tasks.
     """
     pairs = consecutive_visits(tx, ["venue", "date"], "merchant_id", ("ts", "account_id", "amount"))
     meetings = pairs.where(

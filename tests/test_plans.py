@@ -16,3 +16,11 @@ from tests.conftest import tables
 def test_the_trades_are_scanned_once(spark, name):
     plan = getattr(queries, name)(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation [account_id" in line and "merchant_id" in line for line in plan.splitlines()) == 1
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_visits_of_one_week_are_paired_without_moving_twice(spark):
+    assert "date_trunc(week" in optimized(queries.stall_transitions(spark, tables("sf0.001")))
