@@ -24,3 +24,8 @@ def optimized(df):
 
 def test_visits_of_one_week_are_paired_without_moving_twice(spark):
     assert "date_trunc(week" in optimized(queries.stall_transitions(spark, tables("sf0.001")))
+
+
+def test_deliveries_are_dealt_by_trade_before_they_are_counted(spark):
+    plan = optimized(queries.late_trade_report(spark, tables("sf0.001")))
+    assert "RepartitionByExpression [account_id" in plan
