@@ -469,6 +469,7 @@ def nightly_update_job(spark: SparkSession, folder: str) -> DataFrame:
 def open_data_release(spark: SparkSession, folder: str) -> DataFrame:
     """The facts as open data, written by date; the secret behind the pseudonyms is new each time and not kept."""
     path = f"{run_folder(spark, 'open-data')}/release"
-    rows = release.open_data_release(fact_table(spark, folder).checkpoint(), secrets.token_hex(32))
+    facts = _written_rows(spark, fact_table(spark, folder), "facts")  # read twice below
+    rows = release.open_data_release(facts, secrets.token_hex(32))
     release.write_release(rows, path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -29,3 +29,8 @@ def test_visits_of_one_week_are_paired_without_moving_twice(spark):
 def test_deliveries_are_dealt_by_trade_before_they_are_counted(spark):
     plan = optimized(queries.late_trade_report(spark, tables("sf0.001")))
     assert "RepartitionByExpression [account_id" in plan
+
+
+def test_the_release_keeps_its_facts_as_parquet(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    assert queries.open_data_release(spark, tables("sf0.001")).count() > 0
