@@ -96,5 +96,5 @@ def _replace_staged(spark: SparkSession, path: str) -> None:
     if staged is None or str(staged) in committed_batches(spark, f"{path}/replaced"):
         return
     rows = read_fact_table(spark, f"{path}/staged/version={staged}")
-    write_fact_table(rows, f"{path}/transactions", replace="dates")
+    write_fact_table(rows, f"{path}/transactions", replace="dates", by_date=True)
     commit_batch(spark, f"{path}/replaced", str(staged))

@@ -81,3 +81,14 @@ def test_only_dates_concerned_are_rewritten_and_a_stopped_run_is_finished(spark,
     now = files(scratch)
     assert {d for d in now if now[d] != was[d]} == {f"date={d}" for d in one.dates}
     assert rows(stored_facts(spark, scratch)) == rows(facts_of(spark, sources, lines.unionByName(line)))
+
+
+def test_rows_that_lie_by_date_are_written_as_they_are(spark, scratch):
+    from mensa.operators.enrich import fact_table_from_raw
+    from mensa.sources.writers import read_fact_table, write_fact_table
+    from tests.fixtures import frames
+
+    write_fact_table(fact_table_from_raw(*frames(spark)), f"{scratch}/a")
+    stored = read_fact_table(spark, f"{scratch}/a")
+    write_fact_table(stored, f"{scratch}/b", by_date=True)
+    assert sorted(map(tuple, read_fact_table(spark, f"{scratch}/b").collect())) == sorted(map(tuple, stored.collect())) != []
