@@ -62,6 +62,9 @@ def conflicting_payments(payments: DataFrame, times: TravelTimes) -> DataFrame:
     rows = own.unionByName(ends.select("account_id", "venue", F.inline(F.array(to_next, to_previous))), allowMissingColumns=True)
 
     stretch = Window.partitionBy("account_id", "piece")
+    # Few stretches hold two venues; only these are put in order.
+    ends = F.struct(F.min("venue").over(stretch).alias("least"), F.max("venue").over(stretch).alias("most"))
+    rows = rows.withColumn("venues", ends).where("venues.least < venues.most")
     until, since = stretch.orderBy("second"), stretch.orderBy(F.desc("second"))
     gaps = [F.lit(None).cast("bigint")]
     for venue in sorted({v for _, v in times}):

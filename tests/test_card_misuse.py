@@ -72,3 +72,10 @@ def test_late_payments_find_their_conflicts(spark, scratch, times):
         feed = spark.readStream.schema(ROWS).parquet(f"{scratch}/landing/*")
         start_card_misuse_stream(feed, times, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
     assert sorted(map(tuple, current_conflicts(spark, f"{scratch}/out").collect())) == brute_force(rows, times)
+
+
+def test_only_stretches_with_two_venues_are_put_in_order(spark, times):
+    plan = conflicting_payments(spark.createDataFrame(payments(6), ROWS), times)._jdf.queryExecution().optimizedPlan()
+    lines = plan.toString().splitlines()
+    ordered = max(i for i, line in enumerate(lines) if "Window [" in line and "second#" in line.split("], [")[-1])
+    assert any("Filter" in line and "<" in line for line in lines[ordered:])
