@@ -8,8 +8,8 @@ Visits may arrive weeks late and then join sessions that looked complete, so
 no watermark closes a session.  Instead every micro-batch is reduced to
 partial sessions, which are appended to a table.  Partial sessions merge like
 visits do: the sessions of the whole stream are those of all partial ones.
-The table holds at most two rows per account, hour and batch, and a batch
-replayed after a restart replaces its own rows.
+A partial session never crosses the end of a week, and a batch replayed after
+a restart replaces its own rows.
 
 Every so many batches all earlier ones are merged, so a reader meets one merged
 table and the few batches since, however long the stream has run.  Batches that
@@ -22,61 +22,74 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mensa.functions.calendar import week_start
 from mensa.streaming.runs import start_batches
 
+#: ``merchant_id`` and ``venue`` are those of the first visit.
 PARTIAL_SESSIONS = (
-    "account_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "first struct<ts:timestamp_ntz,merchant_id:string,amount:decimal(18,2),venue:int,date:date>, "
+    "account_id string, session_start timestamp_ntz, session_end timestamp_ntz, merchant_id string, venue int, "
     "visits bigint, total decimal(28,2)"
 )
 
 
-def _merged(parts: DataFrame, keys: list[str | F.Column], gap_minutes: int) -> DataFrame:
-    """Partial sessions of one key joined where the next starts within the gap of all before it."""
-    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = reached.isNull() | (F.col("session_start") > reached + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
-    numbered = parts.withColumn("_opens", opens.cast("int")).withColumn("_session", F.sum("_opens").over(in_order))
-    return (
-        numbered.groupBy(*keys, "_session")
-        .agg(
-            F.min("session_start").alias("start"),
-            F.max("session_end").alias("end"),
-            F.min("first").alias("first"),
-            F.sum("visits").alias("visits"),
-            F.sum("total").cast("decimal(28,2)").alias("total"),
-        )
-        .select("account_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
-                "first", "visits", "total")
+def _merged(parts: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Partial sessions of one key joined where the next starts within the gap of all before it.
+
+    What came before the opening of a session and before that of the next differ by the session itself,
+    so one sort serves the whole merge.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "merchant_id", "venue")
+    so_far, whole = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    sums = {"end": F.max("session_end"), "visits": F.sum("visits"), "total": F.sum("total")}
+    summed = parts.withColumns(
+        {f"_{name}_{k}": s.over(w) for name, s in sums.items() for k, w in (("before", so_far), ("all", whole))}
+    )
+    opens = F.col("session_start") > F.col("_end_before") + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    until = {name: F.coalesce(F.lead(f"_{name}_before").over(in_order), F.col(f"_{name}_all")) for name in sums}
+    return summed.where(F.col("_end_before").isNull() | opens).select(
+        "account_id",
+        "session_start",
+        until["end"].alias("session_end"),
+        "merchant_id",
+        "venue",
+        (until["visits"] - F.coalesce("_visits_before", F.lit(0))).alias("visits"),
+        (until["total"] - F.coalesce("_total_before", F.lit(0))).cast("decimal(28,2)").alias("total"),
     )
 
 
 def merge_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Whole sessions from partial ones.
+    """Whole sessions from partial ones, none of which crosses the end of a week.
 
-    They are merged within each account's hours first, so a very busy account
-    is spread over many tasks and the last step sees two rows an hour of it.
+    They are merged within each account's weeks first, so a very busy account is spread over many tasks.
+    Only sessions within the gap of a week's start or end can go on in another week and move again.
     """
-    return _merged(partial_sessions(parts, gap_minutes), ["account_id"], gap_minutes)
+    weekly, gap = partial_sessions(parts, gap_minutes), F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    week = week_start(F.col("session_start")).cast("timestamp_ntz")
+    at_edge = (F.col("session_start") <= week + gap) | (F.col("session_end") + gap >= week + F.expr("INTERVAL 7 DAYS"))
+    return weekly.where(~at_edge).unionByName(_merged(weekly.where(at_edge), ["account_id"], gap_minutes))
 
 
 def partial_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Partial sessions merged within each account's hours: at most two of each hour stay."""
-    hourly = parts.withColumn("_hour", F.date_trunc("hour", F.col("session_start")).cast("timestamp_ntz"))
+    """Partial sessions merged within each account's weeks."""
     # Explicit: rows that a join has already dealt by account alone would keep that partitioning.
-    return _merged(hourly.repartition("account_id", "_hour"), ["account_id", "_hour"], gap_minutes)
+    dealt = parts.withColumn("_week", week_start(F.col("session_start"))).repartition("account_id", "_week")
+    return _merged(dealt, ["account_id", "_week"], gap_minutes)
 
 
-def visits_as_sessions(rows: DataFrame) -> DataFrame:
-    """Each fact row as a session of one visit."""
-    return rows.select(
+def sessions_of_visits(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Partial sessions of fact rows: each visit is a session of its own, merged within the account's weeks."""
+    visits = rows.select("account_id", "ts", "merchant_id", "venue", "amount", week_start(F.col("ts")).alias("_week"))
+    alone = visits.repartition("account_id", "_week").select(
         "account_id",
+        "_week",
         F.col("ts").alias("session_start"),
         F.col("ts").alias("session_end"),
-        F.struct("ts", "merchant_id", "amount", "venue", "date").alias("first"),
+        "merchant_id",
+        "venue",
         F.lit(1).cast("bigint").alias("visits"),
-        F.col("amount").cast("decimal(28,2)").alias("total"),
+        F.col("amount").alias("total"),
     )
+    return _merged(alone, ["account_id", "_week"], gap_minutes)
 
 
 def start_meal_session_stream(
@@ -94,11 +107,11 @@ def start_meal_session_stream(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parts = partial_sessions(visits_as_sessions(batch), gap_minutes)
+        parts = sessions_of_visits(batch, gap_minutes)
         parts.write.mode("overwrite").parquet(f"{sessions_path}/batch={batch_id}")
         if batch_id % merge_every == 0:
             earlier = _stored(spark, sessions_path, batch_id) if batch_id else parts.limit(0)
-            merge_sessions(earlier, gap_minutes).write.mode("overwrite").parquet(f"{sessions_path}/before={batch_id}")
+            partial_sessions(earlier, gap_minutes).write.mode("overwrite").parquet(f"{sessions_path}/before={batch_id}")
             # Written last: it marks the merged table as complete.
             spark.range(1).write.mode("overwrite").parquet(f"{sessions_path}/merged/before={batch_id}")
 
@@ -125,7 +138,7 @@ def current_sessions(spark: SparkSession, sessions_path: str, gap_minutes: int =
 
 def meals_by_venue_day(sessions: DataFrame) -> DataFrame:
     """Per (venue, date) of the sessions' first visits: sessions, visits and spend."""
-    return sessions.groupBy("first.venue", "first.date").agg(
+    return sessions.groupBy("venue", F.to_date("session_start").alias("date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("visits").alias("visits"),
         F.sum("total").cast("decimal(28,2)").alias("total"),
