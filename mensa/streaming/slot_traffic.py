@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mensa.functions.calendar import as_event_time
+from mensa.functions.calendar import minute_number
 from mensa.streaming.runs import start_batches
 
 NEWEST = "newest timestamp_ntz"
@@ -31,27 +31,49 @@ def mark_late(rows: DataFrame, newest: dt.datetime | None, lateness_days: int =
     """``rows`` with ``late``; ``newest`` is the greatest ``ts`` of all earlier batches.
 
     Rows that arrived in the same instant don't judge one another; rows without ``received_at`` count as
-    received before all others.  The running maximum is taken over instants within each second, seconds within
-    each minute and then minutes, so neither a bulk upload nor a long batch is put in order by one task.
+    received before all others.  The greatest ``ts`` before a row's minute of arrival and that by its end
+    settle nearly every row.  Only for a row between the two do the instants within its minute count.
     """
-    arrived = as_event_time(F.col("received_at"))
-    instants = rows.groupBy(F.unix_micros(arrived).alias("_instant")).agg(F.max("ts").alias("_top"))
-    moment = F.timestamp_micros("_instant")
-    instants = instants.withColumns({"_second": F.date_trunc("second", moment), "_minute": F.date_trunc("minute", moment)})
-    seconds = instants.groupBy("_second", "_minute").agg(F.max("_top").alias("_top"))
-    minutes = seconds.groupBy("_minute").agg(F.max("_top").alias("_top"))
-
-    def before(tops: DataFrame, unit: str, *within: str) -> DataFrame:
-        earlier = Window.partitionBy(*within).orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
-        return tops.select(F.col(unit).alias(f"{unit}_of"), *within, F.max("_top").over(earlier).alias(f"{unit}_before"))
-
-    seen = before(instants, "_instant", "_second")
-    seen = seen.join(before(seconds, "_second", "_minute"), F.col("_second").eqNullSafe(F.col("_second_of")))
-    seen = seen.join(before(minutes, "_minute"), F.col("_minute").eqNullSafe(F.col("_minute_of")))
-    top = F.greatest(_ts(newest), "_instant_before", "_second_before", "_minute_before")
-    horizon = seen.select("_instant_of", (top - F.expr(f"INTERVAL {lateness_days} DAYS")).alias("_horizon"))
-    judged = rows.join(horizon, F.unix_micros(arrived).eqNullSafe(F.col("_instant_of")))
-    return judged.select(*rows.columns, F.coalesce(F.col("ts") < F.col("_horizon"), F.lit(False)).alias("late"))
+    rows_of = rows.withColumn("_minute", minute_number(F.col("received_at")))
+    minutes = rows_of.groupBy("_minute").agg(F.max("ts").alias("_top"))
+    before = F.max("_top").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
+    days = F.expr(f"INTERVAL {lateness_days} DAYS")
+    horizons = minutes.withColumn("_before", F.greatest(_ts(newest), before)).select(
+        F.col("_minute").alias("_minute_of"),
+        (F.col("_before") - days).alias("_from"),
+        (F.greatest("_before", "_top") - days).alias("_to"),
+    )
+    # One row per minute with arrivals: bounded by the calendar, not by the rows.
+    placed = rows_of.join(F.broadcast(horizons), F.col("_minute").eqNullSafe(F.col("_minute_of")))
+    late = F.coalesce(F.col("ts") < F.col("_from"), F.lit(False))
+    open_case = ~late & F.coalesce(F.col("ts") < F.col("_to"), F.lit(False)) & F.col("received_at").isNotNull()
+    settled = placed.where(~open_case).select(*rows.columns, late.alias("late"))
+
+    doubtful = placed.where(open_case)
+    asked = doubtful.select(F.col("_minute").alias("_asked")).distinct()
+    peers = rows_of.join(asked, F.col("_minute").eqNullSafe(F.col("_asked")), "left_semi")
+    seen = _tops_before(peers).withColumn("_horizon", F.col("_top_before") - days)
+    judged = doubtful.join(seen, F.col("received_at") == F.col("_instant_of"))
+    return settled.union(judged.select(*rows.columns, F.coalesce(F.col("ts") < F.col("_horizon"), F.lit(False)).alias("late")))
+
+
+def _tops_before(rows: DataFrame) -> DataFrame:
+    """For each instant of arrival, the greatest ``ts`` of the earlier ones in its minute.
+
+    Instants are put in order within their second and seconds within their minute, so a bulk upload is
+    spread over many tasks.
+    """
+    instants = rows.groupBy("_minute", F.second("received_at").alias("_second"), F.col("received_at").alias("_instant"))
+    instants = instants.agg(F.max("ts").alias("_top"))
+    seconds = instants.groupBy("_minute", "_second").agg(F.max("_top").alias("_top"))
+    earlier = lambda unit, *within: F.max("_top").over(
+        Window.partitionBy(*within).orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    within_second = instants.select("_minute", "_second", "_instant", earlier("_instant", "_minute", "_second").alias("_a"))
+    within_minute = seconds.select("_minute", "_second", earlier("_second", "_minute").alias("_b"))
+    return within_second.join(within_minute, ["_minute", "_second"]).select(
+        F.col("_instant").alias("_instant_of"), F.greatest("_a", "_b").alias("_top_before")
+    )
 
 
 def _ts(value: dt.datetime | None) -> F.Column:
@@ -64,10 +86,14 @@ def _summed(windows: DataFrame) -> DataFrame:
     )
 
 
-def _window_start(minutes: int) -> F.Column:
+def _window_counts(rows: DataFrame, minutes: int) -> DataFrame:
+    """Rows and spend per venue and window; windows are numbered first, so each start is worked out once."""
+    minute = minute_number(F.col("ts"))
+    counted = rows.groupBy("venue", (minute - F.pmod(minute, F.lit(minutes))).alias("_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(28,2)").alias("total")
+    )
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    since = F.timestamp_diff("MINUTE", epoch, F.date_trunc("minute", F.col("ts")).cast("timestamp_ntz"))
-    return F.timestamp_add("MINUTE", since - F.pmod(since, F.lit(minutes)), epoch)
+    return counted.select("venue", F.timestamp_add("MINUTE", "_start", epoch).alias("window_start"), "n", "total")
 
 
 def start_slot_traffic_stream(
@@ -77,18 +103,13 @@ def start_slot_traffic_stream(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = None
+        newest = still_open = None
         if batch_id:
             newest = spark.read.schema(NEWEST).parquet(f"{path}/newest/batch={batch_id - 1}").first()["newest"]
             still_open = spark.read.schema(WINDOWS).parquet(f"{path}/open/batch={batch_id - 1}")
-        else:
-            still_open = spark.createDataFrame([], WINDOWS)
         top = batch.agg(F.greatest(_ts(newest), F.max("ts")).alias("newest")).first()["newest"]
-        counted = mark_late(batch, newest, lateness_days).where("NOT late").select(
-            "venue", _window_start(minutes).alias("window_start"),
-            F.lit(1).cast("bigint").alias("n"), F.col("amount").cast("decimal(28,2)").alias("total"),
-        )
-        windows = _summed(_summed(counted).unionByName(still_open)).checkpoint()
+        counted = _window_counts(mark_late(batch, newest, lateness_days).where("NOT late"), minutes)
+        windows = (counted if still_open is None else _summed(counted.unionByName(still_open))).checkpoint()
         ends = F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
         horizon = _ts(top) - F.expr(f"INTERVAL {lateness_days} DAYS")
         finished = F.coalesce(ends <= horizon, F.lit(False))

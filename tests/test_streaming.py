@@ -42,6 +42,21 @@ def test_a_visit_weeks_late_joins_its_session(spark, scratch):
     ]
 
 
+def test_a_session_goes_on_over_the_end_of_a_week(spark, scratch):
+    visits = [  # 5 October 2031 is a Sunday
+        _row("a", "2031-10-05 23:20:00", 1, "2031-10-05 23:20:01"),
+        _row("a", "2031-10-05 23:45:00", 2, "2031-10-05 23:45:01"),
+        _row("a", "2031-10-06 00:15:00", 3, "2031-10-06 00:15:01"),
+        _row("a", "2031-10-06 00:45:01", 4, "2031-10-06 00:45:02"),
+    ]
+    _run(spark, scratch, [visits[::2], visits[1::2]], lambda rows: start_meal_session_stream(rows, f"{scratch}/s", f"{scratch}/c"))
+    parts = spark.read.parquet(f"{scratch}/s/batch=*")
+    weeks = parts.selectExpr("date_trunc('week', session_start) = date_trunc('week', session_end) one")
+    assert weeks.where("NOT one").count() == 0
+    got = sorted((r.session_start.isoformat(" "), r.venue, r.visits) for r in current_sessions(spark, f"{scratch}/s").collect())
+    assert got == [("2031-10-05 23:20:00", 1, 3), ("2031-10-06 00:45:01", 4, 1)]
+
+
 def test_each_row_is_late_or_not_by_what_came_before_it(spark, scratch):
     first = [
         _row("a", "2031-10-01 12:00:00", 1, "2031-10-01 12:00:01"),
