@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mensa.operators import behavior, reshape, spend, weather
 from mensa.operators.dimensions import DINING_VENUES
-from mensa.sources.writers import read_fact_table, write_fact_table
+from mensa.sources.writers import read_fact_table, write_rows
 
 POINTS = "chart string, series string, x string, measure string, y double"
 _SPEND = ("n", "total", "mean")
@@ -71,10 +71,10 @@ def chart_points(cells: DataFrame, edges: DataFrame, sites: DataFrame) -> DataFr
 def chart_data_job(spark: SparkSession, facts: DataFrame, sites: DataFrame, out: str) -> DataFrame:
     """Prepare the data of all charts in one run and write one JSON file per chart.
 
-    The facts are built once, into ``out/transactions``.  Two small aggregates of them feed every
+    The facts are built once, into ``out/transactions``, and read whole, so they need no order by date.  Two small aggregates of them feed every
     chart.  Files go to ``out/charts/chart=<name>``; the points are returned as read back.
     """
-    write_fact_table(facts, f"{out}/transactions")
+    write_rows(facts, f"{out}/transactions")
     tx = read_fact_table(spark, f"{out}/transactions")
     cells = spend.condensed(tx).checkpoint()
     edges = behavior.stall_edges(behavior.stall_visits(tx)).checkpoint()

@@ -40,5 +40,7 @@ def test_points_equal_the_reports(spark, scratch, scale):
     add("heat", "venue_heat", lambda r: "", venue, ("weight",))
     points = {(r.chart, r.series, r.x, r.measure): r.y for r in got}
     assert len(points) == len(got) and points == pytest.approx(want, nan_ok=True)
+    # The facts are read whole, so they are not dealt out by date.
+    assert not any(d.startswith("date=") for d in os.listdir(f"{scratch}/transactions"))
     for chart in {r.chart for r in got}:
         assert sum(f.endswith(".json") for f in os.listdir(f"{scratch}/charts/chart={chart}")) == 1
