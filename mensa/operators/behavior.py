@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mensa.functions.calendar import seconds_between
+from mensa.functions.calendar import seconds_between, week_start
 from mensa.functions.filters import in_venues
 
 VISIT_ORDER = ("ts", "merchant_id", "amount")
@@ -48,7 +48,7 @@ def consecutive_visits(
     account.  In shorter pieces most customers have a single visit, so that nearly
     every visit would move twice.
     """
-    split = F.date_trunc("week", F.col("ts")) if split is None else split
+    split = week_start(F.col("ts")) if split is None else split
     # The order columns lead, so that the least and greatest struct are the first and the last visit.
     fields = list(dict.fromkeys([*order, *state]))
     visits = tx.select(entity, split.alias("_split"), F.struct(*fields).alias("v"))
@@ -212,25 +212,42 @@ def frequent_venue_paths(tx: DataFrame, min_pct: float = 1.0, least_length: int
     """Paths over ``least_length`` venues or more that at least ``min_pct`` percent of all customer days contain.
 
     A customer day is an account's visits of one date, in order; it contains a path if the venues occur
-    in that order, with other visits between them or not.  The paths are mined by MLlib's PrefixSpan, which
-    spreads the customer days over the cluster and grows only paths that are frequent themselves.
+    in that order, with other visits between them or not.  Days with the same venues in the same order are
+    counted together.  Paths grow by one venue at a time, and only paths that are frequent themselves grow:
+    of each day the venues behind a path's first occurrence are kept, and the next venue is one of those.
+    Days that are too short for a listed path count in the total only.
     """
-    from pyspark.ml.fpm import PrefixSpan
-
-    visits = F.sort_array(F.collect_list(F.struct("ts", "merchant_id", "amount", "venue")))
-    days = tx.groupBy("account_id", "date").agg(F.transform(visits, lambda v: F.array(v["venue"])).alias("sequence"))
-    days = days.select("sequence").checkpoint()
-    total = days.count()
-    # A little less than asked for, so that rounding loses no path; the exact test follows.
-    miner = PrefixSpan(minSupport=min_pct / 100 * (1 - 1e-9), maxPatternLength=most_length)
-    found = miner.findFrequentSequentialPatterns(days) if total else days.select("sequence", F.lit(0).cast("bigint").alias("freq"))
-    venues = F.flatten("sequence")
-    return found.where((F.size(venues) >= least_length) & (F.col("freq") * 100 >= F.lit(min_pct) * total)).select(
-        F.array_join(venues.cast("array<string>"), ">").alias("path"),
-        F.size(venues).alias("length"),
-        F.col("freq").alias("days"),
-        (F.lit(100.0) * F.col("freq") / F.lit(max(total, 1))).alias("pct"),
+    # Explicit: rows that a join has already dealt by account alone would keep that partitioning.
+    visits = tx.select("account_id", "date", F.struct("ts", "merchant_id", "amount", "venue").alias("v"))
+    in_order = F.sort_array(F.collect_list("v"))
+    days = (
+        visits.repartition("account_id", "date")
+        .groupBy("account_id", "date")
+        .agg(F.transform(in_order, lambda v: v["venue"]).alias("rest"))
+        .groupBy("rest")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
+    total = days.agg(F.sum("n")).first()[0] or 0
+    behind = days.where(F.size("rest") >= least_length).select(F.lit("").alias("path"), "rest", "n")
+    listed = None
+    for length in range(1, most_length + 1):
+        following = behind.select("path", "rest", "n", F.explode(F.array_distinct("rest")).alias("venue"))
+        grown = following.select(
+            F.concat_ws(">", F.nullif("path", F.lit("")), "venue").alias("path"),
+            F.expr("slice(rest, int(array_position(rest, venue)) + 1, size(rest))").alias("rest"),
+            "n",
+        )
+        frequent = grown.groupBy("path").agg(F.sum("n").alias("days")).where(F.col("days") * 100 >= F.lit(min_pct) * total)
+        frequent = frequent.withColumn("length", F.lit(length)).checkpoint()
+        if length >= least_length or frequent.isEmpty():
+            listed = frequent if listed is None else listed.union(frequent)
+        if frequent.isEmpty():
+            break
+        long_enough = F.size("rest") >= max(1, least_length - length)
+        going_on = grown.where(long_enough).join(F.broadcast(frequent.select("path")), "path", "left_semi")
+        behind = going_on.groupBy("path", "rest").agg(F.sum("n").alias("n")).checkpoint()
+    return listed.select("path", "length", "days", (F.lit(100.0) * F.col("days") / F.lit(max(total, 1))).alias("pct"))
 
 
 def return_interval_by_venue(tx: DataFrame) -> DataFrame:
