@@ -50,20 +50,22 @@ def merge_trade_batch(
     """Merge one batch of raw trade rows into the fact table at ``fact_path``.
 
     ``accounts``, ``merchants`` and ``weather`` are the decoded account
-    dimension, dining terminals and daily weather.  The enriched batch is
-    checkpointed, and the existing fact rows are read only for the dates it
-    touches (the table is partitioned by date, so the scan is pruned).
+    dimension, dining terminals and daily weather.  The batch's trade keys are
+    checkpointed and compared with the fact rows of the dates they touch (the table
+    is partitioned by date, so the scan is pruned); only new trades are enriched.
     """
     write_rows(trade_rejects(batch), f"{quarantine_path}/batch={batch_id}")
-    clean = valid_deliveries(batch).select(*TRADE_KEY).dropDuplicates(TRADE_KEY)
-    new_rows = enrich_transactions(clean, accounts, merchants, weather)
+    terminals = merchants.select("merchant_id")
+    clean = valid_deliveries(batch).select(*TRADE_KEY).join(terminals, "merchant_id", "left_semi").dropDuplicates(TRADE_KEY)
     existing = stored_table(spark, fact_path, FACT_TABLE)
     if existing is not None:
-        new_rows = new_rows.checkpoint()
+        clean = clean.checkpoint()
         # The dates a batch touches are bounded by the calendar; naming them prunes the scan.
-        dates = [r["date"] for r in new_rows.select("date").distinct().collect()]
-        current = existing.where(F.col("date").isin(dates)).select(*FACT_KEY)
-        new_rows = new_rows.join(current, FACT_KEY, "left_anti")
+        dates = [r["date"] for r in clean.select(F.to_date("ts").alias("date")).distinct().collect()]
+        cents = (F.col("amount") * 100).cast("bigint").alias("amount_cents")
+        current = existing.where(F.col("date").isin(dates)).select("account_id", "merchant_id", "ts", cents)
+        clean = clean.join(current, TRADE_KEY, "left_anti")
+    new_rows = enrich_transactions(clean, accounts, merchants, weather)
     write_fact_table(new_rows.select(*FACT_COLUMNS), fact_path, mode="append")
 
 
